@@ -250,3 +250,88 @@ def predictive_check(spark: SparkSession, folder: str) -> DataFrame:
     post = conj.rate_posterior(conj.station_statistics(frame))
     chosen = _extremes(conj.net_flow_mean(post), ("source", "sink"))
     return drw.predictive_check(post, frame, chosen)
+
+
+# ------------------------------------------------------------- hierarchical model
+
+def model_frame(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators import hierarchical as hi
+    return hi.model_frame(archive_analysis_frame(spark, folder))
+
+
+def model_log_density(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators import hierarchical as hi
+    return hi.model_log_density(model_frame(spark, folder))
+
+
+def _trace(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The model frame and its posterior trace, reusing a stored fit of the same frame."""
+    from .plans.hierarchical_job import stored_fit
+    from .session import job_folder
+    frame = model_frame(spark, folder).checkpoint(eager=True)
+    trace, _acc, _reused, _err = stored_fit(frame, job_folder(spark, "hierarchical"))
+    return frame, trace
+
+
+def fit_hierarchical(spark: SparkSession, folder: str) -> DataFrame:
+    return _trace(spark, folder)[1]
+
+
+def fitted_rates(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators import diagnostics as dg
+    frame, trace = _trace(spark, folder)
+    return dg.fitted_rates(frame, trace)
+
+
+def replicate_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators import replicates as rp
+    frame, trace = _trace(spark, folder)
+    return rp.replicate_counts(frame, trace)
+
+
+def pooled_net_predictive(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators import replicates as rp
+    frame, trace = _trace(spark, folder)
+    return rp.pooled_net_predictive(frame, trace)
+
+
+def predicted_sink_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators import replicates as rp
+    return rp.predicted_sink_histogram(pooled_net_predictive(spark, folder))
+
+
+def posterior_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators import diagnostics as dg
+    return dg.posterior_summary(_trace(spark, folder)[1])
+
+
+def convergence_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators import diagnostics as dg
+    return dg.convergence_diagnostics(_trace(spark, folder)[1])
+
+
+def convergence_report(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators import diagnostics as dg
+    return dg.convergence_report(convergence_diagnostics(spark, folder))
+
+
+def weekend_effect(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators import diagnostics as dg
+    return dg.weekend_effect(_trace(spark, folder)[1])
+
+
+def coefficient_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators import diagnostics as dg
+    return dg.coefficient_histogram(_trace(spark, folder)[1])
+
+
+def model_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators import diagnostics as dg
+    frame, trace = _trace(spark, folder)
+    return dg.model_agreement(classify_stations(spark, folder), dg.fitted_rates(frame, trace))
+
+
+def hierarchical_weekend_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.hierarchical_job import hierarchical_weekend_analysis as job
+    from .session import job_folder
+    return job(tbl.daily_counts_archive(spark, folder), job_folder(spark, "weekend_analysis"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.mathfn import gamma_log_density
+from ..session import ship_package
 
 N_DRAWS = 4000
 SEED = 42
@@ -27,6 +28,7 @@ _KEYED = ["station", "shape_arr", "shape_dep", "rate", "key"]
 
 
 def _with_key(posterior: DataFrame) -> DataFrame:
+    ship_package(posterior.sparkSession)
     return posterior.select("station", "shape_arr", "shape_dep", "rate",
                             F.xxhash64("station").alias("key"))
 

@@ -60,3 +60,35 @@ def job_folder(spark: SparkSession, name: str) -> str:
         return f"{root}/{name}"
     path = os.path.join(root.replace("file:", "", 1) if root.startswith("file:") else root, name)
     return path
+
+
+_SHIPPED_KEY = "dockflow.python.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per session.
+
+    Operators that run NumPy inside tasks pickle functions that import this
+    package.  When the package is not installed on the executors, a zip of it
+    is written to the storage root and added with ``addPyFile``.
+    """
+    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = storage_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local_root:
+        staging = tempfile.mkdtemp(prefix="dockflow-pkg-")
+    else:
+        staging = tempfile.mkdtemp(prefix="pkg-", dir=local_root)
+    archive = os.path.join(staging, "dockflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.join("dockflow", os.path.relpath(full, pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, "true")

@@ -335,3 +335,34 @@ def hierarchical_weekend_analysis(spark: SparkSession, folder: str) -> DataFrame
     from .plans.hierarchical_job import hierarchical_weekend_analysis as job
     from .session import job_folder
     return job(tbl.daily_counts_archive(spark, folder), job_folder(spark, "weekend_analysis"))
+
+
+# -------------------------------------------------------------- end-to-end jobs
+
+def relocation_report(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.reports import relocation_report as job
+    from .session import job_folder
+    return job(tbl.daily_counts_archive(spark, folder), job_folder(spark, "relocation_report"))
+
+
+def trip_relocation_report(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.reports import trip_relocation_report as job
+    from .session import job_folder
+    files = tbl.trip_files(spark, folder)
+    return job(files, tbl.trip_records(spark, folder), tbl.legacy_trip_records(spark, folder),
+               job_folder(spark, "trip_relocation_report"), small_listing=fits_broadcast(files))
+
+
+def panel_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.reports import build_panel, panel_csv_export as job
+    from .session import job_folder
+    files = tbl.trip_files(spark, folder)
+    out = job_folder(spark, "panel_export")
+    panel = build_panel(files, tbl.trip_records(spark, folder), tbl.legacy_trip_records(spark, folder),
+                        out, fits_broadcast(files))
+    return job(panel, spark.read.parquet(f"{out}/stations"), out)
+
+
+def panel_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.reports import panel_reconciliation as job
+    return job(merged_archive_panel(spark, folder), station_day_panel(spark, folder))

@@ -95,12 +95,38 @@ def draw_intercepts(y, y1, n0, n1, mu, sigma, beta, u, grid: int = 96, width: fl
     return a[rows, idx - 1] + frac * (a[rows, idx] - a[rows, idx - 1])
 
 
-def student_t_logkernel(x, center, chol, dof):
-    """Log density (up to a constant) of a multivariate t proposal."""
+def student_t_logpdf(x, center, chol, dof):
+    """Log density of a multivariate t with location ``center`` and scale ``chol @ chol.T``."""
     d = x.shape[1]
     sol = np.linalg.solve(chol, (x - center).T)
     delta = np.sum(sol * sol, axis=0)
-    return -0.5 * (dof + d) * np.log1p(delta / dof)
+    const = (math.lgamma((dof + d) / 2.0) - math.lgamma(dof / 2.0) - 0.5 * d * math.log(dof * math.pi)
+             - float(np.sum(np.log(np.diag(chol)))))
+    return const - 0.5 * (dof + d) * np.log1p(delta / dof)
+
+
+# Defensive mixture proposal: (weight, scale inflation, degrees of freedom).
+# The narrow part matches the posterior; the wide, heavy-tailed part keeps
+# the importance ratio bounded in the tails (few stations give a funnel
+# between mu and sigma that one t would under-cover).
+MIXTURE = ((0.7, 1.2, 7.0), (0.3, 3.0, 3.0))
+
+
+def mixture_draws(rng, center, cov, n, mixture=MIXTURE):
+    """n draws from the t mixture around (center, cov) and their log densities."""
+    d = len(center)
+    comp = rng.choice(len(mixture), size=n, p=[m[0] for m in mixture])
+    z = rng.standard_normal((n, d))
+    x = np.empty((n, d))
+    chols = [np.linalg.cholesky(cov * infl ** 2) for _, infl, _ in mixture]
+    for k, (_, _, dof) in enumerate(mixture):
+        sel = comp == k
+        scale = np.sqrt(rng.chisquare(dof, int(sel.sum())) / dof)
+        x[sel] = center[None, :] + (z[sel] / scale[:, None]) @ chols[k].T
+    logq = np.logaddexp.reduce(np.vstack([
+        math.log(w) + student_t_logpdf(x, center[None, :], chols[k], dof)
+        for k, (w, _, dof) in enumerate(mixture)]), axis=0)
+    return x, logq
 
 
 def independence_chain(log_w, u):

@@ -41,8 +41,6 @@ PARAM_NAMES = {
     "departures": ("mu_d", "sig_d", "b_dep_weekend", "a_dep"),
 }
 GLOBAL_PARAMS = tuple(n for side in SIDES for n in PARAM_NAMES[side][:3])
-PROPOSAL_DOF = 7.0
-PROPOSAL_INFLATION = 1.2
 TRACE_SCHEMA = "param string, station string, chain int, draw int, value double"
 
 
@@ -278,19 +276,15 @@ class Fit:
     acceptance: DataFrame
 
 
-def _proposals(modes: dict, chains: int, steps: int, seed: int, purpose: int = 2,
-               inflation: float = PROPOSAL_INFLATION):
+def _proposals(modes: dict, chains: int, steps: int, seed: int, purpose: int = 2):
+    """Independence proposals per side from the t mixture, with their log densities."""
     rows, lq = [], []
     for side, (mode, cov) in sorted(modes.items()):
         rng = np.random.Generator(np.random.PCG64(np.random.SeedSequence([seed, side, purpose])))
         n = chains * steps
-        chol = np.linalg.cholesky(cov * inflation ** 2)
-        z = rng.standard_normal((n, 3))
-        scale = np.sqrt(rng.chisquare(PROPOSAL_DOF, n) / PROPOSAL_DOF)
-        x = mode[None, :] + (z / scale[:, None]) @ chol.T
-        k = np.arange(n)
-        rows.append(np.column_stack([np.full(n, side), k, x]))
-        lq.append(hm.student_t_logkernel(x, mode[None, :], chol, PROPOSAL_DOF))
+        x, logq = hm.mixture_draws(rng, mode, cov, n)
+        rows.append(np.column_stack([np.full(n, side), np.arange(n), x]))
+        lq.append(logq)
     return np.vstack(rows), np.concatenate(lq)
 
 
@@ -303,7 +297,7 @@ def _moment_matched(stats: DataFrame, modes: dict, seed: int, pilot: int = 4000)
     stations, sigma near 0).  Falls back to the mode when the weights
     degenerate.
     """
-    thetas, lq = _proposals(modes, 1, pilot, seed, purpose=6, inflation=1.5)
+    thetas, lq = _proposals(modes, 1, pilot, seed, purpose=6)
     log_w = log_posterior(stats, thetas) - lq
     out = {}
     for side, (mode, cov) in modes.items():

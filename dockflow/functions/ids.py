@@ -21,9 +21,14 @@ MISSING_TOKENS = (
     "nan", "null",
 )
 
-# Surrounding white space, as Python's str.strip() sees it: Unicode white space
-# plus the ASCII information separators.
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# Characters removed from both ends of an id: the white space of Python's
+# str.strip() (ASCII blanks and controls, the information separators, and
+# Unicode spaces and line separators).
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
@@ -41,8 +46,8 @@ def null_if_missing(c: Column) -> Column:
 
 
 def strip_space(c: Column) -> Column:
-    """Remove surrounding white space, tabs included."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove surrounding white space, tabs included (no regular expression)."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def canonical_station_id(c: Column) -> Column:

@@ -7,8 +7,6 @@ operator modules hold the logic; these functions only wire them together.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import archive as arc
@@ -16,32 +14,17 @@ from .operators import conjugate as conj
 from .operators import draws as drw
 from .operators import ingest as ing
 from .operators import panel as pnl
-from .operators.joins import fits_broadcast
+from .plans.ingest_run import TripStages, require_usable, run_ingest
 from .sources import manifest as man
 from .sources import tables as tbl
 
 
 # ---------------------------------------------------------------- trips -> panel
 
-@dataclass
-class TripStages:
-    """The ingest stages over one folder, built lazily."""
-
-    files: DataFrame
-    small_listing: bool
-    harmonized: DataFrame
-    deduplicated: DataFrame
-    parsed: DataFrame
-    clean: DataFrame
-
-
-def trip_stages(spark: SparkSession, folder: str) -> TripStages:
-    files = tbl.trip_files(spark, folder)
-    small = fits_broadcast(files)
-    h = ing.harmonized_trips(files, tbl.trip_records(spark, folder), tbl.legacy_trip_records(spark, folder))
-    d = ing.deduplicated_trips(h, small)
-    p = ing.parse_trip_times(d, small_listing=small)
-    return TripStages(files, small, h, d, p, ing.clean_trips(p))
+def trip_stages(spark: SparkSession, folder: str, checkpoint_clean: bool = False) -> TripStages:
+    """The ingest run over one folder (see ``plans.ingest_run``)."""
+    return run_ingest(tbl.trip_files(spark, folder), tbl.trip_records(spark, folder),
+                      tbl.legacy_trip_records(spark, folder), checkpoint_clean)
 
 
 def trip_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +72,7 @@ def tbl_col(name: str, alias: str):
 
 
 def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
-    s = trip_stages(spark, folder)
+    s = trip_stages(spark, folder, checkpoint_clean=True)
     return ing.ingest_report(s.files, s.harmonized, s.deduplicated, s.clean)
 
 
@@ -97,14 +80,9 @@ def monthly_partial_counts(spark: SparkSession, folder: str) -> DataFrame:
     return pnl.monthly_partial_counts(trip_stages(spark, folder).clean)
 
 
-def _require_usable(s: TripStages) -> None:
-    if man.trip_file_manifest(s.files).where("usable").limit(1).count() == 0:
-        raise ValueError("no usable trip file: every listed file is hidden, not csv or rejected")
-
-
 def station_day_panel(spark: SparkSession, folder: str) -> DataFrame:
     s = trip_stages(spark, folder)
-    _require_usable(s)
+    require_usable(s.files)
     return pnl.station_day_panel(s.clean)
 
 
@@ -350,7 +328,7 @@ def trip_relocation_report(spark: SparkSession, folder: str) -> DataFrame:
     from .session import job_folder
     files = tbl.trip_files(spark, folder)
     return job(files, tbl.trip_records(spark, folder), tbl.legacy_trip_records(spark, folder),
-               job_folder(spark, "trip_relocation_report"), small_listing=fits_broadcast(files))
+               job_folder(spark, "trip_relocation_report"))
 
 
 def panel_csv_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -358,8 +336,7 @@ def panel_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     from .session import job_folder
     files = tbl.trip_files(spark, folder)
     out = job_folder(spark, "panel_export")
-    panel = build_panel(files, tbl.trip_records(spark, folder), tbl.legacy_trip_records(spark, folder),
-                        out, fits_broadcast(files))
+    panel = build_panel(files, tbl.trip_records(spark, folder), tbl.legacy_trip_records(spark, folder), out)
     return job(panel, spark.read.parquet(f"{out}/stations"), out)
 
 

@@ -52,29 +52,36 @@ def _legacy(legacy_trip_records: DataFrame) -> DataFrame:
 
 
 def harmonized_trips(trip_files: DataFrame, trip_records: DataFrame,
-                     legacy_trip_records: DataFrame) -> DataFrame:
+                     legacy_trip_records: DataFrame, usable: DataFrame | None = None) -> DataFrame:
     """Both layouts under canonical names, restricted to usable files.
 
     Values stay raw text.  Besides HARMONIZED_COLUMNS the result carries
-    ``flagged`` and ``batch`` from the file listing for the later stages.
+    ``flagged`` and ``batch`` from the file listing for the later stages;
+    ``usable`` may carry ``manifest.usable_files`` already computed.
     """
     rows = _modern(trip_records).unionByName(_legacy(legacy_trip_records))
-    files = manifest.usable_files(trip_files).withColumnRenamed("file_path", "source_file")
+    if usable is None:
+        usable = manifest.usable_files(trip_files)
+    files = usable.withColumnRenamed("file_path", "source_file")
     return join_small(rows, files, "source_file").select(*HARMONIZED_COLUMNS, "flagged", "batch")
 
 
-def deduplicated_trips(harmonized: DataFrame, small_listing: bool = True) -> DataFrame:
-    """Keep the first copy, in file order, of each trip in flagged months.
+def flagged_firsts(harmonized: DataFrame, small_listing: bool = True,
+                   flagged_files: list[str] | None = None) -> DataFrame:
+    """The surviving (first) copy of each trip in flagged months.
 
-    Unflagged months pass through untouched, so only flagged rows are
-    shuffled.  A flagged month is keyed on ride_id when it holds modern rows,
-    else on the raw legacy fields; missing values compare equal.  "First" is
-    the smallest (source_file, line_no), found by a min aggregation that
-    combines map-side, so a hot key never gathers its rows in one task.
-    ``small_listing`` says the file listing passed the broadcast size check,
-    which bounds the per-month layout table.
+    A flagged month is keyed on ride_id when it holds modern rows, else on
+    the raw legacy fields; missing values compare equal.  "First" is the
+    smallest (source_file, line_no), found by a min aggregation that combines
+    map-side, so a hot key never gathers its rows in one task.  Given the
+    flagged file names, the scan filters on them directly so Parquet row
+    groups of other files can be skipped.  ``small_listing`` says the file
+    listing passed the broadcast size check, which bounds the per-month
+    layout table.
     """
     flagged = harmonized.where("flagged")
+    if flagged_files is not None:
+        flagged = flagged.where(F.col("source_file").isin(*flagged_files))
     layouts = flagged.groupBy("month").agg(F.bool_or(F.col("layout") == "modern").alias("by_ride"))
     keyed = join_bounded(flagged, layouts, "month", small_listing)
     key = F.when(
@@ -90,7 +97,20 @@ def deduplicated_trips(harmonized: DataFrame, small_listing: bool = True) -> Dat
         .agg(F.min(F.struct("source_file", "line_no", *payload)).alias("_first"))
         .select("_first.*")
     )
-    return harmonized.where(~F.col("flagged")).unionByName(first.select(*harmonized.columns))
+    return first.select(*harmonized.columns)
+
+
+def deduplicated_trips(harmonized: DataFrame, small_listing: bool = True,
+                       firsts: DataFrame | None = None) -> DataFrame:
+    """Drop repeated trips of flagged months, keeping the first copy in file order.
+
+    Unflagged months pass through untouched (exact repeated lines included),
+    so only flagged rows are shuffled.  ``firsts`` may carry an already
+    computed (for example checkpointed) ``flagged_firsts`` result.
+    """
+    if firsts is None:
+        firsts = flagged_firsts(harmonized, small_listing)
+    return harmonized.where(~F.col("flagged")).unionByName(firsts.select(*harmonized.columns))
 
 
 def _batch_fallbacks(trips: DataFrame, threshold: float) -> DataFrame:
@@ -107,16 +127,23 @@ def _batch_fallbacks(trips: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def batch_decisions(deduplicated: DataFrame, threshold: float = FALLBACK_THRESHOLD) -> DataFrame:
+    """Per parse batch: whether each time column falls back to the lenient parse."""
+    return _batch_fallbacks(deduplicated, threshold).select("batch", "fallback_start", "fallback_end")
+
+
 def parse_trip_times(deduplicated: DataFrame, threshold: float = FALLBACK_THRESHOLD,
-                     small_listing: bool = True) -> DataFrame:
+                     small_listing: bool = True, decisions: DataFrame | None = None) -> DataFrame:
     """Add ``start_ts`` and ``end_ts`` (timestamp_ntz).
 
     Per batch and column, when more than ``threshold`` of the values are not
     ISO the column is parsed leniently (ISO or month-first); otherwise non-ISO
     values become null.  The decision is a small per-batch aggregate joined
-    back by broadcast, so no trip row is shuffled for it.
+    back by broadcast, so no trip row is shuffled for it; ``decisions`` may
+    carry them precomputed (one row per batch).
     """
-    decisions = _batch_fallbacks(deduplicated, threshold).select("batch", "fallback_start", "fallback_end")
+    if decisions is None:
+        decisions = batch_decisions(deduplicated, threshold)
     joined = join_bounded(deduplicated, decisions, "batch", small_listing)
 
     def parsed(raw: str, fallback: str):

@@ -87,9 +87,50 @@ def assemble_panel(counts: DataFrame, coordinates: DataFrame) -> DataFrame:
                     weekend_flag(F.col("day")).alias("is_weekend"), "lat", "lon"))
 
 
+def panel_aggregates(clean: DataFrame) -> DataFrame:
+    """Station-day counts and coordinate value counts in one aggregation.
+
+    Each trip emits a departure and an arrival event and, when located, a
+    latitude and a longitude value event.  One shuffle sums them all; the
+    two kinds are then read apart (Spark reuses the single exchange for
+    both branches), so the trips are scanned once for the whole panel.
+    """
+    located = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+
+    def event(kind, station, day, axis, value, dep, arr):
+        return F.struct(F.lit(kind).alias("kind"), F.col(station).alias("station"),
+                        (F.col(day) if day else F.lit(None).cast("date")).alias("day"),
+                        F.lit(axis).cast("string").alias("axis"),
+                        (F.col(value) if value else F.lit(None).cast("double")).alias("value"),
+                        F.lit(dep).alias("dep"), F.lit(arr).alias("arr"))
+
+    events = F.explode(F.filter(F.array(
+        event(0, "start_station", "start_day", None, None, 1, 0),
+        event(0, "end_station", "end_day", None, None, 0, 1),
+        event(1, "start_station", None, "lat", "lat", 0, 0),
+        event(1, "start_station", None, "lon", "lon", 0, 0),
+    ), lambda e: (e["kind"] == 0) | located))
+    return (clean.select(events.alias("e")).select("e.*")
+            .groupBy("kind", "station", "day", "axis", "value")
+            .agg(F.sum("dep").cast("bigint").alias("departures"),
+                 F.sum("arr").cast("bigint").alias("arrivals"),
+                 F.count("*").alias("freq")))
+
+
 def station_day_panel(clean: DataFrame) -> DataFrame:
-    """The full panel from clean trips (all days of all years)."""
-    return assemble_panel(daily_counts(clean), station_coordinates(clean))
+    """The full panel from clean trips (all days of all years), from one aggregation.
+
+    The aggregate (one row per station-day and per distinct station position)
+    is checkpointed, so its two readers share one scan of the trips instead
+    of each re-running it.
+    """
+    from ..session import storage_root
+
+    storage_root(clean.sparkSession)
+    agg = panel_aggregates(clean).checkpoint(eager=True)
+    counts = agg.where(F.col("kind") == 0).select("station", "day", "departures", "arrivals")
+    coords = station_coordinates_from_counts(agg.where(F.col("kind") == 1).select("station", "axis", "value", "freq"))
+    return assemble_panel(counts, coords)
 
 
 def panel_summary(panel: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from ..operators import draws as drw
 from ..operators import ingest as ing
 from ..operators import panel as pnl
 from ..operators.ranking import ranked
-from ..sources import manifest as man
+from .ingest_run import require_usable, run_ingest
 from . import storage
 
 
@@ -58,8 +58,8 @@ def relocation_report(archive: DataFrame, folder: str, year: int = 2023, min_day
                                    extremes.get("sink"), extremes.get("source"))], schema)
 
 
-def build_panel(files: DataFrame, trip_records: DataFrame, legacy_trip_records: DataFrame, folder: str,
-                small_listing: bool = True) -> DataFrame:
+def build_panel(files: DataFrame, trip_records: DataFrame, legacy_trip_records: DataFrame,
+                folder: str) -> DataFrame:
     """Build the station-day panel from raw trips and write its tables.
 
     Clean trips are written once and every output is derived from that
@@ -68,12 +68,10 @@ def build_panel(files: DataFrame, trip_records: DataFrame, legacy_trip_records:
     """
     spark = files.sparkSession
     base = folder.rstrip("/")
-    if man.trip_file_manifest(files).where("usable").limit(1).count() == 0:
-        raise ValueError("no usable trip file: every listed file is hidden, not csv or rejected")
-    h = ing.harmonized_trips(files, trip_records, legacy_trip_records)
-    d = ing.deduplicated_trips(h, small_listing)
-    clean = ing.clean_trips(ing.parse_trip_times(d, small_listing=small_listing))
-    storage.write_table(clean, f"{base}/clean_trips")
+    stages = run_ingest(files, trip_records, legacy_trip_records)
+    require_usable(stages.files)
+    h, d = stages.harmonized, stages.deduplicated
+    storage.write_table(stages.clean, f"{base}/clean_trips")
     clean = spark.read.parquet(f"{base}/clean_trips")
     storage.write_table(pnl.station_coordinates(clean), f"{base}/stations")
     coords = spark.read.parquet(f"{base}/stations")
@@ -82,18 +80,17 @@ def build_panel(files: DataFrame, trip_records: DataFrame, legacy_trip_records:
     counts = partials.groupBy("station", "day").agg(F.sum("departures").cast("bigint").alias("departures"),
                                                    F.sum("arrivals").cast("bigint").alias("arrivals"))
     storage.write_table(pnl.assemble_panel(counts, coords).orderBy("station", "day"), f"{base}/panel")
-    report = ing.ingest_report(files, h, d, clean)
+    report = ing.ingest_report(stages.files, h, d, clean)
     storage.write_table(report, f"{base}/ingest_report")
     return spark.read.parquet(f"{base}/panel")
 
 
 def trip_relocation_report(files: DataFrame, trip_records: DataFrame, legacy_trip_records: DataFrame,
-                           folder: str, year: int = 2023, min_days: int = 30,
-                           small_listing: bool = True) -> DataFrame:
+                           folder: str, year: int = 2023, min_days: int = 30) -> DataFrame:
     """Raw trips -> panel -> station roles -> daily relocation volume, with tables written."""
     spark = files.sparkSession
     base = folder.rstrip("/")
-    panel = build_panel(files, trip_records, legacy_trip_records, base, small_listing)
+    panel = build_panel(files, trip_records, legacy_trip_records, base)
     stats = conj.station_statistics(pnl.analysis_frame(panel, year, min_days))
     net = ((F.col("s_arr") - F.col("s_dep")) / (F.lit(conj.PRIOR_RATE) + F.col("n_days"))).alias("net_mean")
     roles = stats.select("station", "n_days", "s_arr", "s_dep", net).withColumn("role", conj.role("net_mean"))

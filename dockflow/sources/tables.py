@@ -40,3 +40,37 @@ def legacy_trip_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_counts_archive(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, DAILY_COUNTS_ARCHIVE)
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files behind a file-based DataFrame (driver-side listing only)."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input smaller than one wave of scan splits over all cores.
+
+    A small table stored as one Parquet row group is read by a single task,
+    and every narrow step after the scan (parsing, cleaning) then runs in
+    that task.  When the whole input is below ``maxPartitionBytes`` times the
+    default parallelism, a round-robin repartition is cheap and restores
+    parallelism.  Larger inputs already split into many tasks and are left
+    as they are.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("b").rstrip("B") or 134217728)
+    try:
+        size = input_bytes(df)
+    except Exception:
+        return df
+    if size < split * cores and df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -343,3 +343,21 @@ def panel_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 def panel_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     from .plans.reports import panel_reconciliation as job
     return job(merged_archive_panel(spark, folder), station_day_panel(spark, folder))
+
+
+# --------------------------------------------------------------------- streaming
+
+def streaming_station_day_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the counting stream over the modern trip rows until caught up; return the counts."""
+    from .session import job_folder
+    from .sources.tables import TRIP_RECORDS
+    from .streaming.station_counts import start_station_day_counts
+    import uuid
+
+    files = tbl.trip_files(spark, folder)
+    usable = man.trip_file_manifest(files).where("usable").select("file_path")
+    out = job_folder(spark, f"station_day_stream/{uuid.uuid4().hex}")
+    query, table = start_station_day_counts(spark, folder, tbl.trip_records(spark, folder).schema, usable, out,
+                                            file_glob=f"{TRIP_RECORDS}.parquet")
+    query.awaitTermination()
+    return table.read()

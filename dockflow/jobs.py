@@ -361,3 +361,19 @@ def streaming_station_day_counts(spark: SparkSession, folder: str) -> DataFrame:
                                             file_glob=f"{TRIP_RECORDS}.parquet")
     query.awaitTermination()
     return table.read()
+
+
+def incremental_panel_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a stored panel from files listed by the median listing time, then refresh it
+    with the files listed up to the latest one."""
+    import uuid
+    from pyspark.sql import functions as F
+    from .plans.refresh import PanelStore, refresh_panel
+    from .session import job_folder
+
+    files = tbl.trip_files(spark, folder)
+    bounds = files.agg(F.percentile_approx("listed_at", 0.5).alias("t0"), F.max("listed_at").alias("t1")).first()
+    store = PanelStore(spark, job_folder(spark, f"panel_store/{uuid.uuid4().hex}"))
+    trips, legacy = tbl.trip_records(spark, folder), tbl.legacy_trip_records(spark, folder)
+    refresh_panel(files, trips, legacy, store, bounds["t0"])
+    return refresh_panel(files, trips, legacy, store, bounds["t1"])

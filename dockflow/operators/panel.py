@@ -49,8 +49,8 @@ def daily_counts(clean: DataFrame) -> DataFrame:
     return _count_events(trip_events(clean))
 
 
-def coordinate_counts(clean: DataFrame) -> DataFrame:
-    """Start-coordinate value counts per station and axis.
+def coordinate_counts(clean: DataFrame, *keys: str) -> DataFrame:
+    """Start-coordinate value counts per (keys,) station and axis.
 
     Pre-aggregating (station, axis, value) before the median keeps the work per
     station proportional to its distinct positions rather than its trips.
@@ -60,9 +60,9 @@ def coordinate_counts(clean: DataFrame) -> DataFrame:
         F.struct(F.lit("lat").alias("axis"), F.col("lat").alias("value")),
         F.struct(F.lit("lon").alias("axis"), F.col("lon").alias("value")),
     ))
-    return (located.select(F.col("start_station").alias("station"), values.alias("v"))
-            .select("station", "v.*")
-            .groupBy("station", "axis", "value").agg(F.count("*").alias("freq")))
+    return (located.select(*keys, F.col("start_station").alias("station"), values.alias("v"))
+            .select(*keys, "station", "v.*")
+            .groupBy(*keys, "station", "axis", "value").agg(F.count("*").alias("freq")))
 
 
 def station_coordinates_from_counts(counts: DataFrame) -> DataFrame:

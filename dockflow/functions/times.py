@@ -22,16 +22,14 @@ def iso_timestamp(c: Column) -> Column:
 
 
 def month_first_timestamp(c: Column) -> Column:
-    """Parse ``M/d/yyyy H:mm[:ss[.f]]`` by rewriting it to ISO text first."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, MONTH_FIRST_LAYOUT, i)
-
-    seconds = F.when(part(7) == "", F.lit("00")).otherwise(part(7))
-    iso = F.concat(
-        part(3), F.lit("-"), F.lpad(part(1), 2, "0"), F.lit("-"), F.lpad(part(2), 2, "0"),
-        F.lit(" "), F.lpad(part(4), 2, "0"), F.lit(":"), part(5), F.lit(":"), seconds, part(8),
-    )
-    return F.when(c.rlike(MONTH_FIRST_LAYOUT), iso.try_cast("timestamp_ntz"))
+    """Parse ``M/d/yyyy H:mm[:ss[.f]]`` by rewriting it to ISO order first.
+
+    One regular-expression replace moves the year to the front; the cast
+    accepts one-digit month, day and hour fields and a missing seconds field,
+    and rejects impossible dates and times.
+    """
+    iso_order = F.regexp_replace(c, MONTH_FIRST_LAYOUT, "$3-$1-$2 $4:$5$6")
+    return F.when(c.rlike(MONTH_FIRST_LAYOUT), iso_order.try_cast("timestamp_ntz"))
 
 
 def lenient_timestamp(c: Column) -> Column:

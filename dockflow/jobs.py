@@ -82,7 +82,7 @@ def monthly_partial_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_day_panel(spark: SparkSession, folder: str) -> DataFrame:
     s = trip_stages(spark, folder)
-    require_usable(s.files)
+    require_usable(s.files, s.n_usable)
     return pnl.station_day_panel(s.clean)
 
 

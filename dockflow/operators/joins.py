@@ -31,7 +31,7 @@ def join_bounded(big: DataFrame, small: DataFrame, on, small_is_bounded: bool, h
     """Join to a side whose size is bounded by an already checked table.
 
     Per-file and per-month decision tables have at most one row per listed
-    file; callers check the listing once with ``fits_broadcast`` and pass the
+    file; callers check the listing once (a bounded read) and pass the
     answer here, so the data-derived side is never counted on its own.
     """
     return big.join(F.broadcast(small) if small_is_bounded else small, on, how)

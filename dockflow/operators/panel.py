@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import in_year, weekend_flag
+from .quantiles import weighted_median
 
 PANEL_COLUMNS = ["station", "day", "departures", "arrivals", "is_weekend", "lat", "lon"]
 
@@ -67,8 +68,7 @@ def coordinate_counts(clean: DataFrame, *keys: str) -> DataFrame:
 
 def station_coordinates_from_counts(counts: DataFrame) -> DataFrame:
     """Exact medians of each axis from (station, axis, value, freq) counts."""
-    medians = counts.groupBy("station", "axis").agg(
-        F.expr("percentile(value, 0.5, freq)").alias("median"))
+    medians = weighted_median(counts, ["station", "axis"], "value", "freq")
     return medians.groupBy("station").agg(
         F.max(F.when(F.col("axis") == "lat", F.col("median"))).alias("lat"),
         F.max(F.when(F.col("axis") == "lon", F.col("median"))).alias("lon"),

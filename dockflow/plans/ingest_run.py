@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import ingest as ing
-from ..operators.joins import fits_broadcast
+from ..operators.joins import BROADCAST_MAX_ROWS
 from ..session import storage_root
 from ..sources import manifest as man
 from ..sources.tables import spread_small_input
@@ -39,21 +39,25 @@ class TripStages:
     deduplicated: DataFrame
     parsed: DataFrame
     clean: DataFrame
+    n_usable: int | None = None
 
 
 def run_ingest(files: DataFrame, trip_records: DataFrame, legacy_trip_records: DataFrame,
                checkpoint_clean: bool = False, threshold: float = ing.FALLBACK_THRESHOLD) -> TripStages:
     spark = files.sparkSession
     storage_root(spark)
-    small = fits_broadcast(files)
     usable = man.usable_files(files)
     flagged_files = None
+    n_usable = None
+    # One bounded read both checks the size of the usable listing and, when it
+    # is small, brings it to the driver: every per-file or per-month decision
+    # table later joined by broadcast has at most one row per usable file.
+    rows = usable.limit(BROADCAST_MAX_ROWS + 1).collect()
+    small = len(rows) <= BROADCAST_MAX_ROWS
     if small:
-        # The listing is proven small: derive the usable files once and hold
-        # them as driver-side rows, so later plans do not re-derive them.
-        rows = usable.collect()
         usable = spark.createDataFrame(rows, usable.schema)
         flagged_files = [r.file_path for r in rows if r.flagged]
+        n_usable = len(rows)
     else:
         usable = usable.checkpoint(eager=True)
     h = ing.harmonized_trips(files, spread_small_input(trip_records), spread_small_input(legacy_trip_records), usable)
@@ -68,9 +72,12 @@ def run_ingest(files: DataFrame, trip_records: DataFrame, legacy_trip_records: D
     clean = ing.clean_trips(p)
     if checkpoint_clean:
         clean = clean.checkpoint(eager=True)
-    return TripStages(files, small, h, d, p, clean)
+    return TripStages(files, small, h, d, p, clean, n_usable)
 
 
-def require_usable(files: DataFrame) -> None:
-    if man.trip_file_manifest(files).where(F.col("usable")).limit(1).count() == 0:
+def require_usable(files: DataFrame, n_usable: int | None = None) -> None:
+    """Fail clearly when no listed file can be read (``n_usable`` when already counted)."""
+    if n_usable is None:
+        n_usable = man.trip_file_manifest(files).where(F.col("usable")).limit(1).count()
+    if n_usable == 0:
         raise ValueError("no usable trip file: every listed file is hidden, not csv or rejected")

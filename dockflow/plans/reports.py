@@ -69,7 +69,7 @@ def build_panel(files: DataFrame, trip_records: DataFrame, legacy_trip_records:
     spark = files.sparkSession
     base = folder.rstrip("/")
     stages = run_ingest(files, trip_records, legacy_trip_records)
-    require_usable(stages.files)
+    require_usable(stages.files, stages.n_usable)
     h, d = stages.harmonized, stages.deduplicated
     storage.write_table(stages.clean, f"{base}/clean_trips")
     clean = spark.read.parquet(f"{base}/clean_trips")

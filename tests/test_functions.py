@@ -41,3 +41,40 @@ def test_time_layouts(spark):
 def test_log_gamma(spark, x):
     got = spark.range(1).select(log_gamma(F.lit(x)).alias("v")).first().v
     assert got == pytest.approx(math.lgamma(x), rel=1e-11, abs=1e-11)
+
+
+def _month_first_by_hand(text):
+    """Python's own reading of ``M/d/yyyy H:mm[:ss[.f]]``, or None."""
+    import datetime
+    import re
+    m = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2})(?:[.]([0-9]+))?)?", text)
+    if not m:
+        return None
+    mo, d, y, h, mi = (int(g) for g in m.groups()[:5])
+    s = int(m.group(6) or 0)
+    frac = m.group(7) or ""
+    try:
+        return datetime.datetime(y, mo, d, h, mi, s, int((frac + "000000")[:6]))
+    except ValueError:
+        return None
+
+
+def test_month_first_parse_matches_python(spark):
+    import random
+    rng = random.Random(7)
+    texts = []
+    for _ in range(3000):
+        mo, d, h, mi = rng.randint(0, 13), rng.randint(0, 32), rng.randint(0, 25), rng.randint(0, 61)
+        pad = rng.random() < 0.3
+        t = f"{mo:02d}/{d:02d}" if pad else f"{mo}/{d}"
+        t += f"/{rng.randint(1999, 2025)} {h}:{mi:02d}"
+        if rng.random() < 0.6:
+            t += f":{rng.randint(0, 61):02d}"
+            if rng.random() < 0.3:
+                t += "." + "".join(rng.choice("0123456789") for _ in range(rng.randint(1, 6)))
+        texts.append(t)
+    texts += ["3/5/2023 7:5", "3/5/23 7:05", "3/5/2023  7:05", "2/29/2024 0:00", "2/29/2023 0:00"]
+    got = spark.createDataFrame([(t,) for t in texts], "s string").select(
+        "s", lenient_timestamp(F.col("s")).alias("ts")).collect()
+    for r in got:
+        assert r.ts == _month_first_by_hand(r.s), r.s

@@ -121,13 +121,12 @@ def station_day_panel(clean: DataFrame) -> DataFrame:
     """The full panel from clean trips (all days of all years), from one aggregation.
 
     The aggregate (one row per station-day and per distinct station position)
-    is checkpointed, so its two readers share one scan of the trips instead
-    of each re-running it.
+    is written once as a table, so its readers share one scan of the trips
+    instead of each re-running it.
     """
-    from ..session import storage_root
+    from ..session import materialize
 
-    storage_root(clean.sparkSession)
-    agg = panel_aggregates(clean).checkpoint(eager=True)
+    agg = materialize(panel_aggregates(clean), "panel_aggregates")
     counts = agg.where(F.col("kind") == 0).select("station", "day", "departures", "arrivals")
     coords = station_coordinates_from_counts(agg.where(F.col("kind") == 1).select("station", "axis", "value", "freq"))
     return assemble_panel(counts, coords)

@@ -5,8 +5,9 @@ task.  Here the table is range-partitioned and sorted by the order keys
 instead; each row's position inside its partition comes from
 ``monotonically_increasing_id`` (partition id in the upper bits, position in
 the lower), and per-partition row counts and value sums - one row per
-partition - give the offsets.  The sorted table is checkpointed first so both
-uses see the same partition assignment even if a task is re-run.
+partition - give the offsets.  The sorted table is written once as a table
+first, so both uses see the same partition assignment even if a task is
+re-run.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 _POSITION_BITS = 33
 
 
@@ -29,11 +32,11 @@ def ranked(df: DataFrame, order: list[Column], name: str = "rank", start: int =
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
     sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     mid = F.monotonically_increasing_id()
-    tagged = sorted_df.withColumn("_mid", mid).select(
+    tagged = materialize(sorted_df.withColumn("_mid", mid).select(
         "*",
         F.shiftrightunsigned(F.col("_mid"), _POSITION_BITS).alias("_pid"),
         F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"),
-    ).drop("_mid").checkpoint(eager=True)
+    ).drop("_mid"), "ranked")
 
     aggs = [F.count("*").alias("_n")]
     if running_sum:

@@ -5,16 +5,16 @@ that needs several outputs would re-derive the whole chain from the raw
 scans for each of them.  This run fixes three cut points instead:
 
 1. the surviving copies of flagged months are de-duplicated once and
-   checkpointed (flagged months are the only shuffled rows, and their files
+   written as a table (flagged months are the only shuffled rows, and their files
    are named in the scan filter so other files' row groups are skipped);
 2. the per-batch parse decisions - one row per file or flagged month - are
    computed in one narrow pass and collected, then broadcast as a literal
    table;
-3. optionally, clean trips are checkpointed so counts, coordinates and
+3. optionally, clean trips are written as a table so counts, coordinates and
    reports all read that table instead of the raw scans.
 
-Checkpoints go to the session's checkpoint folder, so they survive the loss
-of an executor.
+These tables go to the session's checkpoint folder, so they survive the
+loss of an executor.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest as ing
 from ..operators.joins import BROADCAST_MAX_ROWS
-from ..session import storage_root
+from ..session import materialize, storage_root
 from ..sources import manifest as man
 from ..sources.tables import spread_small_input
 
@@ -61,7 +61,7 @@ def run_ingest(files: DataFrame, trip_records: DataFrame, legacy_trip_records: D
     else:
         usable = usable.checkpoint(eager=True)
     h = ing.harmonized_trips(files, spread_small_input(trip_records), spread_small_input(legacy_trip_records), usable)
-    firsts = ing.flagged_firsts(h, small, flagged_files).checkpoint(eager=True)
+    firsts = materialize(ing.flagged_firsts(h, small, flagged_files), "flagged_firsts")
     d = ing.deduplicated_trips(h, small, firsts)
     decisions = ing.batch_decisions(d, threshold)
     if small:
@@ -71,7 +71,7 @@ def run_ingest(files: DataFrame, trip_records: DataFrame, legacy_trip_records: D
     p = ing.parse_trip_times(d, threshold, small, decisions)
     clean = ing.clean_trips(p)
     if checkpoint_clean:
-        clean = clean.checkpoint(eager=True)
+        clean = materialize(clean, "clean_trips")
     return TripStages(files, small, h, d, p, clean, n_usable)
 
 

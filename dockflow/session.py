@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for: adaptive execution re-plans joins and
 # coalesces shuffle partitions at runtime, and splits skewed join partitions.
@@ -54,6 +55,20 @@ def storage_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh folder under the storage root; read it back.
+
+    Like ``checkpoint`` this cuts the lineage, and the table lies in the
+    shared folder, so losing an executor loses nothing.  The columnar copy is
+    smaller and quicker to write and re-read than a checkpointed RDD, and its
+    readers get column pruning and filter pushdown.
+    """
+    spark = df.sparkSession
+    path = f"{storage_root(spark)}/tables/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def job_folder(spark: SparkSession, name: str) -> str:
     """A folder under the storage root for one job's output tables."""
     root = storage_root(spark)

@@ -67,7 +67,8 @@ def harmonized_trips(trip_files: DataFrame, trip_records: DataFrame,
 
 
 def flagged_firsts(harmonized: DataFrame, small_listing: bool = True,
-                   flagged_files: list[str] | None = None) -> DataFrame:
+                   flagged_files: list[str] | None = None,
+                   ride_keyed_months: list[str] | None = None) -> DataFrame:
     """The surviving (first) copy of each trip in flagged months.
 
     A flagged month is keyed on ride_id when it holds modern rows, else on
@@ -77,15 +78,22 @@ def flagged_firsts(harmonized: DataFrame, small_listing: bool = True,
     flagged file names, the scan filters on them directly so Parquet row
     groups of other files can be skipped.  ``small_listing`` says the file
     listing passed the broadcast size check, which bounds the per-month
-    layout table.
+    layout table.  Given ``ride_keyed_months`` (the flagged months holding
+    modern rows, see ``ride_keyed_months``) the layout is a literal set and
+    the rows are not scanned a second time for it.
     """
     flagged = harmonized.where("flagged")
     if flagged_files is not None:
         flagged = flagged.where(F.col("source_file").isin(*flagged_files))
-    layouts = flagged.groupBy("month").agg(F.bool_or(F.col("layout") == "modern").alias("by_ride"))
-    keyed = join_bounded(flagged, layouts, "month", small_listing)
+    if ride_keyed_months is None:
+        layouts = flagged.groupBy("month").agg(F.bool_or(F.col("layout") == "modern").alias("by_ride"))
+        keyed = join_bounded(flagged, layouts, "month", small_listing)
+        by_ride = F.col("by_ride")
+    else:
+        keyed = flagged
+        by_ride = F.col("month").isin(*ride_keyed_months) if ride_keyed_months else F.lit(False)
     key = F.when(
-        F.col("by_ride"),
+        by_ride,
         F.struct(null_if_missing(F.col("ride_id")).alias("k0"),
                  *[F.lit(None).cast("string").alias(f"k{i}") for i in range(1, len(LEGACY_TRIP_KEY))]),
     ).otherwise(
@@ -100,6 +108,20 @@ def flagged_firsts(harmonized: DataFrame, small_listing: bool = True,
     return first.select(*harmonized.columns)
 
 
+def ride_keyed_months(trip_records: DataFrame, flagged_file_months: dict[str, str]) -> list[str]:
+    """Flagged months holding modern rows, from a one-column scan of the flagged files.
+
+    ``flagged_file_months`` maps each usable file of a flagged month to its
+    month; it comes from a listing already proven small, and at most one
+    row per flagged file reaches the driver.
+    """
+    if not flagged_file_months:
+        return []
+    present = (trip_records.where(F.col("source_file").isin(*flagged_file_months))
+               .select("source_file").distinct().collect())
+    return sorted({flagged_file_months[r.source_file] for r in present})
+
+
 def deduplicated_trips(harmonized: DataFrame, small_listing: bool = True,
                        firsts: DataFrame | None = None) -> DataFrame:
     """Drop repeated trips of flagged months, keeping the first copy in file order.

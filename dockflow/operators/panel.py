@@ -95,8 +95,6 @@ def panel_aggregates(clean: DataFrame) -> DataFrame:
     two kinds are then read apart (Spark reuses the single exchange for
     both branches), so the trips are scanned once for the whole panel.
     """
-    located = F.col("lat").isNotNull() & F.col("lon").isNotNull()
-
     def event(kind, station, day, axis, value, dep, arr):
         return F.struct(F.lit(kind).alias("kind"), F.col(station).alias("station"),
                         (F.col(day) if day else F.lit(None).cast("date")).alias("day"),
@@ -104,13 +102,17 @@ def panel_aggregates(clean: DataFrame) -> DataFrame:
                         (F.col(value) if value else F.lit(None).cast("double")).alias("value"),
                         F.lit(dep).alias("dep"), F.lit(arr).alias("arr"))
 
-    events = F.explode(F.filter(F.array(
+    events = F.explode(F.array(
         event(0, "start_station", "start_day", None, None, 1, 0),
         event(0, "end_station", "end_day", None, None, 0, 1),
         event(1, "start_station", None, "lat", "lat", 0, 0),
         event(1, "start_station", None, "lon", "lon", 0, 0),
-    ), lambda e: (e["kind"] == 0) | located))
+    ))
+    # Clean trips null lat and lon as a pair, so a value event of an unlocated
+    # trip has a null value.  Filtering after the generator keeps the step in
+    # generated code; a lambda filter on the array would be interpreted per row.
     return (clean.select(events.alias("e")).select("e.*")
+            .where((F.col("kind") == 0) | F.col("value").isNotNull())
             .groupBy("kind", "station", "day", "axis", "value")
             .agg(F.sum("dep").cast("bigint").alias("departures"),
                  F.sum("arr").cast("bigint").alias("arrivals"),

@@ -59,15 +59,18 @@ def run_ingest(files: DataFrame, trip_records: DataFrame, legacy_trip_records: D
         flagged_files = [r.file_path for r in rows if r.flagged]
         n_usable = len(rows)
     else:
-        usable = usable.checkpoint(eager=True)
+        usable = materialize(usable, "usable_files")
     h = ing.harmonized_trips(files, spread_small_input(trip_records), spread_small_input(legacy_trip_records), usable)
-    firsts = materialize(ing.flagged_firsts(h, small, flagged_files), "flagged_firsts")
+    ride_keyed = None
+    if small:
+        ride_keyed = ing.ride_keyed_months(trip_records, {r.file_path: r.month for r in rows if r.flagged})
+    firsts = materialize(ing.flagged_firsts(h, small, flagged_files, ride_keyed), "flagged_firsts")
     d = ing.deduplicated_trips(h, small, firsts)
     decisions = ing.batch_decisions(d, threshold)
     if small:
         decisions = spark.createDataFrame(decisions.collect(), "batch string, fallback_start boolean, fallback_end boolean")
     else:
-        decisions = decisions.checkpoint(eager=True)
+        decisions = materialize(decisions, "parse_decisions")
     p = ing.parse_trip_times(d, threshold, small, decisions)
     clean = ing.clean_trips(p)
     if checkpoint_clean:

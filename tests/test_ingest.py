@@ -136,3 +136,22 @@ def test_coordinate_median(spark):
     assert got == {"A": (2.5, 25.0), "B": (5.0, 50.0)}
     expect = pd.Series([1.0, 3.0, 2.0, 4.0]).median()
     assert got["A"][0] == expect
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_large_listing_path_builds_the_same_panel(spark, data_root, folder, monkeypatch):
+    """Above the broadcast bound the listing stays distributed; the panel must not change."""
+    import os
+
+    from dockflow.plans import ingest_run
+    from dockflow.sources import tables as tbl
+
+    path = os.path.join(data_root, folder)
+    args = (tbl.trip_files(spark, path), tbl.trip_records(spark, path), tbl.legacy_trip_records(spark, path))
+    small = ingest_run.run_ingest(*args)
+    monkeypatch.setattr(ingest_run, "BROADCAST_MAX_ROWS", 1)
+    large = ingest_run.run_ingest(*args)
+    assert small.small_listing and not large.small_listing
+    want = sorted(map(tuple, pnl.station_day_panel(small.clean).collect()), key=repr)
+    got = sorted(map(tuple, pnl.station_day_panel(large.clean).collect()), key=repr)
+    assert got == want

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import panel as pnl
+from ..operators.joins import join_small
 from ..sources import manifest as man
 from . import storage
 from .ingest_run import run_ingest
@@ -84,15 +85,21 @@ def refresh_panel(files: DataFrame, trip_records: DataFrame, legacy_trip_records
     todo = [m for m in changed if not _written(spark, store, m, live_rows[m])]
     if todo:
         month_files = man.trip_file_manifest(listed).where(F.col("month").isin(*todo)).select("file_path")
-        subset = listed.join(F.broadcast(month_files), "file_path", "left_semi")
+        subset = join_small(listed, month_files, "file_path", "left_semi")
         stages = run_ingest(subset, trip_records, legacy_trip_records, checkpoint_clean=True)
+        # One row per changed month, built from the driver's list: its size is known.
         fps = spark.createDataFrame([(m, live_rows[m]) for m in todo], "month string, fp string")
         parts = pnl.monthly_partial_counts(stages.clean).join(F.broadcast(fps), "month")
         coords = pnl.coordinate_counts(stages.clean, "month").join(F.broadcast(fps), "month")
         # One partitioned write per table; dynamic overwrite replaces only the
         # (month, fp) partitions written here, so a rerun rewrites them whole.
+        # Range partitioning on the table's unique key keeps each month's rows
+        # in few files without sending a whole month (or a busy station of a
+        # month) to one task.
+        order = {"partials": ["month", "station", "day"], "coords": ["month", "station", "axis", "value"]}
         for name, table in (("partials", parts), ("coords", coords)):
-            (table.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (table.repartitionByRange(*order[name]).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
              .partitionBy("month", "fp").parquet(f"{store.folder}/{name}"))
 
     def month_tables(kind: str, months: dict[str, str]) -> DataFrame | None:

@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.ids import canonical_station_id, is_missing
 from ..functions.times import lenient_timestamp
+from ..operators.joins import join_small
 from ..plans import storage
 from ..session import ship_package
 
@@ -31,8 +32,8 @@ _DELTA_SCHEMA = "station string, day date, d_dep long, d_arr long"
 def complete_rides(rows: DataFrame, usable_files: DataFrame) -> DataFrame:
     """Complete rows of usable files, each parsed on its own, with canonical ids and days."""
     start, end = lenient_timestamp(F.col("started_at")), lenient_timestamp(F.col("ended_at"))
-    usable = F.broadcast(usable_files.select(F.col("file_path").alias("source_file")))
-    return (rows.join(usable, "source_file", "left_semi")
+    usable = usable_files.select(F.col("file_path").alias("source_file"))
+    return (join_small(rows, usable, "source_file", "left_semi")
             .where(start.isNotNull() & end.isNotNull()
                    & ~is_missing(F.col("start_station_id")) & ~is_missing(F.col("end_station_id")))
             .select("ride_id", "source_file", "line_no",

@@ -312,7 +312,8 @@ def model_agreement(spark: SparkSession, folder: str) -> DataFrame:
 def hierarchical_weekend_analysis(spark: SparkSession, folder: str) -> DataFrame:
     from .plans.hierarchical_job import hierarchical_weekend_analysis as job
     from .session import job_folder
-    return job(tbl.daily_counts_archive(spark, folder), job_folder(spark, "weekend_analysis"))
+    return job(tbl.daily_counts_archive(spark, folder), job_folder(spark, "weekend_analysis"),
+               posterior_folder=job_folder(spark, "hierarchical"))
 
 
 # -------------------------------------------------------------- end-to-end jobs

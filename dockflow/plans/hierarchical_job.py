@@ -29,31 +29,39 @@ def stored_fit(frame: DataFrame, folder: str, draws: int = 1000, tune: int = 100
                chains: int = 4, seed: int = 42):
     """Reuse the stored posterior whose fingerprint matches, or fit and store one.
 
-    Returns (trace, acceptance or None, reused, save_error).  A failed save is
-    reported, not raised: the in-memory fit is still returned.
+    Returns (trace, acceptance or None, reused, save_error).  The chains'
+    acceptance rates are stored beside the posterior under the same
+    fingerprint.  A failed save is reported, not raised: the in-memory fit is
+    still returned.
     """
     spark = frame.sparkSession
     fp = frame_fingerprint(frame, draws=draws, tune=tune, chains=chains, seed=seed)
     path = f"{folder.rstrip('/')}/posterior/{fp}"
+    acc_path = f"{folder.rstrip('/')}/acceptance/{fp}"
     if storage.is_complete(spark, path):
         trace = spark.read.parquet(path).select("param", "station", "chain", "draw", "value")
-        return trace, None, True, None
+        acceptance = spark.read.parquet(acc_path) if storage.is_complete(spark, acc_path) else None
+        return trace, acceptance, True, None
     fit = hi.fit_hierarchical(frame, draws, tune, chains, seed)
     try:
+        storage.write_table(fit.acceptance, acc_path)
         storage.write_table(fit.trace, path, ["param"])
         trace = spark.read.parquet(path).select("param", "station", "chain", "draw", "value")
-        return trace, fit.acceptance, False, None
+        return trace, spark.read.parquet(acc_path), False, None
     except Exception as exc:  # a failed save must not fail the fit
         return fit.trace, fit.acceptance, False, f"{type(exc).__name__}: {exc}"
 
 
 def hierarchical_weekend_analysis(archive: DataFrame, folder: str, year: int = 2023, min_days: int = 30,
                                   top_stations: int | None = 150, draws: int = 1000, tune: int = 1000,
-                                  chains: int = 4, seed: int = 42) -> DataFrame:
+                                  chains: int = 4, seed: int = 42, posterior_folder: str | None = None) -> DataFrame:
     """Fit (or reuse), write the posterior and its read-outs, and return one summary row.
 
     Each read-out is written on its own; one that fails is recorded in
     ``<folder>/hierarchical/errors`` and leaves its summary column null.
+    ``posterior_folder`` names a posterior store shared with other jobs
+    (default: this job's folder); a stored fit is reused only when the
+    fingerprint of the model frame and sampler settings matches.
     """
     spark = archive.sparkSession
     base = f"{folder.rstrip('/')}/hierarchical"
@@ -61,7 +69,7 @@ def hierarchical_weekend_analysis(archive: DataFrame, folder: str, year: int = 2
                            top_stations)
     frame = frame.checkpoint(eager=True)
     counts = frame.agg(F.count_distinct("station").alias("n_stations"), F.count("*").alias("n_rows")).first()
-    trace, acceptance, _reused, save_error = stored_fit(frame, base, draws, tune, chains, seed)
+    trace, acceptance, _reused, save_error = stored_fit(frame, posterior_folder or base, draws, tune, chains, seed)
     errors = [] if save_error is None else [("posterior", save_error)]
     out = {"n_stations": counts["n_stations"], "n_rows": counts["n_rows"], "max_r_hat": None,
            "min_ess_bulk": None, "pct_fewer": None, "strongest_sink": None}

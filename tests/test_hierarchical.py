@@ -121,3 +121,22 @@ def test_replicates_match_pooled_counts(frame, trace):
     diff = direct.join(pooled, ["station", "net"], "full").where(~F.col("direct").eqNullSafe(F.col("freq")))
     assert diff.count() == 0
     assert pooled.agg(F.sum("freq")).first()[0] == mf.count() * 4 * 1000
+
+
+def test_posterior_store_reuses_only_a_matching_fit(spark, frame):
+    import tempfile
+
+    from dockflow.plans.hierarchical_job import stored_fit
+
+    folder = tempfile.mkdtemp(prefix="posterior-store-")
+    mf = hi.model_frame(frame, None)
+    t1, acc1, reused1, err1 = stored_fit(mf, folder, draws=200, tune=200, chains=2, seed=5)
+    t2, acc2, reused2, err2 = stored_fit(mf, folder, draws=200, tune=200, chains=2, seed=5)
+    assert (reused1, reused2, err1, err2) == (False, True, None, None)
+    key = ["param", "station", "chain", "draw"]
+    assert t1.orderBy(*key).collect() == t2.orderBy(*key).collect()
+    assert sorted(acc1.collect()) == sorted(acc2.collect())
+    # Other settings or other rows give another fingerprint: a new fit.
+    _t3, _a3, reused3, _e3 = stored_fit(mf, folder, draws=200, tune=200, chains=2, seed=6)
+    _t4, _a4, reused4, _e4 = stored_fit(mf.where(F.col("station") != "S3"), folder, draws=200, tune=200, chains=2, seed=5)
+    assert not reused3 and not reused4

@@ -65,10 +65,30 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{storage_root(spark)}/tables/{label}-{uuid.uuid4().hex}"
+    _MADE.setdefault(spark.sparkContext.applicationId, []).append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+# Tables written by ``materialize``, per Spark application.
+_MADE: dict[str, list[str]] = {}
+
+
+def release_tables(spark: SparkSession) -> int:
+    """Delete the tables ``materialize`` wrote in this application; returns how many.
+
+    DataFrames read from them stop working, so call this once their results
+    are written or collected.  Nothing else under the storage root is touched.
+    """
+    paths = _MADE.pop(spark.sparkContext.applicationId, [])
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(conf).delete(p, True)
+    return len(paths)
+
+
 def job_folder(spark: SparkSession, name: str) -> str:
     """A folder under the storage root for one job's output tables."""
     root = storage_root(spark)

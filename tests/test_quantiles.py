@@ -49,3 +49,21 @@ def test_bound_selects_distributed_path(spark):
                    for r in weighted_median(df, ["station", "axis"], max_values_per_group=10).collect()}
     assert small_bound == {(r.station, r.axis): r.median
                            for r in distributed_weighted_median(df, ["station", "axis"]).collect()}
+
+
+def test_release_tables_removes_only_materialized_tables(spark):
+    import os
+
+    from dockflow.session import materialize, release_tables, storage_root
+
+    release_tables(spark)  # start from no recorded tables
+    root = storage_root(spark).replace("file:", "", 1)
+    keep = os.path.join(root, "keep-me")
+    os.makedirs(keep, exist_ok=True)
+    df = materialize(spark.range(10), "probe")
+    assert df.count() == 10
+    made = [p for p in os.listdir(os.path.join(root, "tables")) if p.startswith("probe-")]
+    assert len(made) == 1
+    assert release_tables(spark) == 1
+    assert not [p for p in os.listdir(os.path.join(root, "tables")) if p.startswith("probe-")]
+    assert os.path.isdir(keep)

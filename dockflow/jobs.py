@@ -73,7 +73,7 @@ def tbl_col(name: str, alias: str):
 
 def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     s = trip_stages(spark, folder, checkpoint_clean=True)
-    return ing.ingest_report(s.files, s.harmonized, s.deduplicated, s.clean)
+    return ing.ingest_report(s.files, s.harmonized, s.deduplicated, s.clean, s.firsts)
 
 
 def monthly_partial_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -256,18 +256,31 @@ def trip_id_columns(trip_records: DataFrame, legacy_trip_records: DataFrame) ->
 
 
 def ingest_report(trip_files: DataFrame, harmonized: DataFrame, deduplicated: DataFrame,
-                  clean: DataFrame) -> DataFrame:
+                  clean: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Per month: files found, rejected, rows read, rows after de-duplication, kept trips.
 
-    One extra row with null month and flag sums each count.
+    One extra row with null month and flag sums each count.  Given the
+    flagged months' first copies (``firsts``), rows after de-duplication are
+    counted as unflagged rows plus first copies, so the raw rows are scanned
+    once for both counts.
     """
     months = manifest.overlapping_months(trip_files).select("month", "flagged", "n_files")
     rejected = manifest.rejected_files(trip_files).groupBy("month").agg(F.count("*").alias("n_rejected"))
-    raw = harmonized.groupBy("month").agg(F.count("*").alias("raw_rows"))
-    dedup = deduplicated.groupBy("month").agg(F.count("*").alias("dedup_rows"))
     kept = clean.groupBy("month").agg(F.count("*").alias("kept_trips"))
+    if firsts is None:
+        raw = harmonized.groupBy("month").agg(F.count("*").alias("raw_rows"))
+        dedup = deduplicated.groupBy("month").agg(F.count("*").alias("dedup_rows"))
+        parts = (rejected, raw, dedup, kept)
+    else:
+        raw = harmonized.groupBy("month").agg(F.count("*").alias("raw_rows"),
+                                              F.count_if(~F.col("flagged")).alias("_unflagged"))
+        first_rows = firsts.groupBy("month").agg(F.count("*").alias("_firsts"))
+        dedup = raw.join(first_rows, "month", "left").select(
+            "month", "raw_rows",
+            (F.col("_unflagged") + F.coalesce(F.col("_firsts"), F.lit(0))).alias("dedup_rows"))
+        parts = (rejected, dedup, kept)
     per_month = months
-    for part in (rejected, raw, dedup, kept):
+    for part in parts:
         per_month = per_month.join(part, "month", "left")
     counts = ["n_files", "n_rejected", "raw_rows", "dedup_rows", "kept_trips"]
     per_month = per_month.select("month", "flagged", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])

@@ -40,6 +40,7 @@ class TripStages:
     parsed: DataFrame
     clean: DataFrame
     n_usable: int | None = None
+    firsts: DataFrame | None = None
 
 
 def run_ingest(files: DataFrame, trip_records: DataFrame, legacy_trip_records: DataFrame,
@@ -75,7 +76,7 @@ def run_ingest(files: DataFrame, trip_records: DataFrame, legacy_trip_records: D
     clean = ing.clean_trips(p)
     if checkpoint_clean:
         clean = materialize(clean, "clean_trips")
-    return TripStages(files, small, h, d, p, clean, n_usable)
+    return TripStages(files, small, h, d, p, clean, n_usable, firsts)
 
 
 def require_usable(files: DataFrame, n_usable: int | None = None) -> None:

@@ -80,7 +80,7 @@ def build_panel(files: DataFrame, trip_records: DataFrame, legacy_trip_records:
     counts = partials.groupBy("station", "day").agg(F.sum("departures").cast("bigint").alias("departures"),
                                                    F.sum("arrivals").cast("bigint").alias("arrivals"))
     storage.write_table(pnl.assemble_panel(counts, coords).orderBy("station", "day"), f"{base}/panel")
-    report = ing.ingest_report(stages.files, h, d, clean)
+    report = ing.ingest_report(stages.files, h, d, clean, stages.firsts)
     storage.write_table(report, f"{base}/ingest_report")
     return spark.read.parquet(f"{base}/panel")
 

@@ -155,3 +155,14 @@ def test_large_listing_path_builds_the_same_panel(spark, data_root, folder, monk
     want = sorted(map(tuple, pnl.station_day_panel(small.clean).collect()), key=repr)
     got = sorted(map(tuple, pnl.station_day_panel(large.clean).collect()), key=repr)
     assert got == want
+
+
+def test_ingest_report_counts_the_same_either_way(spark, sf001):
+    from dockflow.plans import ingest_run
+    from dockflow.sources import tables as tbl
+
+    s = ingest_run.run_ingest(tbl.trip_files(spark, sf001), tbl.trip_records(spark, sf001),
+                              tbl.legacy_trip_records(spark, sf001))
+    one_pass = ing.ingest_report(s.files, s.harmonized, s.deduplicated, s.clean, s.firsts).collect()
+    two_pass = ing.ingest_report(s.files, s.harmonized, s.deduplicated, s.clean).collect()
+    assert sorted(map(tuple, one_pass), key=repr) == sorted(map(tuple, two_pass), key=repr)

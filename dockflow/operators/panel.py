@@ -76,8 +76,15 @@ def station_coordinates_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def station_coordinates(clean: DataFrame) -> DataFrame:
-    """Median start latitude and longitude per start station with located trips."""
-    return station_coordinates_from_counts(coordinate_counts(clean))
+    """Median start latitude and longitude per start station with located trips.
+
+    The value counts are written once as a table: the median reads them
+    twice (its bound check, then the median), and this keeps that to one
+    scan of the trips.
+    """
+    from ..session import materialize
+
+    return station_coordinates_from_counts(materialize(coordinate_counts(clean), "coordinate_counts"))
 
 
 def assemble_panel(counts: DataFrame, coordinates: DataFrame) -> DataFrame:

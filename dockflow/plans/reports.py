@@ -143,8 +143,10 @@ def panel_reconciliation(archive_merged: DataFrame, rebuilt: DataFrame) -> DataF
                               F.col("arrivals").alias("archive_arrivals"))
     r = rebuilt.select("station", "day", F.col("departures").alias("rebuilt_departures"),
                        F.col("arrivals").alias("rebuilt_arrivals"))
-    lo = F.greatest(a.agg(F.min("day")).scalar(), r.agg(F.min("day")).scalar())
-    hi = F.least(a.agg(F.max("day")).scalar(), r.agg(F.max("day")).scalar())
+    a_lo, a_hi = a.agg(F.min("day"), F.max("day")).first()
+    r_lo, r_hi = r.agg(F.min("day"), F.max("day")).first()
+    lo = F.greatest(F.lit(a_lo), F.lit(r_lo))
+    hi = F.least(F.lit(a_hi), F.lit(r_hi))
     j = a.where(F.col("day").between(lo, hi)).join(r.where(F.col("day").between(lo, hi)), ["station", "day"], "full")
     status = (F.when(F.col("rebuilt_departures").isNull(), F.lit("archive_only"))
               .when(F.col("archive_departures").isNull(), F.lit("rebuilt_only"))

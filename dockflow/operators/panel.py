@@ -94,13 +94,14 @@ def assemble_panel(counts: DataFrame, coordinates: DataFrame) -> DataFrame:
                     weekend_flag(F.col("day")).alias("is_weekend"), "lat", "lon"))
 
 
-def panel_aggregates(clean: DataFrame) -> DataFrame:
+def panel_aggregates(clean: DataFrame, *keys: str) -> DataFrame:
     """Station-day counts and coordinate value counts in one aggregation.
 
     Each trip emits a departure and an arrival event and, when located, a
     latitude and a longitude value event.  One shuffle sums them all; the
-    two kinds are then read apart (Spark reuses the single exchange for
-    both branches), so the trips are scanned once for the whole panel.
+    two kinds are then read apart, so the trips are scanned once for the
+    whole panel.  Extra ``keys`` (such as the source month) split the count
+    events only; value events carry them as null.
     """
     def event(kind, station, day, axis, value, dep, arr):
         return F.struct(F.lit(kind).alias("kind"), F.col(station).alias("station"),
@@ -118,9 +119,12 @@ def panel_aggregates(clean: DataFrame) -> DataFrame:
     # Clean trips null lat and lon as a pair, so a value event of an unlocated
     # trip has a null value.  Filtering after the generator keeps the step in
     # generated code; a lambda filter on the array would be interpreted per row.
-    return (clean.select(events.alias("e")).select("e.*")
-            .where((F.col("kind") == 0) | F.col("value").isNotNull())
-            .groupBy("kind", "station", "day", "axis", "value")
+    rows = (clean.select(*keys, events.alias("e")).select(*keys, "e.*")
+            .where((F.col("kind") == 0) | F.col("value").isNotNull()))
+    if keys:
+        rows = rows.withColumns({k: F.when(F.col("kind") == 0, F.col(k)) for k in keys})
+    return (rows
+            .groupBy("kind", *keys, "station", "day", "axis", "value")
             .agg(F.sum("dep").cast("bigint").alias("departures"),
                  F.sum("arr").cast("bigint").alias("arrivals"),
                  F.count("*").alias("freq")))

@@ -11,6 +11,7 @@ from ..operators import draws as drw
 from ..operators import ingest as ing
 from ..operators import panel as pnl
 from ..operators.ranking import ranked
+from ..session import materialize
 from .ingest_run import require_usable, run_ingest
 from . import storage
 
@@ -73,9 +74,14 @@ def build_panel(files: DataFrame, trip_records: DataFrame, legacy_trip_records:
     h, d = stages.harmonized, stages.deduplicated
     storage.write_table(stages.clean, f"{base}/clean_trips")
     clean = spark.read.parquet(f"{base}/clean_trips")
-    storage.write_table(pnl.station_coordinates(clean), f"{base}/stations")
+    # One aggregation over the clean trips gives both the monthly partial
+    # counts and the coordinate value counts.
+    agg = materialize(pnl.panel_aggregates(clean, "month"), "panel_aggregates")
+    value_counts = agg.where(F.col("kind") == 1).select("station", "axis", "value", "freq")
+    storage.write_table(pnl.station_coordinates_from_counts(value_counts), f"{base}/stations")
     coords = spark.read.parquet(f"{base}/stations")
-    storage.write_table(pnl.monthly_partial_counts(clean), f"{base}/monthly_partial_counts")
+    storage.write_table(agg.where(F.col("kind") == 0).select("month", "station", "day", "departures", "arrivals"),
+                        f"{base}/monthly_partial_counts")
     partials = spark.read.parquet(f"{base}/monthly_partial_counts")
     counts = partials.groupBy("station", "day").agg(F.sum("departures").cast("bigint").alias("departures"),
                                                    F.sum("arrivals").cast("bigint").alias("arrivals"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .quantiles import weighted_percentile
 from .ranking import ranked
 
 PRIOR_SHAPE = 0.001
@@ -142,7 +143,8 @@ def spread_sample(summary: DataFrame, k: int = 25) -> DataFrame:
 
 def net_flow_map(summary: DataFrame, pct: float = 0.98) -> DataFrame:
     """Position, colour in [0, 1] scaled by the pct-quantile of imbalance, and marker size."""
-    scale = summary.agg(F.percentile(F.abs("net_mean"), F.lit(pct))).scalar()
+    imbalance = summary.select(F.abs("net_mean").alias("value"), F.lit(1).alias("freq"))
+    scale = weighted_percentile(imbalance, [], pct, name="scale").scalar()
     colour = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.lit(0.5) + F.col("net_mean") / (F.lit(2.0) * scale)))
     return summary.select(
         "station", "lat", "lon", "net_mean",

@@ -1,6 +1,7 @@
-"""Exact weighted medians: the distributed path equals the single-task aggregate and NumPy."""
+"""Exact weighted medians and percentiles: the distributed path equals the single-task aggregate and NumPy."""
 
 import numpy as np
+import pytest
 
 from dockflow.operators.quantiles import distributed_weighted_median, weighted_median
 
@@ -67,3 +68,28 @@ def test_release_tables_removes_only_materialized_tables(spark):
     assert release_tables(spark) == 1
     assert not [p for p in os.listdir(os.path.join(root, "tables")) if p.startswith("probe-")]
     assert os.path.isdir(keep)
+
+
+@pytest.mark.parametrize("p", [0.0, 0.05, 0.37, 0.98, 1.0])
+def test_distributed_percentile_matches_numpy(spark, p):
+    from dockflow.operators.quantiles import distributed_weighted_percentile, weighted_percentile
+
+    rows = _table(np.random.default_rng(9))
+    df = spark.createDataFrame(rows, "station string, axis string, value double, freq long").repartition(3)
+    groups = {}
+    for station, axis, value, freq in rows:
+        if value is not None:
+            groups.setdefault((station, axis), []).extend([value] * min(freq, 10 ** 6))
+    got = {(r.station, r.axis): r.percentile
+           for r in distributed_weighted_percentile(df, ["station", "axis"], p).collect()}
+    fast = {(r.station, r.axis): r.percentile for r in weighted_percentile(df, ["station", "axis"], p).collect()}
+    assert set(got) == set(groups) == set(fast)
+    for k, v in groups.items():
+        want = float(np.percentile(v, 100 * p))
+        assert abs(got[k] - want) <= 1e-9 * max(1.0, abs(want)), k
+        assert abs(fast[k] - got[k]) <= 1e-9 * max(1.0, abs(want)), k
+    # No keys: one percentile over every row.
+    everything = [v for vs in groups.values() for v in vs]
+    whole = distributed_weighted_percentile(df, [], p).collect()
+    assert len(whole) == 1
+    assert abs(whole[0].percentile - float(np.percentile(everything, 100 * p))) <= 1e-9 * max(1.0, abs(whole[0].percentile))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .joins import join_small
 from .quantiles import weighted_percentile
 from .ranking import ranked
 
@@ -160,8 +161,9 @@ def histogram(values: DataFrame, column: str, bins: int, group: str | None = Non
 
     One row per (group,) bin 1..bins with bin_lo, bin_hi and the (weighted)
     count ``n``; a value is in bin j when bin_lo <= v < bin_hi.  With zero
-    width a single bin holds every value.  Ranges are small aggregates
-    joined back by broadcast (one row per group).
+    width a single bin holds every value.  Ranges are one row per group:
+    the global range is broadcast outright, per-group ranges only when their
+    row count passes the size check (many groups fall back to a shuffle join).
     """
     if group is None:
         values = values.withColumn("_g", F.lit(0))
@@ -173,7 +175,10 @@ def histogram(values: DataFrame, column: str, bins: int, group: str | None = Non
         .withColumn("width", (F.col("hi") - F.col("lo")) / F.lit(bins)) \
         .withColumn("nbins", F.when(F.col("width") > 0, F.lit(bins)).otherwise(F.lit(1)))
     lo_of = lambda b: F.col("lo") + (b - F.lit(1)) * F.col("width")
-    joined = values.join(F.broadcast(ranges), keys)
+    if group is None:
+        joined = values.join(F.broadcast(ranges), keys)
+    else:
+        joined = join_small(values, ranges, keys)
     guess = F.least(F.col("nbins"), F.greatest(F.lit(1), (F.floor((v - F.col("lo")) / F.col("width")) + 1).cast("int")))
     guess = F.when(F.col("width") > 0, guess).otherwise(F.lit(1))
     b0 = F.col("_b0")

@@ -40,19 +40,14 @@ def storage_root(spark: SparkSession) -> str:
     machine-local folder is not visible to other executors.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not root:
+    if sc.getCheckpointDir() is None:
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="dockflow-")
-    sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+        if not root:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+            root = tempfile.mkdtemp(prefix="dockflow-")
+        sc.setCheckpointDir(root)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

@@ -94,13 +94,19 @@ def _possible(fingerprints: DataFrame) -> DataFrame:
     return materialize(spread.join(shared, ["part", "key"], "left_semi").select("fp").distinct(), "possible-neighbours")
 
 
+def _spread(fingerprints: DataFrame) -> DataFrame:
+    """Small rows over all shuffle partitions, since each becomes hundreds of variants."""
+    return fingerprints.select("fp").repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
+
+
 def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
     """Edges (a, b) between distinct ``fp`` that connect exactly those within three bits of each other, directly or by others."""
-    possible = _possible(fingerprints)
+    possible = _spread(_possible(_spread(fingerprints)))
     near = materialize(possible.select("fp", _flipped("fp", _single()).alias("variant"))
                        .groupBy("variant").agg(F.min("fp").alias("centre")), "variants")
     arriving = possible.select("fp", _flipped("fp", _single() + _double()).alias("variant"))
-    return arriving.join(near, "variant").where("fp <> centre").select(F.col("fp").alias("a"), F.col("centre").alias("b")).distinct()
+    # The planner takes the many variants for as small as the fingerprints, and would broadcast them.
+    return arriving.join(near.hint("merge"), "variant").where("fp <> centre").select(F.col("fp").alias("a"), F.col("centre").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:

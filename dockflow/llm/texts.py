@@ -52,9 +52,10 @@ def map_texts(df: DataFrame, process: Callable[..., list], fields: list[T.Struct
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = process(batch.column(len(kept)).to_pylist(), *batch.columns[len(kept) + 1 :])
-            if many:
-                batch = batch.take(pa.array(made.pop(0), pa.int64()))
             columns = [batch.column(i).cast(arrow.field(i).type) for i in range(len(kept))]
+            if many:
+                rows = pa.array(made.pop(0), pa.int64())
+                columns = [c.take(rows) for c in columns]
             columns += [pa.array(values, type=arrow.field(len(kept) + i).type) for i, values in enumerate(made)]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 

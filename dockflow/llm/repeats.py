@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import materialize
+from ..session import discard, materialize
 from .texts import ROW_KEY, keyed, map_texts, quoted
 
 WINDOW = 200
@@ -33,8 +33,8 @@ _RUN = [T.StructField("start", T.LongType()), T.StructField("n", T.IntegerType()
 
 
 def _reach(window: int) -> int:
-    """How many neighbouring positions an anchor is chosen from."""
-    return max(1, min(128, window - _GRAM - window // 3))
+    """How many neighbouring positions an anchor is chosen from: half a window, so the other half is common to a run."""
+    return window // 2
 
 
 @functools.lru_cache(maxsize=1)
@@ -165,16 +165,17 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """Key and ``spans`` of the keyed documents that hold repeated windows; spans may overlap."""
     runs = materialize(map_texts(docs, WindowRuns(window), _RUN, ROW_KEY, many=True), "window-runs")
     # First digit: the bytes that all windows of a run hold.
-    cores = runs.groupBy("core").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high")).where("n > 1")
-    cores = materialize(cores.select("core", (F.col("low") != F.col("high")).alias("differ")), "cores")
-    tied = materialize(runs.join(cores, "core"), "tied-runs")
+    cores = materialize(runs.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "cores")
+    tied = materialize(runs.join(cores, "core", "left_semi"), "tied-runs")
+    discard(runs)
     # Second digit: all bytes of the run's windows.
-    classes = tied.where("differ").groupBy("core", "whole").agg(F.count("*").alias("copies"), F.min(F.struct(*ROW_KEY, "start", "n")).alias("one"))
+    classes = tied.groupBy("core", "whole").agg(F.count("*").alias("copies"), F.min(F.struct(*ROW_KEY, "start", "n")).alias("one"))
     classes = materialize(classes.select("core", "whole", (F.col("copies") > 1).alias("known"), "one.*"), "run-classes")
-    equal = tied.where("not differ").select(*ROW_KEY, "start", "n").unionByName(
-        tied.where("differ").join(classes.where("known").select("core", "whole"), ["core", "whole"]).select(*ROW_KEY, "start", "n"))
-    # Last digit: single windows, of one run from each class.
-    chosen = materialize(classes.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "n", "core", "known")).alias("runs")), "chosen-runs")
+    equal = tied.join(classes.where("known").select("core", "whole"), ["core", "whole"], "left_semi").select(*ROW_KEY, "start", "n")
+    # Last digit: single windows, of one run from each class that differs from others with its core.
+    differ = classes.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    chosen = classes.join(differ, "core", "left_semi").groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "n", "core", "known")).alias("runs"))
+    chosen = materialize(chosen, "chosen-runs")
     single = [T.StructField("start", T.LongType()), T.StructField("core", T.LongType()), T.StructField("hash", T.LongType()), T.StructField("known", T.BooleanType())]
     windows = materialize(map_texts(docs.dropDuplicates(ROW_KEY).join(chosen, ROW_KEY), SingleWindows(window), single, ROW_KEY, many=True, also=("runs",)), "windows")
     again = materialize(windows.groupBy("core", "hash").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-windows")

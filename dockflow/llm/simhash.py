@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.joins import join_small
 from ..session import materialize
 from .graph import components
 from .texts import map_texts
@@ -91,7 +92,7 @@ def _possible(fingerprints: DataFrame) -> DataFrame:
     keys = F.concat(*(_part_keys(part, edges[part], edges[part + 1]) for part in range(PARTS)))
     spread = fingerprints.select("fp", F.inline(keys))
     shared = materialize(spread.groupBy("part", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "shared-keys")
-    return materialize(spread.join(shared, ["part", "key"], "left_semi").select("fp").distinct(), "possible-neighbours")
+    return materialize(join_small(spread, shared, ["part", "key"], "left_semi").select("fp").distinct(), "possible-neighbours")
 
 
 def _spread(fingerprints: DataFrame) -> DataFrame:

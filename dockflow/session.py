@@ -76,14 +76,26 @@ def release_tables(spark: SparkSession) -> int:
     are written or collected.  Nothing else under the storage root is touched.
     """
     paths = _MADE.pop(spark.sparkContext.applicationId, [])
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     for path in paths:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(conf).delete(p, True)
+        _delete(spark, path)
     return len(paths)
 
 
+def discard(table: DataFrame) -> None:
+    """Delete one table that ``materialize`` wrote, once later tables hold what was needed of it."""
+    spark = table.sparkSession
+    made = _MADE.get(spark.sparkContext.applicationId, [])
+    files = table.inputFiles()
+    for path in [p for p in made if files and f"/{os.path.basename(p)}/" in files[0]]:
+        made.remove(path)
+        _delete(spark, path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def job_folder(spark: SparkSession, name: str) -> str:
     """A folder under the storage root for one job's output tables."""
     root = storage_root(spark)

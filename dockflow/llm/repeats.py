@@ -181,7 +181,10 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     again = materialize(windows.groupBy("core", "hash").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-windows")
     alone = windows.where("not known").join(again, ["core", "hash"]).select(*ROW_KEY, "start", F.lit(1).alias("n"))
     spans = F.collect_list(F.struct("start", (F.col("start") + F.col("n") + (window - 1)).alias("end")))
-    return materialize(equal.unionByName(alone).groupBy(*ROW_KEY).agg(spans.alias("spans")), "repeated-spans")
+    found = materialize(equal.unionByName(alone).groupBy(*ROW_KEY).agg(spans.alias("spans")), "repeated-spans")
+    for table in (cores, tied, classes, chosen, windows, again):
+        discard(table)
+    return found
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:

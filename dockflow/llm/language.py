@@ -68,34 +68,44 @@ def _log_frequencies(counts: DataFrame, unit: str, languages: list[str], most: i
 
 
 class WordFirst:
-    """Scores whole texts with a fitted model; remembers the unseen words of a batch."""
+    """Scores whole texts with a fitted model; each unseen word of a batch is judged once."""
 
     def __init__(self, model: dict):
-        self.languages, self.words, self.grams = model["languages"], model["words"], model["grams"]
+        self.languages = model["languages"]
+        self.words, self.word_rows = self._numbered(model["words"])
+        self.grams, self.gram_rows = self._numbered(model["grams"])
 
-    def unseen(self, word: str) -> np.ndarray:
-        """Mean log-frequencies of the longest known n-grams; no preference if not even a letter is known."""
+    def _numbered(self, rows: dict[str, np.ndarray]) -> tuple[dict[str, int], np.ndarray]:
+        return {unit: i for i, unit in enumerate(rows)}, np.array(list(rows.values())).reshape(len(rows), len(self.languages))
+
+    def longest_grams(self, word: str) -> list[int]:
+        """The known n-grams of a word that are longest, among those of its bounds too."""
         padded = f" {word} "
         for size in range(min(LONGEST_GRAM, len(padded)), 0, -1):
             found = [g for i in range(len(padded) - size + 1) if (g := self.grams.get(padded[i : i + size])) is not None]
             if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+                return found
+        return []
 
     def __call__(self, texts: list[bytes | None]) -> list:
-        numbers: dict[str, int] = {}
-        rows: list[np.ndarray] = []
+        unseen: dict[str, int] = {}
+        grams: list[int] = []
+        counts: list[int] = []
         found = []
         for text in texts:
             words = _WORD.findall((text or b"").decode("utf-8", "replace").lower())
             if not self.languages or not any(c.isalpha() for w in words for c in w):
                 words = []
-            for word in set(words) - numbers.keys():
-                numbers[word] = len(rows)
-                row = self.words.get(word)
-                rows.append(self.unseen(word) if row is None else row)
-            found.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
-        table = np.array(rows).reshape(len(rows), len(self.languages))
+            for word in {w for w in words if w not in self.words and w not in unseen}:
+                unseen[word] = len(self.words) + len(counts)
+                own = self.longest_grams(word)
+                grams += own
+                counts.append(len(own))
+            found.append(np.fromiter((n if (n := self.words.get(w)) is not None else unseen[w] for w in words), np.int64, len(words)))
+        owner = np.repeat(np.arange(len(counts)), counts)
+        judged = np.column_stack([np.bincount(owner, column[grams], len(counts)) for column in self.gram_rows.T]) if grams \
+            else np.zeros((len(counts), len(self.languages)))
+        table = np.vstack([self.word_rows, judged / np.maximum(1, counts).reshape(-1, 1)])
         names, scores = [], []
         for words in found:
             if not len(words):

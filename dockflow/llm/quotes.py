@@ -45,14 +45,16 @@ def conversations(messages: DataFrame, thread_col: str = "conv_id", order_col: s
     cited = lines.where("level > 0").join(written, ["c", "hash"]).where("origin < t")
     votes = cited.groupBy("c", "t", "level", "origin").agg(F.count("*").alias("n"))
     answered = F.max_by("origin", F.struct(-F.col("level"), "n", "origin"))
-    chains = materialize(votes.groupBy("c", "t").agg(answered.alias("parent")).select("*", F.col("parent").alias("up"), F.lit(1).alias("depth")), "replies")
-    while True:  # each round doubles the distance looked back
-        above = chains.select("c", F.col("t").alias("up"), F.col("up").alias("higher"), F.col("depth").alias("more"))
-        longer = chains.join(above, ["c", "up"], "left")
-        chains = materialize(longer.select("c", "t", "parent", F.coalesce("higher", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                                           F.col("higher").isNotNull().alias("moved")), "reply-chains")
-        if chains.where("moved").isEmpty():
-            break
+    moving = materialize(votes.groupBy("c", "t").agg(answered.alias("parent")).select("*", F.col("parent").alias("up"), F.lit(1).alias("depth")), "replies")
+    settled = moving.limit(0)
+    while not moving.isEmpty():  # each round doubles the distance looked back by those not at their start yet
+        above = settled.unionByName(moving).select("c", F.col("t").alias("up"), F.col("up").alias("higher"), F.col("depth").alias("more"))
+        looked = materialize(moving.join(above, ["c", "up"], "left").select(
+            "c", "t", "parent", F.coalesce("higher", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.col("higher").isNotNull().alias("moved")), "reply-chains")
+        settled = settled.unionByName(looked.where("not moved").drop("moved"))
+        moving = looked.where("moved").drop("moved")
+    chains = settled
     own = F.array_join(F.transform(F.filter(_lines(F.col(quoted(text_col))), lambda x: x["level"] == 0), lambda x: x["body"]), "\n")
     kept = [F.col(quoted(c)) for c in messages.columns if c not in (text_col, "reply_to", "thread", "depth")]
     chains = chains.select(F.col("c").alias("__c"), F.col("t").alias("__t"), F.col("parent").alias("reply_to"), F.col("up").alias("__up"), F.col("depth").alias("__depth"))

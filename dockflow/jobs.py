@@ -7,6 +7,8 @@ operator modules hold the logic; these functions only wire them together.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import archive as arc
@@ -40,7 +42,8 @@ def overlapping_months(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def harmonized_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return trip_stages(spark, folder).harmonized.select(*ing.HARMONIZED_COLUMNS)
+    return ing.harmonized_trips(tbl.trip_files(spark, folder), tbl.trip_records(spark, folder),
+                                tbl.legacy_trip_records(spark, folder)).select(*ing.HARMONIZED_COLUMNS)
 
 
 def deduplicated_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,6 +84,15 @@ def monthly_partial_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_day_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole build: writes the panel, stations, reports and rejected files, and returns the panel."""
+    from .plans.reports import build_panel
+    from .session import job_folder
+    return build_panel(tbl.trip_files(spark, folder), tbl.trip_records(spark, folder),
+                       tbl.legacy_trip_records(spark, folder), job_folder(spark, "station_day_panel"))
+
+
+def _panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The same panel for jobs that only read it."""
     s = trip_stages(spark, folder)
     require_usable(s.files, s.n_usable)
     return pnl.station_day_panel(s.clean)
@@ -91,11 +103,11 @@ def station_coordinates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def panel_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return pnl.panel_summary(station_day_panel(spark, folder))
+    return pnl.panel_summary(_panel(spark, folder))
 
 
 def analysis_frame(spark: SparkSession, folder: str) -> DataFrame:
-    return pnl.analysis_frame(station_day_panel(spark, folder))
+    return pnl.analysis_frame(_panel(spark, folder))
 
 
 def frame_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,20 +193,32 @@ def station_flow_summary(spark: SparkSession, folder: str) -> DataFrame:
     return drw.station_flow_summary(stats, conj.net_flow_mean(post), drw.draw_summaries(post))
 
 
+def _summary_of(stats: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The flow summary of a few stations, so that nothing is drawn for the others."""
+    stats = stats.join(chosen.select("station"), "station", "left_semi")
+    post = conj.rate_posterior(stats)
+    return drw.station_flow_summary(stats, conj.net_flow_mean(post), drw.draw_summaries(post))
+
+
 def top_sinks(spark: SparkSession, folder: str) -> DataFrame:
-    return conj.top_sinks(station_flow_summary(spark, folder))
+    stats = station_statistics(spark, folder)
+    return conj.top_sinks(_summary_of(stats, conj.top_of(conj.net_flow_mean(conj.rate_posterior(stats)), "sink")))
 
 
 def top_sources(spark: SparkSession, folder: str) -> DataFrame:
-    return conj.top_sources(station_flow_summary(spark, folder))
+    stats = station_statistics(spark, folder)
+    return conj.top_sources(_summary_of(stats, conj.top_of(conj.net_flow_mean(conj.rate_posterior(stats)), "source")))
 
 
 def spread_sample(spark: SparkSession, folder: str) -> DataFrame:
-    return conj.spread_sample(station_flow_summary(spark, folder))
+    stats = station_statistics(spark, folder)
+    chosen = conj.spread_stations(conj.net_flow_mean(conj.rate_posterior(stats)))
+    return chosen.join(_summary_of(stats, chosen), "station").select("i", "station", "net_mean", "net_lo", "net_hi", "obs_net_mean")
 
 
 def net_flow_map(spark: SparkSession, folder: str) -> DataFrame:
-    return conj.net_flow_map(station_flow_summary(spark, folder))
+    stats = station_statistics(spark, folder)
+    return conj.net_flow_map(stats.join(conj.net_flow_mean(conj.rate_posterior(stats)), "station"))
 
 
 def rate_draws(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,9 +269,12 @@ def model_log_density(spark: SparkSession, folder: str) -> DataFrame:
 def _trace(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The model frame and its posterior trace, reusing a stored fit of the same frame."""
     from .plans.hierarchical_job import stored_fit
-    from .session import job_folder
+    from .session import job_folder, storage_root
+    storage_root(spark)
     frame = model_frame(spark, folder).checkpoint(eager=True)
-    trace, _acc, _reused, _err = stored_fit(frame, job_folder(spark, "hierarchical"))
+    trace, _acc, _reused, error = stored_fit(frame, job_folder(spark, "posteriors", shared=True))
+    if error:
+        warnings.warn(f"the posterior could not be stored: {error}", stacklevel=2)
     return frame, trace
 
 
@@ -275,7 +302,8 @@ def pooled_net_predictive(spark: SparkSession, folder: str) -> DataFrame:
 
 def predicted_sink_histogram(spark: SparkSession, folder: str) -> DataFrame:
     from .operators import replicates as rp
-    return rp.predicted_sink_histogram(pooled_net_predictive(spark, folder))
+    from .session import materialize
+    return rp.predicted_sink_histogram(materialize(pooled_net_predictive(spark, folder), "pooled-net"))
 
 
 def posterior_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,7 +341,7 @@ def hierarchical_weekend_analysis(spark: SparkSession, folder: str) -> DataFrame
     from .plans.hierarchical_job import hierarchical_weekend_analysis as job
     from .session import job_folder
     return job(tbl.daily_counts_archive(spark, folder), job_folder(spark, "weekend_analysis"),
-               posterior_folder=job_folder(spark, "hierarchical"))
+               posterior_folder=job_folder(spark, "posteriors", shared=True))
 
 
 # -------------------------------------------------------------- end-to-end jobs
@@ -343,7 +371,7 @@ def panel_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def panel_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     from .plans.reports import panel_reconciliation as job
-    return job(merged_archive_panel(spark, folder), station_day_panel(spark, folder))
+    return job(merged_archive_panel(spark, folder), _panel(spark, folder))
 
 
 # --------------------------------------------------------------------- streaming
@@ -353,13 +381,16 @@ def streaming_station_day_counts(spark: SparkSession, folder: str) -> DataFrame:
     from .session import job_folder
     from .sources.tables import TRIP_RECORDS
     from .streaming.station_counts import start_station_day_counts
-    import uuid
 
     files = tbl.trip_files(spark, folder)
     usable = man.trip_file_manifest(files).where("usable").select("file_path")
-    out = job_folder(spark, f"station_day_stream/{uuid.uuid4().hex}")
-    query, table = start_station_day_counts(spark, folder, tbl.trip_records(spark, folder).schema, usable, out,
-                                            file_glob=f"{TRIP_RECORDS}.parquet")
+    out = job_folder(spark, "station_day_stream")
+    trips = tbl.trip_records(spark, folder)
+    # The table is one file or a folder of part files; a stream reads folders only.
+    path = tbl.table_path(folder, TRIP_RECORDS)
+    single = tbl.is_file(spark, path)
+    query, table = start_station_day_counts(spark, folder if single else path, trips.schema, usable, out,
+                                            file_glob=f"{TRIP_RECORDS}.parquet" if single else None)
     query.awaitTermination()
     return table.read()
 
@@ -367,14 +398,13 @@ def streaming_station_day_counts(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_panel_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build a stored panel from files listed by the median listing time, then refresh it
     with the files listed up to the latest one."""
-    import uuid
     from pyspark.sql import functions as F
     from .plans.refresh import PanelStore, refresh_panel
     from .session import job_folder
 
     files = tbl.trip_files(spark, folder)
     bounds = files.agg(F.percentile_approx("listed_at", 0.5).alias("t0"), F.max("listed_at").alias("t1")).first()
-    store = PanelStore(spark, job_folder(spark, f"panel_store/{uuid.uuid4().hex}"))
+    store = PanelStore(spark, job_folder(spark, "panel_store"))
     trips, legacy = tbl.trip_records(spark, folder), tbl.legacy_trip_records(spark, folder)
     refresh_panel(files, trips, legacy, store, bounds["t0"])
     return refresh_panel(files, trips, legacy, store, bounds["t1"])

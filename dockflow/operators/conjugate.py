@@ -53,10 +53,14 @@ def rate_posterior(stats: DataFrame, a0: float = PRIOR_SHAPE, b0: float = PRIOR_
 
 
 def net_flow_mean(posterior: DataFrame) -> DataFrame:
-    """Exact posterior mean and sd of arrival rate minus departure rate."""
+    """Exact posterior mean and sd of arrival rate minus departure rate.
+
+    Both shapes hold the same prior part, so they differ by a whole number of
+    bikes; rounding to it lets stations with equal totals tie exactly.
+    """
     return posterior.select(
         "station",
-        ((F.col("shape_arr") - F.col("shape_dep")) / F.col("rate")).alias("net_mean"),
+        (F.round(F.col("shape_arr") - F.col("shape_dep")) / F.col("rate")).alias("net_mean"),
         (F.sqrt(F.col("shape_arr") + F.col("shape_dep")) / F.col("rate")).alias("net_sd"),
     )
 
@@ -127,19 +131,30 @@ def imbalance_concentration(net: DataFrame) -> DataFrame:
                     F.try_divide(F.col("_cum"), F.when(total != 0, total)).alias("cum_share"))
 
 
+def top_of(net: DataFrame, which: str, k: int = 5) -> DataFrame:
+    """Ids of the k strongest ``sink`` or ``source`` stations, before anything is drawn for them."""
+    sign = 1 if which == "sink" else -1
+    return net.where(F.col("net_mean") * sign > 0).orderBy((F.col("net_mean") * sign).desc(), "station").limit(k).select("station")
+
+
 def spread_sample(summary: DataFrame, k: int = 25) -> DataFrame:
     """Stations at evenly spaced ranks of net_mean: position floor(i (n-1) / (k-1))."""
+    return spread_stations(summary, k).join(summary, "station") \
+        .select("i", "station", "net_mean", "net_lo", "net_hi", "obs_net_mean")
+
+
+def spread_stations(net: DataFrame, k: int = 25) -> DataFrame:
+    """Number ``i`` and id of the stations of ``spread_sample``."""
     if k < 2:
         raise ValueError("k must be at least 2")
-    spark = summary.sparkSession
-    r = ranked(summary.select("station", "net_mean", "net_lo", "net_hi", "obs_net_mean"),
-               [F.col("net_mean").asc(), F.col("station").asc()], name="pos", start=0)
-    n = summary.agg(F.count("*")).scalar()
+    spark = net.sparkSession
+    r = ranked(net.select("station", "net_mean"), [F.col("net_mean").asc(), F.col("station").asc()], name="pos", start=0)
+    n = net.agg(F.count("*")).scalar()
     picks = spark.range(k).select(
         F.col("id").cast("int").alias("i"),
         F.floor(F.col("id") * (n - 1) / F.lit(k - 1)).cast("bigint").alias("pos"),
     ).where(n > 0)
-    return picks.join(r, "pos").select("i", "station", "net_mean", "net_lo", "net_hi", "obs_net_mean")
+    return picks.join(r, "pos").select("i", "station")
 
 
 def net_flow_map(summary: DataFrame, pct: float = 0.98) -> DataFrame:

@@ -1,131 +1,96 @@
-"""Convergence diagnostics of MCMC draws (Vehtari et al. 2021), in NumPy.
+"""Convergence diagnostics of one parameter's draws, a (chains, draws) array.
 
-Rank-normalised split R-hat, bulk and tail effective sample size, with
-autocorrelations summed under Geyer's initial monotone sequence (Geyer 1992).
-Input is a (chains, draws) array of one parameter.
+Rank-normalised split R-hat and effective sample sizes after Vehtari et al.
+(2021); autocorrelations are summed in Geyer's (1992) initial monotone
+sequence of pairs.  Each is None where it is undefined (constant or
+non-finite draws).
 """
 
 from __future__ import annotations
 
-import math
 from statistics import NormalDist
 
 import numpy as np
 
-_INV_CDF = np.vectorize(NormalDist().inv_cdf)
+_normal_quantile = np.vectorize(NormalDist().inv_cdf, otypes=[float])
 
 
-def split_chains(x: np.ndarray) -> np.ndarray:
-    half = x.shape[1] // 2
-    return np.vstack([x[:, :half], x[:, x.shape[1] - half:]])
+def _halves(x: np.ndarray) -> np.ndarray:
+    """Every chain as two; the middle draw of an odd number is left out."""
+    n = x.shape[1] // 2
+    return np.concatenate([x[:, :n], x[:, -n:]]) if n else x[:, :0]
 
 
-def rank_normalize(x: np.ndarray) -> np.ndarray:
-    flat = x.ravel()
-    order = flat.argsort(kind="mergesort")
-    ranks = np.empty(flat.size)
-    ranks[order] = np.arange(1, flat.size + 1)
-    # Average ranks of ties.
-    vals = flat[order]
-    start = 0
-    for i in range(1, flat.size + 1):
-        if i == flat.size or vals[i] != vals[start]:
-            if i - start > 1:
-                ranks[order[start:i]] = (start + 1 + i) / 2.0
-            start = i
-    z = _INV_CDF((ranks - 0.375) / (flat.size + 0.25))
-    return z.reshape(x.shape)
+def _normal_scores(x: np.ndarray) -> np.ndarray:
+    """Normal quantiles of the pooled ranks; equal values share their mean rank."""
+    _, place, copies = np.unique(x, return_inverse=True, return_counts=True)
+    mean_rank = np.cumsum(copies) - (copies - 1) / 2
+    return _normal_quantile((mean_rank - 3 / 8) / (x.size + 1 / 4))[place].reshape(x.shape)
 
 
-def _rhat(x: np.ndarray) -> float:
-    m, n = x.shape
-    means = x.mean(axis=1)
-    w = x.var(axis=1, ddof=1).mean()
-    b = n * means.var(ddof=1)
-    var_plus = (n - 1) / n * w + b / n
-    return math.sqrt(var_plus / w)
+def _defined(x: np.ndarray) -> bool:
+    return x.shape[1] >= 4 and bool(np.isfinite(x).all()) and x.min() < x.max()
+
+
+def _variances(x: np.ndarray) -> tuple[float, float]:
+    """Mean variance within chains, and the pooled estimate that adds the spread of their means."""
+    n = x.shape[1]
+    within = x.var(axis=1, ddof=1).mean()
+    between = x.mean(axis=1).var(ddof=1) if len(x) > 1 else 0.0
+    return within, within * (n - 1) / n + between
 
 
 def r_hat(x: np.ndarray) -> float | None:
-    """max of bulk and folded rank-normalised split R-hat; None when undefined."""
-    if not np.all(np.isfinite(x)) or np.ptp(x) == 0:
+    """The larger of the R-hats of location and of spread."""
+    if not _defined(x):
         return None
-    s = split_chains(x)
-    folded = np.abs(s - np.median(s))
-    vals = [_rhat(rank_normalize(s)), _rhat(rank_normalize(folded))]
-    return float(max(vals))
+    halves = _halves(x)
+    ratios = []
+    for view in (halves, np.abs(halves - np.median(halves))):
+        within, pooled = _variances(_normal_scores(view))
+        if within > 0:
+            ratios.append(pooled / within)
+    return float(np.sqrt(max(ratios))) if ratios else None
 
 
-def _autocov(x: np.ndarray) -> np.ndarray:
+def _autocorrelations(x: np.ndarray) -> np.ndarray:
+    """Autocorrelation at each lag, combined over chains."""
     n = x.shape[1]
-    c = x - x.mean(axis=1, keepdims=True)
-    size = 1 << (2 * n - 1).bit_length()
-    f = np.fft.rfft(c, size, axis=1)
-    acov = np.fft.irfft(f * np.conj(f), size, axis=1)[:, :n]
-    return acov / n
+    spectrum = np.fft.rfft(x - x.mean(axis=1, keepdims=True), 2 * n, axis=1)
+    products = np.fft.irfft(np.abs(spectrum) ** 2, 2 * n, axis=1)[:, :n].mean(axis=0)
+    within, pooled = _variances(x)
+    return 1 - (within - products / (n - 1)) / pooled
 
 
-def ess(x: np.ndarray) -> float | None:
-    """Effective sample size of (chains, draws) array x (already split if wanted)."""
-    m, n = x.shape
-    if n < 4 or not np.all(np.isfinite(x)) or np.ptp(x) == 0:
+def effective_size(x: np.ndarray) -> float | None:
+    """Independent draws that would estimate the mean of ``x`` as well.
+
+    Sums of neighbouring autocorrelations are positive and fall with the lag
+    in theory, so the sum ends at the first pair that is not positive, and no
+    pair counts for more than the one before.
+    """
+    if not _defined(x):
         return None
-    acov = _autocov(x)
-    chain_mean = x.mean(axis=1)
-    mean_var = acov[:, 0].mean() * n / (n - 1)
-    var_plus = mean_var * (n - 1) / n
-    if m > 1:
-        var_plus += chain_mean.var(ddof=1)
-    rho = np.zeros(n)
-    rho_even = 1.0
-    rho[0] = rho_even
-    rho_odd = 1.0 - (mean_var - acov[:, 1].mean()) / var_plus
-    rho[1] = rho_odd
-    t = 1
-    while t < n - 3 and rho_even + rho_odd > 0:
-        rho_even = 1.0 - (mean_var - acov[:, t + 1].mean()) / var_plus
-        rho_odd = 1.0 - (mean_var - acov[:, t + 2].mean()) / var_plus
-        if rho_even + rho_odd >= 0:
-            rho[t + 1] = rho_even
-            rho[t + 2] = rho_odd
-        t += 2
-    max_t = t - 2
-    if rho_even > 0:
-        rho[max_t + 1] = rho_even
-    # Initial monotone sequence: paired sums may not increase.
-    t = 1
-    while t <= max_t - 2:
-        if rho[t + 1] + rho[t + 2] > rho[t - 1] + rho[t]:
-            rho[t + 1] = (rho[t - 1] + rho[t]) / 2.0
-            rho[t + 2] = rho[t + 1]
-        t += 2
-    total = m * n
-    tau = -1.0 + 2.0 * rho[: max_t + 1].sum() + rho[max_t + 1: max_t + 2].sum()
-    tau = max(tau, 1.0 / math.log10(total))
-    return float(total / tau)
+    lags = _autocorrelations(x)
+    pairs = lags[: len(lags) // 2 * 2].reshape(-1, 2).sum(axis=1)
+    ended = np.flatnonzero(pairs <= 0)
+    pairs = np.minimum.accumulate(pairs[: ended[0]] if len(ended) else pairs)
+    # Antithetic draws can count for more than their number, up to this factor.
+    return float(x.size / max(2 * pairs.sum() - 1, 1 / np.log10(x.size)))
 
 
-def ess_bulk(x: np.ndarray) -> float | None:
-    if not np.all(np.isfinite(x)) or np.ptp(x) == 0:
-        return None
-    return ess(rank_normalize(split_chains(x)))
+def ess_mean(x: np.ndarray) -> float | None:
+    return effective_size(_halves(x)) if _defined(x) else None
 
 
-def ess_tail(x: np.ndarray) -> float | None:
-    if not np.all(np.isfinite(x)) or np.ptp(x) == 0:
-        return None
-    s = split_chains(x)
-    out = []
-    for q in (0.05, 0.95):
-        ind = (s <= np.quantile(s, q)).astype(float)
-        e = ess(ind)
-        if e is None:
-            return None
-        out.append(e)
-    return float(min(out))
+def ess_bulk(x: np.ndarray) -> float | None:
+    return effective_size(_normal_scores(_halves(x))) if _defined(x) else None
 
 
-def ess_mean(x: np.ndarray) -> float | None:
-    if not np.all(np.isfinite(x)) or np.ptp(x) == 0:
+def ess_tail(x: np.ndarray) -> float | None:
+    """The smaller effective size of the two tail probabilities, at the 5th and 95th percentile."""
+    if not _defined(x):
         return None
-    return ess(split_chains(x))
+    halves = _halves(x)
+    sizes = [effective_size((halves <= q).astype(float)) for q in np.quantile(halves, [0.05, 0.95])]
+    return None if None in sizes else min(sizes)

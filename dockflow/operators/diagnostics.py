@@ -83,7 +83,7 @@ def posterior_summary(trace: DataFrame, hdi_prob: float = 0.94, params: list[str
 
 def weekend_effect(trace: DataFrame) -> DataFrame:
     """Mean weekend coefficients, their rate factors and one percentage fewer trips."""
-    m = trace.agg(
+    m = trace.where(F.col("param").isin("b_arr_weekend", "b_dep_weekend")).agg(
         F.avg(F.when(F.col("param") == "b_arr_weekend", F.col("value"))).alias("b_arr_mean"),
         F.avg(F.when(F.col("param") == "b_dep_weekend", F.col("value"))).alias("b_dep_mean"),
     )

@@ -29,8 +29,9 @@ _KEYED = ["station", "shape_arr", "shape_dep", "rate", "key"]
 
 def _with_key(posterior: DataFrame) -> DataFrame:
     ship_package(posterior.sparkSession)
-    return posterior.select("station", "shape_arr", "shape_dep", "rate",
-                            F.xxhash64("station").alias("key"))
+    # Few small rows, but thousands of draws for each: they go to all cores.
+    rows = posterior.select("station", "shape_arr", "shape_dep", "rate", F.xxhash64("station").alias("key"))
+    return rows.repartition(posterior.sparkSession.sparkContext.defaultParallelism, "station")
 
 
 def _station_draws(shape_arr: float, shape_dep: float, rate: float, key: int,

@@ -25,13 +25,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.mathfn import log_factorial, normal_log_density
 from ..session import ship_package, storage_root
 from . import hier_math as hm
 from .archive import busiest_stations
+from .joins import join_small
 from .ranking import ranked
 
 SIDES = ("arrivals", "departures")
@@ -50,9 +51,8 @@ def model_frame(frame: DataFrame, top_stations: int | None = 150) -> DataFrame:
     """Rows of the busiest stations with a 0-based station code ``sid`` in id order."""
     if top_stations is not None:
         top = busiest_stations(frame, top_stations).select("station")
-        rows = frame.join(F.broadcast(top), "station", "left_semi")
         codes = top.select("station", (F.row_number().over(Window.orderBy("station")) - 1).cast("int").alias("sid"))
-        rows = rows.join(F.broadcast(codes), "station")
+        rows = join_small(frame, codes, "station")
     else:
         rows = frame
         codes = ranked(frame.select("station").distinct(), [F.col("station")], name="sid", start=0)
@@ -75,32 +75,40 @@ def sufficient_statistics(frame: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- log density
 
-def model_log_density(frame: DataFrame, mu: float = 0.0, sigma: float = 1.0, beta: float = 0.0,
-                      alphas: DataFrame | None = None) -> DataFrame:
+def model_log_density(frame: DataFrame, mu: float | dict = 0.0, sigma: float | dict = 1.0,
+                      beta: float | dict = 0.0, alphas: DataFrame | None = None) -> DataFrame:
     """Log likelihood, log prior and their sum per side at one parameter value.
 
-    ``alphas`` (station, side, alpha) sets intercepts; absent ones are 0.
-    The same mu, sigma and beta apply to both sides.  All constants included.
+    mu, sigma and beta are numbers for both sides or a number for each by name
+    (``{"arrivals": 0.1, "departures": 0.2}``).  ``alphas`` (station, side,
+    alpha) sets intercepts; every other station's is 0.  All constants included.
     """
+    by_side = {side: [float(p[side] if isinstance(p, dict) else p) for p in (mu, sigma, beta)] for side in SIDES}
+
+    def of(i: int) -> Column:
+        return F.when(F.col("side") == SIDES[0], by_side[SIDES[0]][i]).otherwise(by_side[SIDES[1]][i])
+
     sides = F.explode(F.array(
         F.struct(F.lit("arrivals").alias("side"), F.col("arrivals").alias("count")),
         F.struct(F.lit("departures").alias("side"), F.col("departures").alias("count")),
     ))
     rows = frame.select("station", "is_weekend", sides.alias("s")).select("station", "is_weekend", "s.*")
+    a_tab = frame.select("station").distinct().select("station", F.explode(F.array(*[F.lit(s) for s in SIDES])).alias("side"))
     if alphas is None:
-        a_tab = frame.select("station").distinct().select(
-            "station", F.explode(F.array(*[F.lit(s) for s in SIDES])).alias("side"), F.lit(0.0).alias("alpha"))
+        a_tab = a_tab.withColumn("alpha", F.lit(0.0))
     else:
-        a_tab = alphas.select("station", "side", F.col("alpha").cast("double"))
-    rows = rows.join(a_tab, ["station", "side"], "left").fillna({"alpha": 0.0})
-    log_rate = F.col("alpha") + F.lit(beta) * F.col("is_weekend")
+        given = alphas.select("station", "side", F.col("alpha").cast("double"))
+        a_tab = a_tab.join(given, ["station", "side"], "left").fillna({"alpha": 0.0})
+    rows = rows.join(a_tab, ["station", "side"])
+    log_rate = F.col("alpha") + of(2) * F.col("is_weekend")
     lik = rows.groupBy("side").agg(F.sum(
         F.col("count") * log_rate - F.exp(log_rate) - log_factorial(F.col("count"))).alias("log_lik"))
     prior_alpha = a_tab.groupBy("side").agg(F.sum(normal_log_density(
-        F.col("alpha"), F.lit(mu), F.lit(sigma))).alias("lp_alpha"))
-    glob = (hm.log_prior(np.array(mu), np.array(math.log(sigma)), np.array(beta)) - math.log(sigma))
+        F.col("alpha"), of(0), of(1))).alias("lp_alpha"))
+    shared = [float(hm.log_prior(np.array(m), np.array(math.log(s)), np.array(b)) - math.log(s)) for m, s, b in by_side.values()]
+    shared = F.when(F.col("side") == SIDES[0], shared[0]).otherwise(shared[1])
     return (lik.join(prior_alpha, "side")
-            .select("side", "log_lik", (F.col("lp_alpha") + F.lit(float(glob))).alias("log_prior"))
+            .select("side", "log_lik", (F.col("lp_alpha") + shared).alias("log_prior"))
             .withColumn("log_density", F.col("log_lik") + F.col("log_prior")))
 
 
@@ -113,7 +121,12 @@ def _theta_frame(spark, thetas: np.ndarray) -> DataFrame:
     return spark.createDataFrame(pdf)
 
 
-def score_thetas(stats: DataFrame, thetas: np.ndarray, chunk: int = 2048) -> np.ndarray:
+# Log likelihoods are added as whole numbers of this fraction, which gives the
+# same sum in any order and under any partitioning.
+_UNITS = float(1 << 20)
+
+
+def score_thetas(stats: DataFrame, thetas: np.ndarray, chunk: int = 256) -> np.ndarray:
     """Sum over stations of each theta's log marginal likelihood (one Spark job).
 
     ``thetas`` rows are (side code, k, mu, log_sigma, beta); side 0 uses the
@@ -127,7 +140,7 @@ def score_thetas(stats: DataFrame, thetas: np.ndarray, chunk: int = 2048) -> np.
     mu, sigma, beta = thetas[:, 2], np.exp(thetas[:, 3]), thetas[:, 4]
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(thetas))
+        total = np.zeros(len(thetas), np.int64)
         seen = False
         for b in batches:
             if b.empty:
@@ -143,14 +156,14 @@ def score_thetas(stats: DataFrame, thetas: np.ndarray, chunk: int = 2048) -> np.
                     sel = idx[lo:lo + chunk]
                     lm = hm.log_marginal(y, y1, n0, n1, mu[sel][None, :], sigma[sel][None, :],
                                          beta[sel][None, :])
-                    total[sel] += lm.sum(axis=0)
+                    total[sel] += np.rint(lm * _UNITS).astype(np.int64).sum(axis=0)
         if seen:
             yield pd.DataFrame({"row": np.arange(len(thetas), dtype=np.int64), "ll": total})
 
-    sums = (stats.mapInPandas(partial, "row bigint, ll double")
+    sums = (stats.mapInPandas(partial, "row bigint, ll bigint")
             .groupBy("row").agg(F.sum("ll").alias("ll")).toPandas())
     out = np.zeros(len(thetas))
-    out[sums["row"].to_numpy()] = sums["ll"].to_numpy()
+    out[sums["row"].to_numpy()] = sums["ll"].to_numpy() / _UNITS
     return out
 
 
@@ -380,7 +393,9 @@ def fit_hierarchical(frame: DataFrame, draws: int = 1000, tune: int = 1000, chai
     spark = frame.sparkSession
     storage_root(spark)
     ship_package(spark)
-    stats = sufficient_statistics(frame).checkpoint(eager=True)
+    # Few rows with much work for each: spread over all cores, in a fixed order.
+    stats = sufficient_statistics(frame).repartition(spark.sparkContext.defaultParallelism, "station") \
+        .sortWithinPartitions("station").checkpoint(eager=True)
     modes = posterior_mode(stats, starting_point(stats))
     modes = _moment_matched(stats, modes, seed)
     thetas, lq = _proposals(modes, chains, tune + draws, seed)

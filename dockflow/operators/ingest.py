@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ids import canonical_station_id, is_missing, null_if_missing, strip_space
+from ..functions.ids import DECIMAL_NUMBER, canonical_station_id, is_missing, null_if_missing, strip_space
 from ..functions.times import iso_timestamp, lenient_timestamp
 from ..sources import manifest
 from .joins import join_bounded, join_small
@@ -71,8 +71,9 @@ def flagged_firsts(harmonized: DataFrame, small_listing: bool = True,
                    ride_keyed_months: list[str] | None = None) -> DataFrame:
     """The surviving (first) copy of each trip in flagged months.
 
-    A flagged month is keyed on ride_id when it holds modern rows, else on
-    the raw legacy fields; missing values compare equal.  "First" is the
+    A flagged month is keyed on ride_id when it holds modern rows; rows
+    without one, and other months, are keyed on the trip's own fields, where
+    missing values compare equal.  "First" is the
     smallest (source_file, line_no), found by a min aggregation that combines
     map-side, so a hot key never gathers its rows in one task.  Given the
     flagged file names, the scan filters on them directly so Parquet row
@@ -93,7 +94,7 @@ def flagged_firsts(harmonized: DataFrame, small_listing: bool = True,
         keyed = flagged
         by_ride = F.col("month").isin(*ride_keyed_months) if ride_keyed_months else F.lit(False)
     key = F.when(
-        by_ride,
+        by_ride & ~is_missing(F.col("ride_id")),
         F.struct(null_if_missing(F.col("ride_id")).alias("k0"),
                  *[F.lit(None).cast("string").alias(f"k{i}") for i in range(1, len(LEGACY_TRIP_KEY))]),
     ).otherwise(
@@ -200,8 +201,9 @@ def time_parse_audit(deduplicated: DataFrame, threshold: float = FALLBACK_THRESH
 
 
 def _coordinate(raw: str):
-    value = null_if_missing(F.col(raw)).try_cast("double")
-    return F.when(~F.isnan(value), value)
+    """Decimal text as a number; Spark's own cast would also take ``40.7f``, ``12D`` and ``Infinity``."""
+    text = strip_space(F.col(raw))
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
 def clean_trips(parsed: DataFrame) -> DataFrame:

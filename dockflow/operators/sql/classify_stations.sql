@@ -25,6 +25,6 @@ post AS (
   SELECT station, CAST(0.001 AS DOUBLE) + s_arr AS shape_arr, CAST(0.001 AS DOUBLE) + s_dep AS shape_dep, CAST(0.001 AS DOUBLE) + n_days AS rate FROM stats
 ),
 net AS (
-  SELECT station, (shape_arr - shape_dep) / rate AS net_mean, sqrt(shape_arr + shape_dep) / rate AS net_sd FROM post
+  SELECT station, round(shape_arr - shape_dep) / rate AS net_mean, sqrt(shape_arr + shape_dep) / rate AS net_sd FROM post
 )
 SELECT station, net_mean, CASE WHEN net_mean > 0 THEN 'sink' WHEN net_mean < 0 THEN 'source' ELSE 'balanced' END AS role FROM net

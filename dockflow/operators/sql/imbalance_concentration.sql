@@ -25,7 +25,7 @@ post AS (
   SELECT station, CAST(0.001 AS DOUBLE) + s_arr AS shape_arr, CAST(0.001 AS DOUBLE) + s_dep AS shape_dep, CAST(0.001 AS DOUBLE) + n_days AS rate FROM stats
 ),
 net AS (
-  SELECT station, (shape_arr - shape_dep) / rate AS net_mean, sqrt(shape_arr + shape_dep) / rate AS net_sd FROM post
+  SELECT station, round(shape_arr - shape_dep) / rate AS net_mean, sqrt(shape_arr + shape_dep) / rate AS net_sd FROM post
 ),
 r AS (SELECT station, abs(net_mean) AS abs_net,
              row_number() OVER (ORDER BY abs(net_mean) DESC, station ASC) - 1 AS rank FROM net)

@@ -25,7 +25,7 @@ post AS (
   SELECT station, CAST(0.001 AS DOUBLE) + s_arr AS shape_arr, CAST(0.001 AS DOUBLE) + s_dep AS shape_dep, CAST(0.001 AS DOUBLE) + n_days AS rate FROM stats
 ),
 net AS (
-  SELECT station, (shape_arr - shape_dep) / rate AS net_mean, sqrt(shape_arr + shape_dep) / rate AS net_sd FROM post
+  SELECT station, round(shape_arr - shape_dep) / rate AS net_mean, sqrt(shape_arr + shape_dep) / rate AS net_sd FROM post
 ),
 rng AS (SELECT min(net_mean) AS lo, max(net_mean) AS hi, (max(net_mean) - min(net_mean)) / 40.0 AS width FROM net),
 bins AS (SELECT CAST(b AS INTEGER) AS bin FROM rng, range(1, CASE WHEN width > 0 THEN 41 ELSE 2 END) t(b) WHERE lo IS NOT NULL),

@@ -12,6 +12,7 @@ from ..operators import archive as arc
 from ..operators import diagnostics as dg
 from ..operators import hierarchical as hi
 from ..operators import replicates as rp
+from ..session import storage_root
 from . import storage
 
 
@@ -67,6 +68,7 @@ def hierarchical_weekend_analysis(archive: DataFrame, folder: str, year: int = 2
     base = f"{folder.rstrip('/')}/hierarchical"
     frame = hi.model_frame(arc.archive_analysis_frame(arc.repaired_archive_panel(archive), year, min_days),
                            top_stations)
+    storage_root(spark)
     frame = frame.checkpoint(eager=True)
     counts = frame.agg(F.count_distinct("station").alias("n_stations"), F.count("*").alias("n_rows")).first()
     trace, acceptance, _reused, save_error = stored_fit(frame, posterior_folder or base, draws, tune, chains, seed)

@@ -12,9 +12,9 @@ full build over the t1 file set; coordinate medians are recomputed from the
 stored value counts of all live months.
 
 Commit order makes a stopped run resumable: month tables are immutable and
-reused when complete, the new version is written in full, and only then is
-``_CURRENT`` (version and high mark) replaced.  Running the same refresh
-twice yields the same panel.
+reused when complete, and a version counts once its last table, ``months``
+with the high mark, is written in full.  Running the same refresh twice yields
+the same panel.
 """
 
 from __future__ import annotations
@@ -37,20 +37,24 @@ class PanelStore:
         self.folder = folder.rstrip("/")
 
     def current(self) -> tuple[int, str] | None:
-        text = storage.read_text(self.spark, f"{self.folder}/_CURRENT")
-        if not text:
+        """Number of the newest complete version and its high mark."""
+        written = self._written()
+        if not written:
             return None
-        version, mark = text.strip().split("|", 1)
-        return int(version), mark
+        mark = self.spark.read.parquet(f"{written[max(written)]}/months").agg(F.max("mark")).first()[0]
+        return max(written), mark
 
-    def version_path(self, v: int, name: str) -> str:
-        return f"{self.folder}/versions/v={v}/{name}"
+    def _written(self) -> dict[int, str]:
+        return storage.versions(self.spark, f"{self.folder}/versions", "months/_SUCCESS")
 
-    def panel(self) -> DataFrame:
-        cur = self.current()
-        if cur is None:
+    def table(self, name: str) -> DataFrame:
+        written = self._written()
+        if not written:
             raise ValueError("the panel store holds no version yet")
-        return self.spark.read.parquet(self.version_path(cur[0], "panel"))
+        return self.spark.read.parquet(f"{written[max(written)]}/{name}")
+
+    def panel(self) -> DataFrame:
+        return self.table("panel")
 
 
 def month_fingerprints(files: DataFrame) -> DataFrame:
@@ -62,9 +66,10 @@ def month_fingerprints(files: DataFrame) -> DataFrame:
                 F.concat_ws("#", "file_path", F.col("size_bytes").cast("string")))), "\n"), 256).alias("fp")))
 
 
-def _written(spark, store: PanelStore, month: str, fp: str) -> bool:
-    """Both month tables exist for this fingerprint (a month with no kept trip has none)."""
-    return all(storage.exists(spark, f"{store.folder}/{k}/month={month}/fp={fp}") for k in ("partials", "coords"))
+_MONTH_TABLES = {
+    "partials": "station string, day date, departures bigint, arrivals bigint",
+    "coords": "station string, axis string, value double, freq bigint",
+}
 
 
 def refresh_panel(files: DataFrame, trip_records: DataFrame, legacy_trip_records: DataFrame,
@@ -77,12 +82,14 @@ def refresh_panel(files: DataFrame, trip_records: DataFrame, legacy_trip_records
     cur = store.current()
     old_rows: dict[str, str] = {}
     if cur is not None:
-        old_rows = {r.month: r.fp for r in spark.read.parquet(store.version_path(cur[0], "months")).collect()}
+        old_rows = {r.month: r.fp for r in store.table("months").where("month is not null").collect()}
     changed = sorted(m for m, fp in live_rows.items() if old_rows.get(m) != fp)
     gone = sorted(m for m in old_rows if m not in live_rows)
 
     # Recount changed months (whole months), unless a previous run already wrote them.
-    todo = [m for m in changed if not _written(spark, store, m, live_rows[m])]
+    # A month with no kept trip leaves no table and is counted again.
+    done = {k: storage.partition_values(spark, f"{store.folder}/{k}", "*/", "fp") for k in _MONTH_TABLES}
+    todo = [m for m in changed if not all(live_rows[m] in d for d in done.values())]
     if todo:
         month_files = man.trip_file_manifest(listed).where(F.col("month").isin(*todo)).select("file_path")
         subset = join_small(listed, month_files, "file_path", "left_semi")
@@ -103,11 +110,12 @@ def refresh_panel(files: DataFrame, trip_records: DataFrame, legacy_trip_records
              .partitionBy("month", "fp").parquet(f"{store.folder}/{name}"))
 
     def month_tables(kind: str, months: dict[str, str]) -> DataFrame | None:
-        paths = [f"{store.folder}/{kind}/month={m}/fp={fp}" for m, fp in sorted(months.items())
-                 if storage.exists(spark, f"{store.folder}/{kind}/month={m}/fp={fp}")]
-        if not paths:
+        wanted = storage.partition_values(spark, f"{store.folder}/{kind}", "*/", "fp") & set(months.values())
+        if not wanted:
             return None
-        return spark.read.option("basePath", f"{store.folder}/{kind}").parquet(*paths).drop("month", "fp")
+        # Only the folders of these fingerprints are read: fp is a partition column.
+        schema = f"{_MONTH_TABLES[kind]}, month string, fp string"
+        return spark.read.schema(schema).parquet(f"{store.folder}/{kind}").where(F.col("fp").isin(*wanted)).drop("month", "fp")
 
     live_parts = month_tables("partials", live_rows)
     live_coords = month_tables("coords", live_rows)
@@ -149,9 +157,8 @@ def refresh_panel(files: DataFrame, trip_records: DataFrame, legacy_trip_records
             coords_new = old_coords
         panel = pnl.assemble_panel(kept, coords_new.where(F.col("lat").isNotNull() | F.col("lon").isNotNull()))
 
-    v = 0 if cur is None else cur[0] + 1
-    storage.write_table(panel.orderBy("station", "day"), store.version_path(v, "panel"))
-    storage.write_table(spark.createDataFrame(sorted(live_rows.items()), "month string, fp string"),
-                        store.version_path(v, "months"))
-    storage.write_text(spark, f"{store.folder}/_CURRENT", f"{v}|{t1.isoformat()}")
+    version = storage.new_version(f"{store.folder}/versions", 0 if cur is None else cur[0] + 1)
+    storage.write_table(panel.orderBy("station", "day"), f"{version}/panel")
+    rows = [(m, fp, t1.isoformat()) for m, fp in sorted(live_rows.items())]
+    storage.write_table(spark.createDataFrame(rows, "month string, fp string, mark string"), f"{version}/months")
     return store.panel()

@@ -11,7 +11,8 @@ from ..operators import draws as drw
 from ..operators import ingest as ing
 from ..operators import panel as pnl
 from ..operators.ranking import ranked
-from ..session import materialize
+from ..session import materialize, storage_root
+from ..sources import manifest as man
 from .ingest_run import require_usable, run_ingest
 from . import storage
 
@@ -28,6 +29,7 @@ def relocation_report(archive: DataFrame, folder: str, year: int = 2023, min_day
     spark = archive.sparkSession
     base = folder.rstrip("/")
     repaired = arc.repaired_archive_panel(archive)
+    storage_root(spark)
     frame = arc.archive_analysis_frame(repaired, year, min_days).checkpoint(eager=True)
     stats = conj.station_statistics(frame)
     post = conj.rate_posterior(stats)
@@ -65,7 +67,8 @@ def build_panel(files: DataFrame, trip_records: DataFrame, legacy_trip_records:
 
     Clean trips are written once and every output is derived from that
     table: panel (ordered by station, day), station coordinates, monthly
-    partial counts and the per-month ingest report.  Returns the written panel.
+    partial counts, the per-month ingest report and the rejected files.
+    Returns the written panel.
     """
     spark = files.sparkSession
     base = folder.rstrip("/")
@@ -88,6 +91,7 @@ def build_panel(files: DataFrame, trip_records: DataFrame, legacy_trip_records:
     storage.write_table(pnl.assemble_panel(counts, coords).orderBy("station", "day"), f"{base}/panel")
     report = ing.ingest_report(stages.files, h, d, clean, stages.firsts)
     storage.write_table(report, f"{base}/ingest_report")
+    storage.write_table(man.rejected_files(files), f"{base}/rejected_files")
     return spark.read.parquet(f"{base}/panel")
 
 
@@ -138,9 +142,10 @@ def panel_csv_export(panel: DataFrame, coordinates: DataFrame, folder: str) -> D
 
 
 def read_panel_csv(spark, path: str) -> DataFrame:
-    """Read an exported panel CSV with station as text and typed columns."""
+    """Read an exported panel CSV with station as text and typed columns; every row has a station, if a blank one."""
     schema = "station string, day date, departures bigint, arrivals bigint, is_weekend int, lat double, lon double"
-    return spark.read.option("header", True).option("dateFormat", "yyyy-MM-dd").schema(schema).csv(path)
+    rows = spark.read.option("header", True).option("dateFormat", "yyyy-MM-dd").schema(schema).csv(path)
+    return rows.fillna({"station": ""})
 
 
 def panel_reconciliation(archive_merged: DataFrame, rebuilt: DataFrame) -> DataFrame:

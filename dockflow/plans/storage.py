@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,22 +30,22 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs_path(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
+def versions(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> dict[int, str]:
+    """Folders ``v=<number>-<any>`` under ``folder`` that hold ``marker``, by number.
 
+    The marker is written last, so a version whose writer stopped half way is
+    never seen, and nothing has to be overwritten to publish a new one.
+    """
+    fs, p = _fs_path(spark, f"{folder.rstrip('/')}/v=*/{marker}")
+    found = [str(f.getPath())[: -len(marker) - 1] for f in fs.globStatus(p) or []]
+    return {int(x.rsplit("/v=", 1)[1].split("-")[0]): x for x in sorted(found)}
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    if not exists(spark, path):
-        return None
-    fs, p = _fs_path(spark, path)
-    stream = fs.open(p)
-    try:
-        jvm = spark.sparkContext._jvm
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
+
+def new_version(folder: str, number: int) -> str:
+    return f"{folder.rstrip('/')}/v={number}-{uuid.uuid4().hex[:8]}"
+
+
+def partition_values(spark: SparkSession, path: str, levels: str, name: str) -> set[str]:
+    """Values of partition column ``name`` below ``path``; only for values that need no escaping."""
+    fs, p = _fs_path(spark, f"{path}/{levels}{name}=*")
+    return {f.getPath().getName().split("=", 1)[1] for f in fs.globStatus(p) or []}

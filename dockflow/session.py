@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,13 +97,22 @@ def _delete(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def job_folder(spark: SparkSession, name: str) -> str:
-    """A folder under the storage root for one job's output tables."""
-    root = storage_root(spark)
-    if "://" in root:
-        return f"{root}/{name}"
-    path = os.path.join(root.replace("file:", "", 1) if root.startswith("file:") else root, name)
-    return path
+def job_folder(spark: SparkSession, name: str, shared: bool = False) -> str:
+    """Where one run of a job writes its tables, in the session's warehouse.
+
+    Each run gets a new folder, so it never overwrites what an earlier one
+    left; ``latest_run`` finds the newest.  With ``shared`` all runs and
+    sessions use the same folder, for tables that are reused by fingerprint.
+    """
+    base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/dockflow/{name}"
+    return f"{base}/shared" if shared else f"{base}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_run(spark: SparkSession, name: str, table: str) -> str | None:
+    """Path of ``table`` in the newest run of a job that wrote it in full."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/dockflow/{name}/run-*/{table}/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return max((str(f.getPath().getParent()) for f in found or []), default=None)
 
 
 _SHIPPED_KEY = "dockflow.python.shipped"

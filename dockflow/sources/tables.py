@@ -42,6 +42,11 @@ def daily_counts_archive(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, DAILY_COUNTS_ARCHIVE)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isFile())
+
+
 def input_bytes(df: DataFrame) -> int:
     """Total size of the files behind a file-based DataFrame (driver-side listing only)."""
     spark = df.sparkSession
@@ -67,10 +72,6 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("b").rstrip("B") or 134217728)
-    try:
-        size = input_bytes(df)
-    except Exception:
-        return df
-    if size < split * cores and df.rdd.getNumPartitions() < cores:
+    if input_bytes(df) < split * cores and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df

@@ -89,14 +89,14 @@ class CountsTable:
         self.folder = folder.rstrip("/")
 
     def latest(self) -> int | None:
-        text = storage.read_text(self.spark, f"{self.folder}/_LATEST")
-        return int(text) if text and text.strip() else None
+        """The last micro-batch whose counts were written in full."""
+        return max(storage.versions(self.spark, self.folder), default=None)
 
     def read(self) -> DataFrame:
-        v = self.latest()
-        if v is None:
+        written = storage.versions(self.spark, self.folder)
+        if not written:
             return self.spark.createDataFrame([], "station string, day date, departures bigint, arrivals bigint")
-        return self.spark.read.parquet(f"{self.folder}/v={v}")
+        return self.spark.read.parquet(written[max(written)])
 
     def merge(self, deltas: DataFrame, batch_id: int) -> None:
         """Add one micro-batch's deltas; a batch id at or below the committed one is skipped."""
@@ -110,8 +110,7 @@ class CountsTable:
                           (F.coalesce("departures", F.lit(0)) + F.coalesce("d_dep", F.lit(0))).cast("bigint").alias("departures"),
                           (F.coalesce("arrivals", F.lit(0)) + F.coalesce("d_arr", F.lit(0))).cast("bigint").alias("arrivals"))
                   .where((F.col("departures") != 0) | (F.col("arrivals") != 0)))
-        storage.write_table(merged, f"{self.folder}/v={batch_id}")
-        storage.write_text(self.spark, f"{self.folder}/_LATEST", str(batch_id))
+        storage.write_table(merged, storage.new_version(self.folder, batch_id))
 
 
 def start_station_day_counts(spark: SparkSession, trip_rows_dir: str, schema, usable_files: DataFrame,

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from dockflow import jobs
 from dockflow.streaming.station_counts import (complete_rides, start_station_day_counts,
                                                station_day_counts_batch)
 
@@ -71,3 +72,12 @@ def test_stream_matches_batch_with_late_rows_and_restart(spark, usable):
     assert any(s == "30.00" and d == "2023-01-05" for s, d, _, _ in got)
     total = table.read().agg(F.sum("departures"), F.sum("arrivals")).first()
     assert total[0] == total[1] == 3  # r1, r2, r3 (r4, r5 incomplete, r6 unusable file)
+
+
+def test_job_reads_a_table_of_part_files(spark, sf001):
+    """The counts are the same whether the trip table is one file or a folder of parts."""
+    folder = tempfile.mkdtemp(prefix="parts-")
+    for name in ("trip_files", "trip_records"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    got = _collect(jobs.streaming_station_day_counts(spark, folder))
+    assert got and got == _collect(jobs.streaming_station_day_counts(spark, sf001))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.ids import DECIMAL_NUMBER, canonical_station_id, is_missing, null_if_missing, strip_space
 from ..functions.times import iso_timestamp, lenient_timestamp
 from ..sources import manifest
-from .joins import join_bounded, join_small
+from .joins import fits_broadcast, join_bounded
 
 # Share of a batch's values that must fail the ISO parse before the whole
 # batch column is re-parsed leniently.
@@ -24,7 +24,10 @@ HARMONIZED_COLUMNS = [
     "start_station_id", "end_station_id", "start_lat", "start_lng", "end_lat", "end_lng", "bike_id",
 ]
 
-# Fields keying a legacy trip when its month must be de-duplicated (no ride id).
+# Lines of one file that a row's place has room for.
+_LINE_BITS = 40
+
+# Fields keying a trip without a ride id when its month must be de-duplicated.
 LEGACY_TRIP_KEY = ("start_time", "end_time", "start_station_id", "end_station_id", "bike_id")
 
 
@@ -51,88 +54,48 @@ def _legacy(legacy_trip_records: DataFrame) -> DataFrame:
     )
 
 
-def harmonized_trips(trip_files: DataFrame, trip_records: DataFrame,
-                     legacy_trip_records: DataFrame, usable: DataFrame | None = None) -> DataFrame:
+def harmonized_trips(trip_files: DataFrame, trip_records: DataFrame, legacy_trip_records: DataFrame,
+                     usable: DataFrame | None = None, small_listing: bool | None = None) -> DataFrame:
     """Both layouts under canonical names, restricted to usable files.
 
     Values stay raw text.  Besides HARMONIZED_COLUMNS the result carries
-    ``flagged`` and ``batch`` from the file listing for the later stages;
-    ``usable`` may carry ``manifest.usable_files`` already computed.
+    ``flagged``, ``batch`` and ``file_no`` from the file listing for the later
+    stages; ``usable`` may carry ``manifest.usable_files`` already computed, and
+    ``small_listing`` whether it passed the broadcast size check.
     """
     rows = _modern(trip_records).unionByName(_legacy(legacy_trip_records))
     if usable is None:
         usable = manifest.usable_files(trip_files)
     files = usable.withColumnRenamed("file_path", "source_file")
-    return join_small(rows, files, "source_file").select(*HARMONIZED_COLUMNS, "flagged", "batch")
+    small = fits_broadcast(files) if small_listing is None else small_listing
+    return join_bounded(rows, files, "source_file", small).select(*HARMONIZED_COLUMNS, "flagged", "batch", "file_no")
 
 
-def flagged_firsts(harmonized: DataFrame, small_listing: bool = True,
-                   flagged_files: list[str] | None = None,
-                   ride_keyed_months: list[str] | None = None) -> DataFrame:
+def flagged_firsts(harmonized: DataFrame) -> DataFrame:
     """The surviving (first) copy of each trip in flagged months.
 
-    A flagged month is keyed on ride_id when it holds modern rows; rows
-    without one, and other months, are keyed on the trip's own fields, where
-    missing values compare equal.  "First" is the
-    smallest (source_file, line_no), found by a min aggregation that combines
-    map-side, so a hot key never gathers its rows in one task.  Given the
-    flagged file names, the scan filters on them directly so Parquet row
-    groups of other files can be skipped.  ``small_listing`` says the file
-    listing passed the broadcast size check, which bounds the per-month
-    layout table.  Given ``ride_keyed_months`` (the flagged months holding
-    modern rows, see ``ride_keyed_months``) the layout is a literal set and
-    the rows are not scanned a second time for it.
-    """
-    flagged = harmonized.where("flagged")
-    if flagged_files is not None:
-        flagged = flagged.where(F.col("source_file").isin(*flagged_files))
-    if ride_keyed_months is None:
-        layouts = flagged.groupBy("month").agg(F.bool_or(F.col("layout") == "modern").alias("by_ride"))
-        keyed = join_bounded(flagged, layouts, "month", small_listing)
-        by_ride = F.col("by_ride")
-    else:
-        keyed = flagged
-        by_ride = F.col("month").isin(*ride_keyed_months) if ride_keyed_months else F.lit(False)
-    key = F.when(
-        by_ride & ~is_missing(F.col("ride_id")),
-        F.struct(null_if_missing(F.col("ride_id")).alias("k0"),
-                 *[F.lit(None).cast("string").alias(f"k{i}") for i in range(1, len(LEGACY_TRIP_KEY))]),
-    ).otherwise(
-        F.struct(*[null_if_missing(F.col(c)).alias(f"k{i}") for i, c in enumerate(LEGACY_TRIP_KEY)])
-    )
-    payload = [c for c in harmonized.columns if c not in ("source_file", "line_no")]
-    first = (
-        keyed.groupBy("month", key.alias("_key"))
-        .agg(F.min(F.struct("source_file", "line_no", *payload)).alias("_first"))
-        .select("_first.*")
-    )
-    return first.select(*harmonized.columns)
-
-
-def ride_keyed_months(trip_records: DataFrame, flagged_file_months: dict[str, str]) -> list[str]:
-    """Flagged months holding modern rows, from a one-column scan of the flagged files.
-
-    ``flagged_file_months`` maps each usable file of a flagged month to its
-    month; it comes from a listing already proven small, and at most one
-    row per flagged file reaches the driver.
+    A trip is known by its ride id, or by its own fields where it has none;
+    missing values compare equal.  "First" is the smallest file number, then
+    line, packed into one number: its minimum combines map-side in a hash
+    aggregation, so a hot key never gathers its rows in one task, and the rows
+    themselves are picked by it afterwards.
     """
-    if not flagged_file_months:
-        return []
-    present = (trip_records.where(F.col("source_file").isin(*flagged_file_months))
-               .select("source_file").distinct().collect())
-    return sorted({flagged_file_months[r.source_file] for r in present})
+    flagged = harmonized.where("flagged").withColumn("_place", F.shiftleft(F.col("file_no"), _LINE_BITS) + F.col("line_no"))
+    has_ride = ~is_missing(F.col("ride_id"))
+    fields = [F.when(~has_ride, null_if_missing(F.col(c))).alias(f"_k{i}") for i, c in enumerate(LEGACY_TRIP_KEY)]
+    first = flagged.groupBy("month", F.when(has_ride, F.col("ride_id")).alias("_ride"), *fields).agg(F.min("_place").alias("_place"))
+    return flagged.join(first.select("_place"), "_place", "left_semi").select(*harmonized.columns)
 
 
-def deduplicated_trips(harmonized: DataFrame, small_listing: bool = True,
-                       firsts: DataFrame | None = None) -> DataFrame:
+def deduplicated_trips(harmonized: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Drop repeated trips of flagged months, keeping the first copy in file order.
 
     Unflagged months pass through untouched (exact repeated lines included),
     so only flagged rows are shuffled.  ``firsts`` may carry an already
-    computed (for example checkpointed) ``flagged_firsts`` result.
+    computed (for example written) ``flagged_firsts`` result.
     """
     if firsts is None:
-        firsts = flagged_firsts(harmonized, small_listing)
+        firsts = flagged_firsts(harmonized)
     return harmonized.where(~F.col("flagged")).unionByName(firsts.select(*harmonized.columns))
 
 

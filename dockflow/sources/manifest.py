@@ -9,7 +9,7 @@ which is small (one row per file), so no trip row is touched here.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Header names (after normalisation) that supply each required field.
@@ -114,7 +114,8 @@ def usable_files(trip_files: DataFrame) -> DataFrame:
 
     The batch is the file itself in an unflagged month and the whole month in
     a flagged one, because a flagged month's rows are pooled to de-duplicate.
-    Columns: file_path, month, flagged, batch.
+    ``file_no`` numbers the files by path (one row per file, so one task can).
+    Columns: file_path, month, flagged, batch, file_no.
     """
     flags = overlapping_months(trip_files).select("month", "flagged")
     return (
@@ -123,4 +124,5 @@ def usable_files(trip_files: DataFrame) -> DataFrame:
         .join(flags, "month", "left")
         .select("file_path", "month", F.coalesce("flagged", F.lit(False)).alias("flagged"))
         .withColumn("batch", F.when(F.col("flagged"), F.col("month")).otherwise(F.col("file_path")))
+        .withColumn("file_no", F.row_number().over(Window.orderBy("file_path")).cast("bigint"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dockflow.operators import ingest as ing
 from dockflow.operators import panel as pnl
+from dockflow.plans import ingest_run
 from dockflow.sources import manifest as man
 
 MODERN = ("ride_id string, rideable_type string, started_at string, ended_at string, start_station_name string, "
@@ -143,22 +144,21 @@ def test_large_listing_path_builds_the_same_panel(spark, data_root, folder, monk
     """Above the broadcast bound the listing stays distributed; the panel must not change."""
     import os
 
-    from dockflow.plans import ingest_run
     from dockflow.sources import tables as tbl
 
     path = os.path.join(data_root, folder)
     args = (tbl.trip_files(spark, path), tbl.trip_records(spark, path), tbl.legacy_trip_records(spark, path))
     small = ingest_run.run_ingest(*args)
+    assert small.small_listing
     monkeypatch.setattr(ingest_run, "BROADCAST_MAX_ROWS", 1)
     large = ingest_run.run_ingest(*args)
-    assert small.small_listing and not large.small_listing
+    assert not large.small_listing
     want = sorted(map(tuple, pnl.station_day_panel(small.clean).collect()), key=repr)
     got = sorted(map(tuple, pnl.station_day_panel(large.clean).collect()), key=repr)
     assert got == want
 
 
 def test_ingest_report_counts_the_same_either_way(spark, sf001):
-    from dockflow.plans import ingest_run
     from dockflow.sources import tables as tbl
 
     s = ingest_run.run_ingest(tbl.trip_files(spark, sf001), tbl.trip_records(spark, sf001),
@@ -166,3 +166,23 @@ def test_ingest_report_counts_the_same_either_way(spark, sf001):
     one_pass = ing.ingest_report(s.files, s.harmonized, s.deduplicated, s.clean, s.firsts).collect()
     two_pass = ing.ingest_report(s.files, s.harmonized, s.deduplicated, s.clean).collect()
     assert sorted(map(tuple, one_pass), key=repr) == sorted(map(tuple, two_pass), key=repr)
+
+
+def test_trips_without_ride_id_keep_their_own_key(spark):
+    """Five different trips stay five in a month that is de-duplicated; a repeated one counts once."""
+    files = spark.createDataFrame([("m/202301-t.csv", HDR, 10, None), ("m/202301-t_1.csv", HDR, 10, None)],
+                                  "file_path string, header string, size_bytes bigint, listed_at timestamp")
+    rows = [modern(ride, f"2023-01-0{i + 1} 08:00:00", f"2023-01-0{i + 1} 08:20:00", "1", "2", "m/202301-t.csv", i)
+            for i, ride in enumerate([None, None, "", "NULL", None])]
+    rows += [modern(None, *rows[0][2:4], "1", "2", "m/202301-t_1.csv", 1), modern("r", *rows[0][2:4], "1", "2", "m/202301-t_1.csv", 2)]
+    stages = ingest_run.run_ingest(files, spark.createDataFrame(rows, MODERN), spark.createDataFrame([], LEGACY))
+    assert sorted((r.source_file, r.line_no) for r in stages.deduplicated.collect()) == \
+        [("m/202301-t.csv", i) for i in range(5)] + [("m/202301-t_1.csv", 2)]
+
+
+def test_only_decimal_text_is_a_coordinate(spark):
+    texts = ["40.7", " 40.7", "-7e1", ".5", "40.7f", "12D", "Infinity", "NaN", "0x1p3", "bad", "", None]
+    rows = [("a.csv", i, "m", "1", "2", t, "1") for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "source_file string, line_no int, month string, start_station_id string, end_station_id string, start_lat string, start_lng string")
+    got = ing.clean_trips(df.withColumns({"start_ts": F.lit("2023-01-01").cast("timestamp_ntz"), "end_ts": F.lit("2023-01-01").cast("timestamp_ntz")}))
+    assert [r.lat for r in got.orderBy("line_no").collect()] == [40.7, 40.7, -70.0, 0.5] + [None] * 8

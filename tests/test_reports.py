@@ -13,6 +13,7 @@ from dockflow.operators import conjugate as conj
 from dockflow.operators import diagnostics as dg
 from dockflow.operators import draws as drw
 from dockflow.plans.reports import read_panel_csv
+from dockflow.session import latest_run
 
 SUMMARY = ("station string, n_days bigint, s_arr bigint, s_dep bigint, lat double, lon double, "
            "obs_net_mean double, net_mean double, net_lo double, net_hi double, p_source double")
@@ -155,13 +156,11 @@ def test_predictive_check_observed_side_is_exact(spark, sf001):
 
 
 def test_panel_csv_round_trip(spark, sf001):
-    from dockflow.session import job_folder
-
     rows = jobs.panel_csv_export(spark, sf001).orderBy("ord").collect()
     assert [r.ord for r in rows] == list(range(1, len(rows) + 1))
     keys = [(r.station.encode("utf-8"), r.day) for r in rows]
     assert keys == sorted(keys)
-    folder = os.path.join(job_folder(spark, "panel_export").replace("file:", "", 1), "panel_csv")
+    folder = latest_run(spark, "panel_export", "panel_csv").replace("file:", "", 1)
     parts = glob.glob(os.path.join(folder, "part-*.csv"))
     assert len(parts) == 1
     with open(parts[0], encoding="utf-8") as fh:
@@ -170,3 +169,33 @@ def test_panel_csv_round_trip(spark, sf001):
     assert [tuple(r) for r in back] == [tuple(r)[1:] for r in rows]
     panel = jobs.station_day_panel(spark, sf001).collect()
     assert sorted(map(tuple, back), key=repr) == sorted(map(tuple, panel), key=repr)
+
+
+def test_stations_with_equal_totals_tie_in_every_ranking(spark):
+    """Net flow is the same number at different traffic, so the smaller id comes first; the counts are made up."""
+    stats = spark.createDataFrame([(s, 100, n + 10 * g, n, None, None, 0.1 * g) for s, n, g in
+                                   [("B", 7, 1), ("A", 123457, 1), ("D", 3, -1), ("C", 99991, -1), ("E", 5, 0)]],
+                                  "station string, n_days bigint, s_arr bigint, s_dep bigint, lat double, lon double, obs_net_mean double") \
+        .where("s_dep >= 0")
+    stats = stats.withColumns({"s_arr": F.col("s_arr") + 20, "s_dep": F.col("s_dep") + 20})
+    post = conj.rate_posterior(stats)
+    net = conj.net_flow_mean(post)
+    summary = drw.station_flow_summary(stats, net, drw.draw_summaries(post, 50))
+    assert {r.which: r.station for r in conj.extreme_stations(net).collect()} == {"sink": "A", "source": "C"}
+    assert [r.station for r in conj.top_sinks(summary).orderBy("rank").collect()] == ["A", "B"]
+    assert [r.station for r in conj.top_sources(summary).orderBy("rank").collect()] == ["C", "D"]
+    assert [r.station for r in conj.top_of(net, "sink", 1).collect()] == ["A"]
+    assert [r.station for r in conj.imbalance_concentration(net).orderBy("rank").collect()] == ["A", "B", "C", "D", "E"]
+    assert [r.station for r in conj.spread_sample(summary, 5).orderBy("i").collect()] == ["C", "D", "E", "A", "B"]
+
+
+def test_whole_build_writes_its_tables(spark, sf001):
+    panel = jobs.station_day_panel(spark, sf001)
+    base = latest_run(spark, "station_day_panel", "rejected_files").rsplit("/", 1)[0]
+    read = lambda name: spark.read.parquet(f"{base}/{name}")
+    assert read("panel").count() == panel.count() > 0
+    rows = [(r.station, r.day) for r in read("panel").withColumn("p", F.spark_partition_id()).orderBy("p", F.monotonically_increasing_id()).collect()]
+    assert len(set(rows)) == len(rows)
+    assert read("stations").count() > 0
+    assert read("ingest_report").where("month is null").first().kept_trips == panel.agg(F.sum("departures")).first()[0]
+    assert {r.file_path for r in read("rejected_files").collect()} == {r.file_path for r in jobs.rejected_files(spark, sf001).collect()}

@@ -374,6 +374,12 @@ def panel_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return job(merged_archive_panel(spark, folder), _panel(spark, folder))
 
 
+def overnight_stock_range(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bikes each station had to hold at midnight to get through each day."""
+    from .operators import stock
+    return stock.overnight_stock_range(trip_stages(spark, folder).clean, tbl.read_table(spark, folder, "station_capacity"))
+
+
 # --------------------------------------------------------------------- streaming
 
 def streaming_station_day_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,18 +73,16 @@ def test_fit_matches_brute_force(frame, trace):
                (draws[2].min() - 0.1, draws[2].max() + 0.1)]
         mean, sd = _brute_force_means(stats, ycol, y1col, box)
         for k in range(3):
-            assert abs(draws[k].mean() - mean[k]) < 0.1 * sd[k] + 3 * draws[k].std() / math.sqrt(800), names[k]
-            assert abs(draws[k].std() / sd[k] - 1) < 0.15, names[k]
+            assert abs(draws[k].mean() - mean[k]) < 0.1 * sd[k], names[k]
+            assert abs(draws[k].std() / sd[k] - 1) < 0.1, names[k]
 
 
 def test_fit_converges_and_is_repeatable(frame, trace):
     report = dg.convergence_report(dg.convergence_diagnostics(trace)).first()
     assert report.passed
-    again = hi.fit_hierarchical(hi.model_frame(frame, None), draws=1000, tune=500, chains=4, seed=3).trace
+    again = hi.fit_hierarchical(hi.model_frame(frame.repartition(7, "day"), None), draws=1000, tune=500, chains=4, seed=3).trace
     key = ["param", "station", "chain", "draw"]
-    a = trace.orderBy(*key).toPandas()
-    b = again.orderBy(*key).toPandas()
-    assert np.allclose(a.value.to_numpy(), b.value.to_numpy())
+    assert trace.orderBy(*key).collect() == again.orderBy(*key).collect()
 
 
 def test_diagnostics_flag_disagreeing_chains(spark):
@@ -140,3 +138,17 @@ def test_posterior_store_reuses_only_a_matching_fit(spark, frame):
     _t3, _a3, reused3, _e3 = stored_fit(mf, folder, draws=200, tune=200, chains=2, seed=6)
     _t4, _a4, reused4, _e4 = stored_fit(mf.where(F.col("station") != "S3"), folder, draws=200, tune=200, chains=2, seed=5)
     assert not reused3 and not reused4
+
+
+def test_log_density_takes_parameters_for_each_side(frame):
+    alphas = frame.sparkSession.createDataFrame([("S1", "arrivals", 0.5)], "station string, side string, alpha double")
+    got = {r.side: r for r in hi.model_log_density(frame, mu={"arrivals": 0.2, "departures": -0.1}, sigma={"arrivals": 0.5, "departures": 2.0},
+                                                   beta={"arrivals": -0.3, "departures": 0.1}, alphas=alphas).collect()}
+    rows = frame.collect()
+    normal = lambda x, m, s: -0.5 * ((x - m) / s) ** 2 - math.log(s) - 0.5 * math.log(2 * math.pi)
+    for side, mu, sigma, beta in (("arrivals", 0.2, 0.5, -0.3), ("departures", -0.1, 2.0, 0.1)):
+        alpha = {s: 0.5 if (s, side) == ("S1", "arrivals") else 0.0 for s in ("S1", "S2", "S3")}
+        rate = lambda r: alpha[r.station] + beta * r.is_weekend
+        lik = sum(r[side] * rate(r) - math.exp(rate(r)) - math.lgamma(r[side] + 1) for r in rows)
+        prior = sum(normal(a, mu, sigma) for a in alpha.values()) + normal(mu, 0, 2) + math.log(2) + normal(sigma, 0, 1) + normal(beta, 0, 1)
+        assert got[side].log_lik == pytest.approx(lik) and got[side].log_prior == pytest.approx(prior)

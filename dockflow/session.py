@@ -62,10 +62,18 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{storage_root(spark)}/tables/{label}-{uuid.uuid4().hex}"
     _MADE.setdefault(spark.sparkContext.applicationId, []).append(path)
-    df.write.parquet(path)
+    # The table stands in for the query's shuffles, so their files go at once.
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
     return spark.read.parquet(path)
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Tables written by ``materialize``, per Spark application.
 _MADE: dict[str, list[str]] = {}
 

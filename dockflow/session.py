@@ -66,7 +66,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     before = spark.conf.get(_CLEANUP, "false")
     spark.conf.set(_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.select("*").write.parquet(path)  # a query anew, since each takes the setting when it is made
     finally:
         spark.conf.set(_CLEANUP, before)
     return spark.read.parquet(path)

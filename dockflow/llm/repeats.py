@@ -24,8 +24,8 @@ from .texts import ROW_KEY, keyed, map_texts, quoted
 
 WINDOW = 200
 _GRAM = 8  # bytes that are hashed as one unit
-_PIECE = 2 << 20  # bytes worked on at a time
-_POSITION_BITS = 22
+_PIECE = 1 << 19  # bytes worked on at a time
+_POSITION_BITS = 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 _RUN = [T.StructField("start", T.LongType()), T.StructField("n", T.IntegerType()),

@@ -121,9 +121,12 @@ def _theta_frame(spark, thetas: np.ndarray) -> DataFrame:
     return spark.createDataFrame(pdf)
 
 
-# Log likelihoods are added as whole numbers of this fraction, which gives the
-# same sum in any order and under any partitioning.
-_UNITS = float(1 << 20)
+# Log likelihoods are added as two whole numbers, of this fraction and of what
+# is left in a much smaller one: the same sum in any order and partitioning,
+# as precise as the values themselves.
+_UNITS, _REST = float(1 << 16), float(1 << 40)
+# Hopeless parameter values count as this at a station, so that sums stay finite.
+_WORST = -float(1 << 33)
 
 
 def score_thetas(stats: DataFrame, thetas: np.ndarray, chunk: int = 256) -> np.ndarray:
@@ -140,12 +143,10 @@ def score_thetas(stats: DataFrame, thetas: np.ndarray, chunk: int = 256) -> np.n
     mu, sigma, beta = thetas[:, 2], np.exp(thetas[:, 3]), thetas[:, 4]
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(thetas), np.int64)
-        seen = False
         for b in batches:
             if b.empty:
                 continue
-            seen = True
+            total, rest = np.zeros((2, len(thetas)), np.int64)
             n0 = b["n0"].to_numpy()[:, None]
             n1 = b["n1"].to_numpy()[:, None]
             for code, (yc, y1c) in enumerate((("y_arr", "y1_arr"), ("y_dep", "y1_dep"))):
@@ -156,14 +157,16 @@ def score_thetas(stats: DataFrame, thetas: np.ndarray, chunk: int = 256) -> np.n
                     sel = idx[lo:lo + chunk]
                     lm = hm.log_marginal(y, y1, n0, n1, mu[sel][None, :], sigma[sel][None, :],
                                          beta[sel][None, :])
-                    total[sel] += np.rint(lm * _UNITS).astype(np.int64).sum(axis=0)
-        if seen:
-            yield pd.DataFrame({"row": np.arange(len(thetas), dtype=np.int64), "ll": total})
-
-    sums = (stats.mapInPandas(partial, "row bigint, ll bigint")
-            .groupBy("row").agg(F.sum("ll").alias("ll")).toPandas())
+                    scaled = np.clip(np.nan_to_num(lm, nan=_WORST), _WORST, -_WORST) * _UNITS
+                    whole = np.rint(scaled)
+                    total[sel] += whole.astype(np.int64).sum(axis=0)
+                    rest[sel] += np.rint((scaled - whole) * _REST).astype(np.int64).sum(axis=0)
+            yield pd.DataFrame({"row": np.arange(len(thetas), dtype=np.int64), "ll": total, "rest": rest})
+
+    sums = (stats.mapInPandas(partial, "row bigint, ll bigint, rest bigint")
+            .groupBy("row").agg(*(F.sum(F.col(c).cast("decimal(38,0)")).cast("double").alias(c) for c in ("ll", "rest"))).toPandas())
     out = np.zeros(len(thetas))
-    out[sums["row"].to_numpy()] = sums["ll"].to_numpy() / _UNITS
+    out[sums["row"].to_numpy()] = (sums["ll"].to_numpy() + sums["rest"].to_numpy() / _REST) / _UNITS
     return out
 
 

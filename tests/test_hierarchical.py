@@ -62,9 +62,10 @@ def _brute_force_means(stats: pd.DataFrame, ycol: str, y1col: str, box):
     return mean, sd
 
 
-def test_fit_matches_brute_force(frame, trace):
+def test_fit_matches_brute_force(frame):
+    """Many draws, so that what is left of the difference is the fit's and not the sampling noise's."""
     stats = hi.sufficient_statistics(frame).toPandas()
-    t = trace.toPandas()
+    t = hi.fit_hierarchical(hi.model_frame(frame, None), draws=5000, tune=500, chains=4, seed=3).trace.where("station is null").toPandas()
     for side, (ycol, y1col) in (("arrivals", ("y_arr", "y1_arr")), ("departures", ("y_dep", "y1_dep"))):
         names = hi.PARAM_NAMES[side][:3]
         draws = [t[t.param == n].value.to_numpy() for n in names]

@@ -380,6 +380,20 @@ def overnight_stock_range(spark: SparkSession, folder: str) -> DataFrame:
     return stock.overnight_stock_range(trip_stages(spark, folder).clean, tbl.read_table(spark, folder, "station_capacity"))
 
 
+def observed_relocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves of bikes between trips that the trips of the legacy layout reveal, since only they name the bike."""
+    from .functions.ids import is_missing
+    from .operators import relocations
+    named = trip_stages(spark, folder).parsed.where((tbl_col("layout", "layout") == "legacy") & ~is_missing(tbl_col("bike_id", "bike_id")))
+    return relocations.observed_relocations(ing.clean_trips(named, also=("bike_id",)))
+
+
+def net_flow_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each month's daily net flows were forecast from earlier days, by the model and by simple baselines."""
+    from .operators import backtest
+    return backtest.net_flow_backtest(merged_archive_panel(spark, folder))
+
+
 # --------------------------------------------------------------------- streaming
 
 def streaming_station_day_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -169,14 +169,14 @@ def _coordinate(raw: str):
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
-def clean_trips(parsed: DataFrame) -> DataFrame:
+def clean_trips(parsed: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Complete trips with canonical station ids, trip days and start coordinates.
 
     A trip needs both times and both station ids (a missing token counts as
     absent).  Round trips, multi-day trips and ends before starts stay.
     Coordinates are null as a pair when either is missing or not a number.
     Columns: source_file, line_no, month, start_station, end_station, start_ts,
-    end_ts, start_day, end_day, lat, lon.
+    end_ts, start_day, end_day, lat, lon, and the parsed trips' columns ``also``.
     """
     complete = parsed.where(
         F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
@@ -193,6 +193,7 @@ def clean_trips(parsed: DataFrame) -> DataFrame:
         F.to_date("end_ts").alias("end_day"),
         F.when(both, lat).alias("lat"),
         F.when(both, lon).alias("lon"),
+        *also,
     )
 
 

@@ -388,6 +388,21 @@ def observed_relocations(spark: SparkSession, folder: str) -> DataFrame:
     return relocations.observed_relocations(ing.clean_trips(named, also=("bike_id",)))
 
 
+def net_flow_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether stations that fill up or drain lie near others that do the same; writes the mean over all stations too."""
+    from pyspark.sql import functions as F
+
+    from .operators import clustering
+    from .plans import storage
+    from .session import job_folder, materialize
+    stats = conj.station_statistics(analysis_frame(spark, folder)).where("lat is not null and lon is not null")
+    net = ((F.col("s_arr") - F.col("s_dep")) / (F.lit(conj.PRIOR_RATE) + F.col("n_days"))).alias("net_mean")
+    found = materialize(clustering.net_flow_clustering(stats.select("station", net, "lat", "lon")), "net_flow_clustering")
+    overall = found.agg(F.count("*").alias("n_stations"), F.avg("local_i").alias("mean_local_i"))
+    storage.write_table(overall, f"{job_folder(spark, 'net_flow_clustering')}/overall")
+    return found
+
+
 def net_flow_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """How well each month's daily net flows were forecast from earlier days, by the model and by simple baselines."""
     from .operators import backtest

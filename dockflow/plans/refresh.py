@@ -93,7 +93,9 @@ def refresh_panel(files: DataFrame, trip_records: DataFrame, legacy_trip_records
     if todo:
         month_files = man.trip_file_manifest(listed).where(F.col("month").isin(*todo)).select("file_path")
         subset = join_small(listed, month_files, "file_path", "left_semi")
-        stages = run_ingest(subset, trip_records, legacy_trip_records, checkpoint_clean=True)
+        # The range of file names reaches the scan, which skips the row groups of other months.
+        names = F.col("source_file").between(*month_files.agg(F.min("file_path"), F.max("file_path")).first())
+        stages = run_ingest(subset, trip_records.where(names), legacy_trip_records.where(names), checkpoint_clean=True)
         # One row per changed month, built from the driver's list: its size is known.
         fps = spark.createDataFrame([(m, live_rows[m]) for m in todo], "month string, fp string")
         parts = pnl.monthly_partial_counts(stages.clean).join(F.broadcast(fps), "month")

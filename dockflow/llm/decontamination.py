@@ -12,6 +12,7 @@ import re
 from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +27,9 @@ BLOCK_BYTES = 32 << 20
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
+# Column of the spans found so far.
+_FOUND = "__found"
+
 FIELDS = [
     T.StructField("n_words", T.LongType()),
     T.StructField("spans", T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))),
@@ -101,17 +105,38 @@ class PhraseSearch:
             yield int(docs[i]), start, start + int(size[i]), self.groups[group[i]][1][phrase[i]]
 
 
-class PhraseRemoval:
-    """Texts without the words in removal spans, and what lies between those words."""
+class PhraseSpans:
+    """Removal spans of one block of items, merged with those that earlier blocks found in the same texts."""
 
     def __init__(self, search: PhraseSearch):
         self.search = search
 
-    def __call__(self, texts: list[bytes | None]) -> list:
+    def __call__(self, texts: list[bytes | None], earlier: pa.Array | None = None) -> list:
         spans = self.search(texts)[1]
+        if earlier is not None:
+            spans = [merged_spans(old + new) for old, new in zip(earlier.to_pylist(), spans, strict=True)]
+        return [spans]
+
+
+class PhraseRemoval(PhraseSpans):
+    """Texts without the words in removal spans, and what lies between those words."""
+
+    def __call__(self, texts: list[bytes | None], earlier: pa.Array | None = None) -> list:
+        spans = super().__call__(texts, earlier)[0]
         return [[cut_words(t, s) if s else t for t, s in zip(texts, spans, strict=True)]]
 
 
+def merged_spans(spans: list[dict]) -> list[dict]:
+    """Spans in text order, those that touch or overlap as one."""
+    out: list[dict] = []
+    for span in sorted(spans, key=lambda s: s["start"]):
+        if out and span["start"] <= out[-1]["end"]:
+            out[-1]["end"] = max(span["end"], out[-1]["end"])
+        else:
+            out.append(dict(span))
+    return out
+
+
 def cut_words(text: bytes, spans: list[dict]) -> bytes:
     words = [m.span() for m in _WORD.finditer(text)]
     kept, at = [], 0
@@ -172,9 +197,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 def remove_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
                          item_text_col: str = "text", window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``docs`` with every window of an evaluation item cut from the texts; other text stays as it is."""
+    """``docs`` with every window of an evaluation item cut from the texts; other text stays as it is.
+
+    All blocks of items are searched in the whole texts, which are cut once, at the end.
+    """
     columns = docs.columns
-    for block in item_blocks(benchmark, item_col, item_text_col, block_bytes):
-        docs = map_texts(docs, PhraseRemoval(PhraseSearch(block, window)), [T.StructField(text_col, T.StringType())],
-                         docs.columns, text_col)
-    return docs.select(*columns)
+    *others, last = item_blocks(benchmark, item_col, item_text_col, block_bytes)
+    found: tuple[str, ...] = ()
+    for block in others:
+        docs = map_texts(docs, PhraseSpans(PhraseSearch(block, window)), [T.StructField(_FOUND, FIELDS[1].dataType)],
+                         docs.columns, text_col, also=found)
+        found = (_FOUND,)
+    return map_texts(docs, PhraseRemoval(PhraseSearch(last, window)), [T.StructField(text_col, T.StringType())],
+                     columns, text_col, also=found).select(*columns)

@@ -70,6 +70,14 @@ def test_quotes_are_linked_and_removed(spark):
     assert conversations(df.limit(0)).count() == 0
 
 
+def test_shared_greetings_do_not_decide_what_was_answered(spark):
+    # Messages made up for this test.
+    rows = [(1, "Hi\nfirst\nBest,\nBob"), (2, "Hi\nsecond\nBye"), (3, "Hi\nnew text\nBest,\nBob"), (4, "Hi\nother\nBest,\nBob"),
+            (5, "> Hi\n> new text\n> Best,\n> Bob\nYes"), (6, "> Hi\n> first\n> Bob\nShortened")]
+    df = spark.createDataFrame([(1, *r) for r in rows], "conv_id int, turn int, text string")
+    assert {r.turn: r.reply_to for r in conversations(df).collect()} == {1: None, 2: None, 3: None, 4: None, 5: 3, 6: 1}
+
+
 def test_long_chain_of_replies(spark):
     rng = random.Random(1)
     said = [f"message {i} {rng.random()}" for i in range(40)]

@@ -1,12 +1,12 @@
 """Remove long byte strings that occur more than once in a corpus.
 
-A depth-limited radix sort, most significant digit first, of the suffixes
-that start at each byte.  Neighbouring suffixes that share an anchor (a
-position fixed by nothing but the bytes of the window) are sorted as one run:
+Windows that start at each byte are grouped by hashes; nothing is sorted by its
+bytes.  Neighbouring windows that share an anchor (a position fixed by nothing
+but the bytes of the window) are grouped as one run:
 the first pass groups runs by the bytes that all their windows hold, the
 second by all bytes of their windows, and only where those differ does the
-third sort single suffixes to the full depth.  Groups of one leave after each
-pass; what is equal at full depth is a repeated window.
+third group single windows by all their bytes.  Groups of one leave after each
+pass; what is equal then is a repeated window.
 """
 
 from __future__ import annotations
@@ -164,15 +164,15 @@ def cut_ranges(texts: list[bytes | None], spans: pa.ListArray) -> list:
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """Key and ``spans`` of the keyed documents that hold repeated windows; spans may overlap."""
     runs = materialize(map_texts(docs, WindowRuns(window), _RUN, ROW_KEY, many=True), "window-runs")
-    # First digit: the bytes that all windows of a run hold.
+    # First pass: the bytes that all windows of a run hold.
     cores = materialize(runs.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "cores")
     tied = materialize(runs.join(cores, "core", "left_semi"), "tied-runs")
     discard(runs)
-    # Second digit: all bytes of the run's windows.
+    # Second pass: all bytes of the run's windows.
     classes = tied.groupBy("core", "whole").agg(F.count("*").alias("copies"), F.min(F.struct(*ROW_KEY, "start", "n")).alias("one"))
     classes = materialize(classes.select("core", "whole", (F.col("copies") > 1).alias("known"), "one.*"), "run-classes")
     equal = tied.join(classes.where("known").select("core", "whole"), ["core", "whole"], "left_semi").select(*ROW_KEY, "start", "n")
-    # Last digit: single windows, of one run from each class that differs from others with its core.
+    # Last pass: single windows, of one run from each class that differs from others with its core.
     differ = classes.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
     chosen = classes.join(differ, "core", "left_semi").groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "n", "core", "known")).alias("runs"))
     chosen = materialize(chosen, "chosen-runs")

@@ -13,9 +13,10 @@ from __future__ import annotations
 import codecs
 import os
 import re
+import sys
+from array import array
 from collections.abc import Callable, Sequence
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -30,9 +31,10 @@ from .texts import map_texts
 
 SPACE = "▁"  # stands for a blank inside pieces
 
-# Encoded stretches and checked pairs that each Python worker remembers, in characters and in pairs.
-HELD_CHARS = 8 << 20
-HELD_PAIRS = 1 << 20
+# Encoded stretches, of so many characters at most, and checked pairs that each Python worker remembers.
+HELD_STRETCHES = 1 << 18
+LONGEST_HELD = 48
+HELD_PAIRS = 1 << 17
 
 # Every byte that belongs to no character becomes a replacement character of its own.
 BYTEWISE = "dockflow-bytewise"
@@ -41,19 +43,6 @@ codecs.register_error(BYTEWISE, lambda e: ("\ufffd" * (e.end - e.start), e.end))
 FIELDS = [T.StructField("ids", T.ArrayType(T.IntegerType()))]
 
 
-class Encoded(dict):
-    """Ids of the stretches met so far; a new one is encoded when it is asked for."""
-
-    def __init__(self, model: PieceModel):
-        super().__init__()
-        self.model, self.chars = model, 0
-
-    def __missing__(self, stretch: str) -> tuple[int, ...]:
-        self[stretch] = found = self.model.encode_stretch(stretch)
-        self.chars += len(stretch)
-        return found
-
-
 class PieceModel:
     """The pieces of one model file, with what encoding and decoding need of them."""
 
@@ -77,11 +66,12 @@ class PieceModel:
         for p, i in self.number.items():
             self.matches.add_word(p, (len(p) - 1, i))
         self.matches.make_automaton()
+        self.size = {i: len(p) for i, p in self.piece.items()}
         # The longest piece that starts a piece and is shorter than it.
         self.shorter = {i: next((self.number[p[:n]] for n in range(len(p) - 1, 0, -1) if p[:n] in self.number), None)
                         for i, p in self.piece.items()}
         self.stretch = self._stretches(singles)
-        self.encoded = Encoded(self)
+        self.encoded = lru_cache(HELD_STRETCHES)(self.encode_stretch)
         self.stays = lru_cache(HELD_PAIRS)(self._stays)
 
     def _stretches(self, characters: set[str]) -> re.Pattern:
@@ -114,39 +104,39 @@ class PieceModel:
         pair = [self.piece[i] for i in (left, right) if i is not None]
         return self.merged("".join(pair)) == pair
 
-    def encode_stretch(self, text: str) -> tuple[int, ...]:
-        """Pieces of a stretch of known characters, or the bytes of an unknown one."""
+    def encode_stretch(self, text: str) -> bytes:
+        """Ids, as 32-bit numbers, of a stretch of known characters or of a single unknown one."""
         longest: list[int | None] = [None] * len(text)
         for last, (further, i) in self.matches.iter(text):  # later matches from the same start are longer
             longest[last - further] = i
         if longest == [None]:
-            return tuple(self.bytes[b] for b in text.encode()) if self.bytes else (self.unknown,)
+            return array("i", [self.bytes[b] for b in text.encode()] if self.bytes else [self.unknown]).tobytes()
+        longest.append(None)
+        size, stays, shorter = self.size, self.stays, self.shorter
         dead = bytearray(len(text) // 8 + 1)
         found: list[int] = []
-        at, candidate = 0, longest[0]
+        before, at, candidate = None, 0, longest[0]
         while at < len(text):
-            before = found[-1] if found else None
             while candidate is not None:
-                to = at + len(self.piece[candidate])
-                if not dead[to >> 3] >> (to & 7) & 1 and self.stays(before, candidate):
+                to = at + size[candidate]
+                if not dead[to >> 3] >> (to & 7) & 1 and stays(before, candidate):
                     break
-                candidate = self.shorter[candidate]
+                candidate = shorter[candidate]
             if candidate is not None:
                 found.append(candidate)
-                at, candidate = to, longest[to] if to < len(text) else None
+                before, at, candidate = candidate, to, longest[to]
             else:  # nothing fits behind the last piece, so a shorter one must take its place
                 dead[at >> 3] |= 1 << (at & 7)
                 candidate = found.pop()
-                at -= len(self.piece[candidate])
-        return tuple(found)
+                at -= size[candidate]
+                before = found[-1] if found else None
+        return array("i", found).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """All ids of a text and the end id."""
         stretches = self.stretch.findall(self.library.normalize(text))
-        ids = np.fromiter(chain(chain.from_iterable(map(self.encoded.__getitem__, stretches)), (self.end,)), np.int32)
-        if self.encoded.chars > HELD_CHARS:
-            self.encoded = Encoded(self)
-        return ids
+        found = [self.encoded(s) if len(s) <= LONGEST_HELD else self.encode_stretch(s) for s in stretches]
+        return np.frombuffer(b"".join([*found, self.end.to_bytes(4, sys.byteorder)]), np.int32)
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of some ids: bytes are put together again, and the blank that encoding sets in front goes."""

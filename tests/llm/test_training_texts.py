@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -76,7 +77,7 @@ def test_stepping_back_over_pieces_that_fit_only_at_first(model_path):
     rng = random.Random(3)
     for _ in range(3000):
         text = "".join(rng.choice("aeinorst") for _ in range(rng.randint(1, 30)))
-        assert [model.piece[i] for i in model.encode_stretch(text)] == model.merged(text)
+        assert [model.piece[i] for i in np.frombuffer(model.encode_stretch(text), np.int32)] == model.merged(text)
 
 
 def plain_features(text):

@@ -40,7 +40,7 @@ HELD_PAIRS = 1 << 17
 BYTEWISE = "dockflow-bytewise"
 codecs.register_error(BYTEWISE, lambda e: ("\ufffd" * (e.end - e.start), e.end))
 
-FIELDS = [T.StructField("ids", T.ArrayType(T.IntegerType()))]
+FIELDS = [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]
 
 
 class PieceModel:
@@ -152,22 +152,27 @@ def piece_model(serialized: bytes) -> PieceModel:
 
 
 class Encoder:
-    def __init__(self, serialized: bytes):
-        self.serialized = serialized
+    """Ids of a batch of texts and, if wanted, the texts they decode to."""
+
+    def __init__(self, serialized: bytes, decode: bool):
+        self.serialized, self.decode = serialized, decode
 
-    def __call__(self, texts: list[bytes | None]) -> list[list[np.ndarray]]:
+    def __call__(self, texts: list[bytes | None]) -> list[list]:
         model = piece_model(self.serialized)
-        return [[model.encode((t or b"").decode("utf-8", "replace")) for t in texts]]
+        ids = [model.encode((t or b"").decode("utf-8", "replace")) for t in texts]
+        return [ids, [model.decode(i.tolist()) for i in ids]] if self.decode else [ids]
 
 
-def encoded(docs: DataFrame, model_path: str, text_col: str = "text") -> DataFrame:
+def encoded(docs: DataFrame, model_path: str, text_col: str = "text", decode: bool = False) -> DataFrame:
     """``docs`` with ``ids``, the pieces of each whole text and the end id, in place of the text.
 
     The ids are those of the sentencepiece library without sampling.  Null and
-    empty texts have the end id alone.  A column named ``ids`` is replaced.
+    empty texts have the end id alone.  With ``decode``, ``decoded`` holds the
+    text that the ids stand for, made by the same worker.  Columns named like
+    the new ones are replaced.
     """
     keep = [c for c in docs.columns if c != text_col]
-    return map_texts(docs, Encoder(model_bytes(docs.sparkSession, model_path)), FIELDS, keep, text_col)
+    return map_texts(docs, Encoder(model_bytes(docs.sparkSession, model_path), decode), FIELDS[: 1 + decode], keep, text_col)
 
 
 def decoder(spark: SparkSession, model_path: str) -> Callable[[Column | str], Column]:

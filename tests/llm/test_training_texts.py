@@ -62,8 +62,9 @@ def test_ids_and_decoded_texts_equal_the_library(spark, model_path):
     rng = random.Random(8)
     mixed = ["".join(rng.choice(" ▁  thisonear\n\t.,'012é漢😀ａ") for _ in range(rng.randint(1, 60))) for _ in range(2000)]
     docs = odd_documents(spark, ODD_TEXTS + mixed).withColumn("ids", F.lit("mine"))
-    ids = pieces.encoded(docs, model_path)
-    got = ids.select("doc_id", "ids", pieces.decoder(spark, model_path)("ids").alias("decoded")).where("doc_id is not null").collect()
+    ids = pieces.encoded(docs, model_path, decode=True)
+    assert ids.where(F.col("decoded") != pieces.decoder(spark, model_path)("ids")).count() == 0
+    got = pieces.encoded(docs, model_path).select("doc_id", "ids", pieces.decoder(spark, model_path)("ids").alias("decoded")).where("doc_id is not null").collect()
     library = sentencepiece.SentencePieceProcessor(model_file=model_path)
     expected = library.encode([t or "" for t in ODD_TEXTS + mixed], add_eos=True)
     assert {r.doc_id: r.ids for r in got} == dict(enumerate(expected))

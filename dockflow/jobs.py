@@ -403,6 +403,21 @@ def net_flow_clustering(spark: SparkSession, folder: str) -> DataFrame:
     return found
 
 
+def overnight_rebalancing_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stations hand how many bikes to which others each night; writes each station's amount before and after the bound by its docks."""
+    from pyspark.sql import functions as F
+
+    from .operators import rebalancing
+    from .plans import storage
+    from .session import job_folder
+    stats = conj.station_statistics(analysis_frame(spark, folder))
+    net = ((F.col("s_arr") - F.col("s_dep")) / (F.lit(conj.PRIOR_RATE) + F.col("n_days"))).alias("net_mean")
+    roles = stats.select("station", net, "lat", "lon").withColumn("role", conj.role("net_mean"))
+    path = f"{job_folder(spark, 'overnight_rebalancing_plan')}/amounts"
+    storage.write_table(rebalancing.station_amounts(roles, tbl.read_table(spark, folder, "station_capacity")), path)
+    return rebalancing.rebalancing_plan(spark.read.parquet(path))
+
+
 def net_flow_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """How well each month's daily net flows were forecast from earlier days, by the model and by simple baselines."""
     from .operators import backtest

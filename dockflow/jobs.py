@@ -344,6 +344,18 @@ def hierarchical_weekend_analysis(spark: SparkSession, folder: str) -> DataFrame
                posterior_folder=job_folder(spark, "posteriors", shared=True))
 
 
+def weather_adjusted_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's daily rates in average weather, beside the effects of temperature and rain; writes the shared parameters with their diagnostics."""
+    from .operators import hierarchical as hi
+    from .operators import weather
+    from .plans import storage
+    from .session import job_folder, materialize
+    frame = materialize(hi.model_frame(archive_analysis_frame(spark, folder), None), "weather-frame")
+    fit = weather.fit_weather(frame, tbl.read_table(spark, folder, "weather_readings"))
+    storage.write_table(fit.parameters, f"{job_folder(spark, 'weather_adjusted_rates')}/parameters")
+    return fit.rates
+
+
 # -------------------------------------------------------------- end-to-end jobs
 
 def relocation_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,25 +39,45 @@ def _integrand_mode(y, y1, E, mu, sigma, iters: int = 40):
     return a, np.sqrt(-1.0 / h)
 
 
-def log_marginal(y, y1, n0, n1, mu, sigma, beta, nodes: int = NODES):
-    """log of the integral over a of Poisson likelihood times Normal(a; mu, sigma).
+def log_integral(y, linear, E, mu, sigma, nodes: int = NODES):
+    """log of the integral over a of exp(a*y + linear - exp(a)*E) times Normal(a; mu, sigma).
 
-    Station arrays have shape (S, 1), parameter arrays (1, T); the result is
-    (S, T).  The log-factorial constant of the counts is not included.
+    ``E`` is the sum over a station's days of the rate without its intercept.
+    Station arrays have shape (S, 1), parameter arrays (1, T); the result is (S, T).
     """
     x, w = np.polynomial.hermite.hermgauss(nodes)
-    E = n0 + n1 * np.exp(beta)
-    a_hat, scale = _integrand_mode(y, y1, E, mu, sigma)
+    a_hat, scale = _integrand_mode(y, None, E, mu, sigma)
     total = None
     for xk, wk in zip(x, w):
         a = a_hat + math.sqrt(2.0) * scale * xk
-        f = (a * y + beta * y1 - np.exp(a) * E
+        f = (a * y + linear - np.exp(a) * E
              - 0.5 * ((a - mu) / sigma) ** 2 - np.log(sigma) - 0.5 * _LOG_2PI)
         term = f + xk * xk + math.log(wk)
         total = term if total is None else np.logaddexp(total, term)
     return total + np.log(math.sqrt(2.0) * scale)
 
 
+def log_marginal(y, y1, n0, n1, mu, sigma, beta, nodes: int = NODES):
+    """log of the integral over a of Poisson likelihood times Normal(a; mu, sigma).
+
+    Station arrays have shape (S, 1), parameter arrays (1, T); the result is
+    (S, T).  The log-factorial constant of the counts is not included.
+    """
+    return log_integral(y, beta * y1, n0 + n1 * np.exp(beta), mu, sigma, nodes)
+
+
+def rate_moments(y, E, mu, sigma, nodes: int = 25):
+    """Mean of exp(a) and of its square, given a station's counts and the parameters."""
+    x, w = np.polynomial.hermite.hermgauss(nodes)
+    a_hat, scale = _integrand_mode(y, None, E, mu, sigma)
+    a = a_hat + math.sqrt(2.0) * scale * x.reshape(-1, 1, 1)
+    log_f = a * y - np.exp(a) * E - 0.5 * ((a - mu) / sigma) ** 2 + (x * x + np.log(w)).reshape(-1, 1, 1)
+    f = np.exp(log_f - log_f.max(axis=0))
+    f /= f.sum(axis=0)
+    rate = np.exp(a)
+    return (f * rate).sum(axis=0), (f * rate * rate).sum(axis=0)
+
+
 def log_prior(mu, log_sigma, beta):
     """Priors mu ~ N(0, 2), sigma ~ HalfNormal(1), beta ~ N(0, 1), on (mu, log sigma, beta).
 

@@ -20,7 +20,7 @@ number is set by the sampler settings, never by the data.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -129,47 +129,59 @@ _UNITS, _REST = float(1 << 16), float(1 << 40)
 _WORST = -float(1 << 33)
 
 
-def score_thetas(stats: DataFrame, thetas: np.ndarray, chunk: int = 256) -> np.ndarray:
-    """Sum over stations of each theta's log marginal likelihood (one Spark job).
+def summed_over_stations(stats: DataFrame, n: int, parts: Callable[[pd.DataFrame], Iterator[tuple[np.ndarray, np.ndarray]]]) -> np.ndarray:
+    """Sum over all stations of ``n`` values that each has (one Spark job).
 
-    ``thetas`` rows are (side code, k, mu, log_sigma, beta); side 0 uses the
-    arrival counts, 1 the departures.  Each task integrates out its stations'
-    intercepts for every theta and emits one partial sum per theta; a final
-    aggregation adds the partials.  Returns the sums in row order of
-    ``thetas`` (0 for a side with no stations).
+    ``parts`` takes a batch of stations and gives numbers of values with these
+    values, one row for each station.  Each task emits one partial sum per
+    value; a final aggregation adds the partials.
     """
     ship_package(stats.sparkSession)
-    side = thetas[:, 0].astype(int)
-    mu, sigma, beta = thetas[:, 2], np.exp(thetas[:, 3]), thetas[:, 4]
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             if b.empty:
                 continue
-            total, rest = np.zeros((2, len(thetas)), np.int64)
-            n0 = b["n0"].to_numpy()[:, None]
-            n1 = b["n1"].to_numpy()[:, None]
-            for code, (yc, y1c) in enumerate((("y_arr", "y1_arr"), ("y_dep", "y1_dep"))):
-                idx = np.nonzero(side == code)[0]
-                y = b[yc].to_numpy()[:, None]
-                y1 = b[y1c].to_numpy()[:, None]
-                for lo in range(0, len(idx), chunk):
-                    sel = idx[lo:lo + chunk]
-                    lm = hm.log_marginal(y, y1, n0, n1, mu[sel][None, :], sigma[sel][None, :],
-                                         beta[sel][None, :])
-                    scaled = np.clip(np.nan_to_num(lm, nan=_WORST), _WORST, -_WORST) * _UNITS
-                    whole = np.rint(scaled)
-                    total[sel] += whole.astype(np.int64).sum(axis=0)
-                    rest[sel] += np.rint((scaled - whole) * _REST).astype(np.int64).sum(axis=0)
-            yield pd.DataFrame({"row": np.arange(len(thetas), dtype=np.int64), "ll": total, "rest": rest})
+            total, rest = np.zeros((2, n), np.int64)
+            for sel, values in parts(b):
+                scaled = np.clip(np.nan_to_num(values, nan=_WORST), _WORST, -_WORST) * _UNITS
+                whole = np.rint(scaled)
+                total[sel] += whole.astype(np.int64).sum(axis=0)
+                rest[sel] += np.rint((scaled - whole) * _REST).astype(np.int64).sum(axis=0)
+            yield pd.DataFrame({"row": np.arange(n, dtype=np.int64), "ll": total, "rest": rest})
 
     sums = (stats.mapInPandas(partial, "row bigint, ll bigint, rest bigint")
             .groupBy("row").agg(*(F.sum(F.col(c).cast("decimal(38,0)")).cast("double").alias(c) for c in ("ll", "rest"))).toPandas())
-    out = np.zeros(len(thetas))
+    out = np.zeros(n)
     out[sums["row"].to_numpy()] = (sums["ll"].to_numpy() + sums["rest"].to_numpy() / _REST) / _UNITS
     return out
 
 
+def score_thetas(stats: DataFrame, thetas: np.ndarray, chunk: int = 256) -> np.ndarray:
+    """Sum over stations of each theta's log marginal likelihood.
+
+    ``thetas`` rows are (side code, k, mu, log_sigma, beta); side 0 uses the
+    arrival counts, 1 the departures.  Each task integrates out its stations'
+    intercepts for every theta.  Returns the sums in row order of ``thetas``
+    (0 for a side with no stations).
+    """
+    side = thetas[:, 0].astype(int)
+    mu, sigma, beta = thetas[:, 2], np.exp(thetas[:, 3]), thetas[:, 4]
+
+    def parts(b: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        n0 = b["n0"].to_numpy()[:, None]
+        n1 = b["n1"].to_numpy()[:, None]
+        for code, (yc, y1c) in enumerate((("y_arr", "y1_arr"), ("y_dep", "y1_dep"))):
+            idx = np.nonzero(side == code)[0]
+            y = b[yc].to_numpy()[:, None]
+            y1 = b[y1c].to_numpy()[:, None]
+            for lo in range(0, len(idx), chunk):
+                sel = idx[lo:lo + chunk]
+                yield sel, hm.log_marginal(y, y1, n0, n1, mu[sel][None, :], sigma[sel][None, :], beta[sel][None, :])
+
+    return summed_over_stations(stats, len(thetas), parts)
+
+
 def log_posterior(stats: DataFrame, thetas: np.ndarray) -> np.ndarray:
     """Log posterior density of (mu, log sigma, beta), up to a constant per side."""
     return score_thetas(stats, thetas) + hm.log_prior(thetas[:, 2], thetas[:, 3], thetas[:, 4])
@@ -179,13 +191,13 @@ def log_posterior(stats: DataFrame, thetas: np.ndarray) -> np.ndarray:
 
 def _stencil(center: np.ndarray, h: float) -> np.ndarray:
     pts = [center.copy()]
-    for i in range(3):
+    for i in range(len(center)):
         for sgn in (1, -1):
             p = center.copy()
             p[i] += sgn * h
             pts.append(p)
-    for i in range(3):
-        for j in range(i + 1, 3):
+    for i in range(len(center)):
+        for j in range(i + 1, len(center)):
             for si in (1, -1):
                 for sj in (1, -1):
                     p = center.copy()
@@ -195,18 +207,18 @@ def _stencil(center: np.ndarray, h: float) -> np.ndarray:
     return np.array(pts)
 
 
-def _grad_hess(values: np.ndarray, h: float):
+def _grad_hess(values: np.ndarray, h: float, d: int):
     f0 = values[0]
-    g = np.zeros(3)
-    H = np.zeros((3, 3))
+    g = np.zeros(d)
+    H = np.zeros((d, d))
     k = 1
-    for i in range(3):
+    for i in range(d):
         fp, fm = values[k], values[k + 1]
         g[i] = (fp - fm) / (2 * h)
         H[i, i] = (fp - 2 * f0 + fm) / (h * h)
         k += 2
-    for i in range(3):
-        for j in range(i + 1, 3):
+    for i in range(d):
+        for j in range(i + 1, d):
             fpp, fpm, fmp, fmm = values[k:k + 4]
             H[i, j] = H[j, i] = (fpp - fpm - fmp + fmm) / (4 * h * h)
             k += 4
@@ -214,11 +226,11 @@ def _grad_hess(values: np.ndarray, h: float):
 
 
 def posterior_mode(stats: DataFrame, start: dict[int, np.ndarray], max_steps: int = 12,
-                   h: float = 1e-3) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Damped Newton ascent on (mu, log sigma, beta) per side.
+                   h: float = 1e-3, score: Callable[[DataFrame, np.ndarray], np.ndarray] | None = None) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Damped Newton ascent on the parameters, by default (mu, log sigma, beta), per side.
 
-    Each step scores a 19-point finite-difference stencil per side in one Spark
-    job.  Returns per side the mode and the negative inverse Hessian there.
+    Each step scores a finite-difference stencil per side in one Spark
+    job with ``score``, by default ``log_posterior``.  Returns per side the mode and the negative inverse Hessian there.
     """
     center = {s: v.astype(float).copy() for s, v in start.items()}
     last = {s: -np.inf for s in center}
@@ -232,16 +244,16 @@ def posterior_mode(stats: DataFrame, start: dict[int, np.ndarray], max_steps: in
             for p in pts:
                 rows.append([s, len(rows), *p])
             owners.append((s, len(pts)))
-        vals = log_posterior(stats, np.array(rows, dtype=float))
+        vals = (score or log_posterior)(stats, np.array(rows, dtype=float))
         pos = 0
         for s, n in owners:
-            v = vals[pos:pos + n]
+            c, v = center[s], vals[pos:pos + n]
             pos += n
             if v[0] < last[s] - 1e-9 and prev[s] is not None:
                 # The step overshot: go back half way and score again.
                 center[s] = (center[s] + prev[s]) / 2.0
                 continue
-            g, H = _grad_hess(v, h)
+            g, H = _grad_hess(v, h, len(c))
             try:
                 np.linalg.cholesky(-H)
                 step = np.linalg.solve(-H, g)
@@ -292,7 +304,7 @@ class Fit:
     acceptance: DataFrame
 
 
-def _proposals(modes: dict, chains: int, steps: int, seed: int, purpose: int = 2):
+def proposals(modes: dict, chains: int, steps: int, seed: int, purpose: int = 2):
     """Independence proposals per side from the t mixture, with their log densities."""
     rows, lq = [], []
     for side, (mode, cov) in sorted(modes.items()):
@@ -304,7 +316,8 @@ def _proposals(modes: dict, chains: int, steps: int, seed: int, purpose: int = 2
     return np.vstack(rows), np.concatenate(lq)
 
 
-def _moment_matched(stats: DataFrame, modes: dict, seed: int, pilot: int = 4000) -> dict:
+def moment_matched(stats: DataFrame, modes: dict, seed: int, pilot: int = 4000,
+                    score: Callable[[DataFrame, np.ndarray], np.ndarray] | None = None) -> dict:
     """Refine each side's proposal centre and scale by importance-weighted moments.
 
     A pilot batch from the curvature-based t proposal is scored in one job;
@@ -313,8 +326,8 @@ def _moment_matched(stats: DataFrame, modes: dict, seed: int, pilot: int = 4000)
     stations, sigma near 0).  Falls back to the mode when the weights
     degenerate.
     """
-    thetas, lq = _proposals(modes, 1, pilot, seed, purpose=6)
-    log_w = log_posterior(stats, thetas) - lq
+    thetas, lq = proposals(modes, 1, pilot, seed, purpose=6)
+    log_w = (score or log_posterior)(stats, thetas) - lq
     out = {}
     for side, (mode, cov) in modes.items():
         sel = thetas[:, 0] == side
@@ -400,8 +413,8 @@ def fit_hierarchical(frame: DataFrame, draws: int = 1000, tune: int = 1000, chai
     stats = sufficient_statistics(frame).repartition(spark.sparkContext.defaultParallelism, "station") \
         .sortWithinPartitions("station").checkpoint(eager=True)
     modes = posterior_mode(stats, starting_point(stats))
-    modes = _moment_matched(stats, modes, seed)
-    thetas, lq = _proposals(modes, chains, tune + draws, seed)
+    modes = moment_matched(stats, modes, seed)
+    thetas, lq = proposals(modes, chains, tune + draws, seed)
     log_w = log_posterior(stats, thetas) - lq
     theta_df = _run_chains(spark, thetas, log_w, chains, tune, draws, seed).checkpoint(eager=True)
     theta = theta_df.toPandas()

@@ -441,22 +441,39 @@ def net_flow_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_station_day_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Run the counting stream over the modern trip rows until caught up; return the counts."""
     from .session import job_folder
-    from .sources.tables import TRIP_RECORDS
     from .streaming.station_counts import start_station_day_counts
 
-    files = tbl.trip_files(spark, folder)
-    usable = man.trip_file_manifest(files).where("usable").select("file_path")
-    out = job_folder(spark, "station_day_stream")
-    trips = tbl.trip_records(spark, folder)
-    # The table is one file or a folder of part files; a stream reads folders only.
-    path = tbl.table_path(folder, TRIP_RECORDS)
-    single = tbl.is_file(spark, path)
-    query, table = start_station_day_counts(spark, folder if single else path, trips.schema, usable, out,
-                                            file_glob=f"{TRIP_RECORDS}.parquet" if single else None)
+    usable = man.trip_file_manifest(tbl.trip_files(spark, folder)).where("usable").select("file_path")
+    path, file_glob = _stream_folder(spark, folder, tbl.TRIP_RECORDS)
+    query, table = start_station_day_counts(spark, path, tbl.trip_records(spark, folder).schema, usable,
+                                            job_folder(spark, "station_day_stream"), file_glob=file_glob)
     query.awaitTermination()
     return table.read()
 
 
+def _stream_folder(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Folder and file names of a landed table for a stream, which reads folders only: the table is one file or a folder of part files."""
+    path = tbl.table_path(folder, name)
+    return (folder, f"{name}.parquet") if tbl.is_file(spark, path) else (path, None)
+
+
+def station_day_panel_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the stream over the trip rows of both layouts until caught up; return the panel's counts."""
+    from .functions.calendar import weekend_flag
+    from .session import job_folder
+    from .streaming.panel_stream import start_panel_stream
+    from .streaming.station_counts import trip_stream
+
+    usable = man.trip_file_manifest(tbl.trip_files(spark, folder)).where("usable").select("file_path")
+    streams = []
+    for name in (tbl.TRIP_RECORDS, tbl.LEGACY_TRIP_RECORDS):
+        path, file_glob = _stream_folder(spark, folder, name)
+        streams.append(trip_stream(spark, path, tbl.read_table(spark, folder, name).schema, file_glob=file_glob))
+    query, table = start_panel_stream(*streams, usable, job_folder(spark, "station_day_panel_stream"))
+    query.awaitTermination()
+    return table.read().withColumn("is_weekend", weekend_flag(tbl_col("day", "day")))
+
+
 def incremental_panel_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build a stored panel from files listed by the median listing time, then refresh it
     with the files listed up to the latest one."""

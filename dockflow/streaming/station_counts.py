@@ -5,8 +5,8 @@ Each ride counts once, through its complete row with the smallest
 its current best row, kept by ``applyInPandasWithState`` in the checkpointed
 state store; when a better row arrives the ride's old contribution is
 retracted (-1) and the new one added (+1).  Each micro-batch's deltas are
-summed per (station, day) and merged into a versioned counts table; a batch
-id already committed is skipped, so a restart replays nothing twice.
+summed per (station, day) and added to the counts table; a batch id already
+committed is skipped, so a restart replays nothing twice.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.ids import canonical_station_id, is_missing
@@ -81,60 +82,82 @@ def ride_deltas(complete: DataFrame) -> DataFrame:
         _best_row, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
+# So many micro-batches of changes are kept apart before they are summed into one table.
+CHANGES_KEPT = 20
+
+
 class CountsTable:
-    """A station-day counts table under ``folder``, one version per committed micro-batch."""
+    """A station-day counts table under ``folder``.
+
+    Each micro-batch adds only its changes.  Every ``CHANGES_KEPT`` batches the
+    counts are written in full, and readers add the later changes to them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.changes = f"{self.folder}/changes"
 
     def latest(self) -> int | None:
-        """The last micro-batch whose counts were written in full."""
-        return max(storage.versions(self.spark, self.folder), default=None)
+        """The last micro-batch whose changes were written in full."""
+        return max(storage.versions(self.spark, self.changes), default=None)
 
     def read(self) -> DataFrame:
-        written = storage.versions(self.spark, self.folder)
-        if not written:
+        full, changes = storage.versions(self.spark, self.folder), storage.versions(self.spark, self.changes)
+        start = max(full, default=-1)
+        paths = [full[start]] if full else []
+        paths += [path for batch, path in changes.items() if batch > start]
+        if not paths:
             return self.spark.createDataFrame([], "station string, day date, departures bigint, arrivals bigint")
-        return self.spark.read.parquet(written[max(written)])
+        return (self.spark.read.parquet(*paths).groupBy("station", "day")
+                .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+                .where((F.col("departures") != 0) | (F.col("arrivals") != 0)))
 
     def merge(self, deltas: DataFrame, batch_id: int) -> None:
         """Add one micro-batch's deltas; a batch id at or below the committed one is skipped."""
         latest = self.latest()
         if latest is not None and batch_id <= latest:
             return
-        summed = deltas.groupBy("station", "day").agg(F.sum("d_dep").alias("d_dep"), F.sum("d_arr").alias("d_arr"))
-        cur = self.read()
-        merged = (cur.join(summed, ["station", "day"], "full")
-                  .select("station", "day",
-                          (F.coalesce("departures", F.lit(0)) + F.coalesce("d_dep", F.lit(0))).cast("bigint").alias("departures"),
-                          (F.coalesce("arrivals", F.lit(0)) + F.coalesce("d_arr", F.lit(0))).cast("bigint").alias("arrivals"))
-                  .where((F.col("departures") != 0) | (F.col("arrivals") != 0)))
-        storage.write_table(merged, storage.new_version(self.folder, batch_id))
-
+        summed = deltas.groupBy("station", "day").agg(F.sum("d_dep").alias("departures"), F.sum("d_arr").alias("arrivals"))
+        storage.write_table(summed, storage.new_version(self.changes, batch_id))
+        if batch_id % CHANGES_KEPT == CHANGES_KEPT - 1:
+            storage.write_table(self.read(), storage.new_version(self.folder, batch_id))
 
-def start_station_day_counts(spark: SparkSession, trip_rows_dir: str, schema, usable_files: DataFrame,
-                             folder: str, available_now: bool = True, max_files_per_trigger: int | None = None,
-                             file_glob: str | None = None):
-    """Start the stream over Parquet trip rows landing in ``trip_rows_dir``.
 
-    Returns (StreamingQuery, CountsTable).  ``file_glob`` restricts which file
-    names in the folder are read.  ``folder`` holds the stream checkpoint and
-    the counts table.  With ``available_now`` the query processes what is
-    there and stops; otherwise it runs every minute.
-    """
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+def trip_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+    """Parquet trip rows as they land in ``folder``; ``file_glob`` restricts which file names are read."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    rows = reader.parquet(trip_rows_dir)
-    table = CountsTable(spark, f"{folder.rstrip('/')}/counts")
-    writer = (ride_deltas(complete_rides(rows, usable_files)).writeStream
-              .option("checkpointLocation", f"{folder.rstrip('/')}/checkpoint")
+    return reader.parquet(folder)
+
+
+def keep_counts(deltas: DataFrame, folder: str, available_now: bool = True) -> tuple[StreamingQuery, CountsTable]:
+    """Start adding a stream of count changes to the counts table under ``folder``, which also holds the stream's checkpoint.
+
+    With ``available_now`` the query processes what is there and stops;
+    otherwise it runs every minute.
+    """
+    table = CountsTable(deltas.sparkSession, f"{folder.rstrip('/')}/counts")
+    writer = (deltas.writeStream.outputMode("append").option("checkpointLocation", f"{folder.rstrip('/')}/checkpoint")
               .foreachBatch(lambda df, bid: table.merge(df, bid)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(), table
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep the state of streams on local disk, backed by the checkpoint, unless the session says otherwise."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
+def start_station_day_counts(spark: SparkSession, trip_rows_dir: str, schema, usable_files: DataFrame,
+                             folder: str, available_now: bool = True, max_files_per_trigger: int | None = None,
+                             file_glob: str | None = None) -> tuple[StreamingQuery, CountsTable]:
+    """Start the stream over Parquet trip rows landing in ``trip_rows_dir``; see ``trip_stream`` and ``keep_counts``."""
+    use_disk_state(spark)
+    rows = trip_stream(spark, trip_rows_dir, schema, max_files_per_trigger, file_glob)
+    return keep_counts(ride_deltas(complete_rides(rows, usable_files)), folder, available_now)

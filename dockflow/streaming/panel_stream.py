@@ -50,24 +50,31 @@ def keyed_trips(rides: DataFrame, legacy: DataFrame) -> DataFrame:
     return modern.unionByName(older)
 
 
-class FirstRow(StatefulProcessor):
-    """Count changes of one trip as its first row is found or replaced."""
+def first_row() -> StatefulProcessor:
+    """A processor that gives the count changes of one trip as its first row is found or replaced.
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.counted = handle.getValueState("counted", _COUNTED)
+    Its class is made here because Spark also loads it in a process that knows
+    no shipped packages; a class made in a function travels with its code.
+    """
+
+    class FirstRow(StatefulProcessor):
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.counted = handle.getValueState("counted", _COUNTED)
+
+        def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+            first = min(((r.source_file, r.line_no, r.start_station, r.start_day, r.end_station, r.end_day) for r in rows), key=lambda r: r[:2])
+            old = self.counted.get()
+            if old is not None and tuple(old)[:2] <= first[:2]:
+                return
+            self.counted.update(first)
+            for (_, _, start_station, start_day, end_station, end_day), sign in ((first, 1), (old, -1)) if old is not None else ((first, 1),):
+                yield Row(station=start_station, day=start_day, d_dep=sign, d_arr=0)
+                yield Row(station=end_station, day=end_day, d_dep=0, d_arr=sign)
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        first = min(((r.source_file, r.line_no, r.start_station, r.start_day, r.end_station, r.end_day) for r in rows), key=lambda r: r[:2])
-        old = self.counted.get()
-        if old is not None and tuple(old)[:2] <= first[:2]:
-            return
-        self.counted.update(first)
-        for (_, _, start_station, start_day, end_station, end_day), sign in ((first, 1), (old, -1)) if old is not None else ((first, 1),):
-            yield Row(station=start_station, day=start_day, d_dep=sign, d_arr=0)
-            yield Row(station=end_station, day=end_day, d_dep=0, d_arr=sign)
+        def close(self) -> None:
+            """Nothing is held beside the state."""
 
-    def close(self) -> None:
-        """Nothing is held beside the state."""
+    return FirstRow()
 
 
 def start_panel_stream(trip_rows: DataFrame, legacy_rows: DataFrame, usable_files: DataFrame, folder: str,
@@ -82,5 +89,5 @@ def start_panel_stream(trip_rows: DataFrame, legacy_rows: DataFrame, usable_file
     use_disk_state(spark)
     ship_package(spark)
     trips = keyed_trips(complete_rides(trip_rows, usable_files), complete_legacy_trips(legacy_rows, usable_files))
-    changes = trips.groupBy("trip").transformWithState(FirstRow(), _CHANGES, "append", "none")
+    changes = trips.groupBy("trip").transformWithState(first_row(), _CHANGES, "append", "none")
     return keep_counts(changes, folder, available_now)

@@ -10,6 +10,7 @@ are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 import numpy as np
@@ -26,7 +27,7 @@ from .texts import map_texts
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 BITS = 64
-# Parts of the fingerprint, one of which is left out when looking for possible neighbours.
+# Parts of the fingerprint; neighbours are looked for by the bits outside one of them.
 PARTS = 3
 
 
@@ -59,55 +60,88 @@ def _signed(mask: int) -> int:
     return mask - (1 << BITS) if mask >> (BITS - 1) else mask
 
 
-def _flipped(fingerprint: str, masks: list[int]) -> Column:
-    """The fingerprint with the bits of each mask flipped, one row per mask."""
-    return F.explode(F.transform(F.lit([_signed(m) for m in masks]), lambda m: F.col(fingerprint).bitwiseXOR(m)))
+def _edges(part: int) -> tuple[int, int]:
+    return BITS * part // PARTS, BITS * (part + 1) // PARTS
 
 
-def _single() -> list[int]:
-    return [0] + [1 << i for i in range(BITS)]
+def _part_keys(part: int) -> Column:
+    """The bits outside one part, as they are (``flip`` 0) and with each single one flipped."""
+    low, high = _edges(part)
+    inside = sum(1 << b for b in range(low, high))
+    outside = F.lit(_signed(((1 << BITS) - 1) ^ inside))
+    flips = F.lit([0] + [_signed(1 << b) for b in range(BITS) if not inside >> b & 1])
+    return F.transform(flips, lambda m, i: F.struct(F.lit(part).cast("tinyint").alias("part"), F.col("fp").bitwiseXOR(m).bitwiseAND(outside).alias("key"),
+                                                    i.cast("tinyint").alias("flip")))
 
 
-def _double() -> list[int]:
-    """Two flips within one half: of any three bits, two lie in the same half, and the third is left to the other side."""
-    half = BITS // 2
-    return [1 << i | 1 << j for start in (0, half) for i, j in combinations(range(start, start + half), 2)]
+def _halves(part: int) -> tuple[range, range]:
+    low, high = _edges(part)
+    return range(low, (low + high) // 2), range((low + high) // 2, high)
 
 
-def _part_keys(part: int, low: int, high: int) -> Column:
-    """The bits outside [low, high), as they are and with each single one flipped."""
-    inside = sum(1 << b for b in range(low, high))
-    outside = F.lit(_signed(((1 << BITS) - 1) ^ inside))
-    flips = F.lit([0] + [_signed(1 << b) for b in range(BITS) if not inside >> b & 1])
-    return F.transform(flips, lambda m: F.struct(F.lit(part).cast("tinyint").alias("part"), F.col("fp").bitwiseXOR(m).bitwiseAND(outside).alias("key")))
+def _own_bits(half: int | None = None) -> Column:
+    """The fingerprint's bits inside the part, or inside one half of it."""
+    masks = [_signed(sum(1 << b for b in (range(*_edges(part)) if half is None else _halves(part)[half]))) for part in range(PARTS)]
+    return F.col("fp").bitwiseAND(F.get(F.lit(masks), F.col("part")))
 
 
 def _possible(fingerprints: DataFrame) -> DataFrame:
-    """Fingerprints that agree with another one outside one part of the bits, but for one flip on either side.
+    """Fingerprints that may have a neighbour, with the bits outside a ``part`` that they share with it (``key``).
 
-    Three differing bits either all lie in one part or leave at most two
-    outside some part, so no neighbour is missed.  Most fingerprints end here.
+    They agree with another fingerprint there but for one flip on either side,
+    and in one ``half`` of the part; or they agree there in full (``half`` 2).
+    Most fingerprints end here, and each makes the same small number of keys.
+    Keys at which all have flipped the same bit say no more than the plain ones;
+    of the others, ``first`` marks those with the lowest flip.
+    """
+    flips = [F.min("flip").alias("least"), F.max("flip").alias("most")]
+    spread = fingerprints.select("fp", F.inline(F.concat(*(_part_keys(part) for part in range(PARTS)))))
+    shared = materialize(spread.groupBy("part", "key").agg(*flips, F.count_if(F.col("flip") == 0).alias("plain"))
+                         .where("least < most or plain > 1").drop("least", "most"), "shared-keys")
+    near = materialize(join_small(spread, shared, ["part", "key"]), "near-keys")
+    halved = near.select("fp", "part", "key", "flip", F.posexplode(F.array(_own_bits(0), _own_bits(1))).alias("half", "bits"))
+    places = ["part", "key", "half", "bits"]
+    agreeing = materialize(halved.groupBy(*places).agg(*flips).where("least < most").drop("most"), "shared-halves")
+    found = join_small(halved, agreeing, places).select("fp", "part", "key", "half", (F.col("flip") == F.col("least")).alias("first"))
+    alike = near.where("flip = 0 and plain > 1").select("fp", "part", "key", F.lit(2).alias("half"), F.lit(False).alias("first"))
+    return materialize(found.union(alike), "possible-neighbours")
+
+
+def _variants(centres: bool) -> Column:
+    """Fingerprints near this one that agree with others outside the part, one row each.
+
+    Centres are at most one flip away and the others reach them by two.  Where
+    one half of the part agrees, a single flip may lie in the other half.  Where
+    all bits outside agree, three flips lie inside, two of them in the same half.
     """
-    edges = [BITS * i // PARTS for i in range(PARTS + 1)]
-    keys = F.concat(*(_part_keys(part, edges[part], edges[part + 1]) for part in range(PARTS)))
-    spread = fingerprints.select("fp", F.inline(keys))
-    shared = materialize(spread.groupBy("part", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "shared-keys")
-    return materialize(join_small(spread, shared, ["part", "key"], "left_semi").select("fp").distinct(), "possible-neighbours")
+    flipped = lambda bits, n: [_signed(sum(1 << b for b in chosen)) for chosen in combinations(bits, n)]
+    masks = []
+    for part in range(PARTS):
+        first, second = _halves(part)
+        masks += [[0], [0], flipped(range(*_edges(part)), 1)] if centres else \
+            [[0, *flipped(second, 1)], [0, *flipped(first, 1)], flipped(first, 2) + flipped(second, 2)]
+    made = F.get(F.lit(masks), F.col("part") * 3 + F.col("half"))
+    return F.explode(F.transform(made, _own_bits().bitwiseOR(F.col("key")).bitwiseXOR)).alias("variant")
 
 
 def _spread(fingerprints: DataFrame) -> DataFrame:
-    """Small rows over all shuffle partitions, since each becomes hundreds of variants."""
-    return fingerprints.select("fp").repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
+    """Small rows over all shuffle partitions, since each becomes many variants."""
+    return fingerprints.repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
 
 
 def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
-    """Edges (a, b) between distinct ``fp`` that connect exactly those within three bits of each other, directly or by others."""
-    possible = _spread(_possible(_spread(fingerprints)))
-    near = materialize(possible.select("fp", _flipped("fp", _single()).alias("variant"))
-                       .groupBy("variant").agg(F.min("fp").alias("centre")), "variants")
-    arriving = possible.select("fp", _flipped("fp", _single() + _double()).alias("variant"))
+    """Edges (a, b) between distinct ``fp`` that connect exactly those within three bits of each other, directly or by others.
+
+    Of three differing bits, either one part holds a single one, and the two
+    others are one flip outside it on each side, or one part holds all, and the
+    bits outside agree.  So variants are made only where the bits outside a part
+    are shared, by flips inside it, and no neighbour is missed.
+    """
+    possible = _spread(_possible(_spread(fingerprints.select("fp"))))
+    near = materialize(possible.select("fp", _variants(centres=True)).groupBy("variant").agg(F.min("fp").alias("centre")), "variants")
     # The planner takes the many variants for as small as the fingerprints, and would broadcast them.
-    return arriving.join(near.hint("merge"), "variant").where("fp <> centre").select(F.col("fp").alias("a"), F.col("centre").alias("b")).distinct()
+    return possible.where("not first").select("fp", _variants(centres=False)).join(near.hint("merge"), "variant").where("fp <> centre") \
+        .select(F.col("fp").alias("a"), F.col("centre").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:

@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import materialize
 from .fm_index import FMIndex
-from .texts import fold_words, map_texts
+from .texts import fold_words, map_texts, quoted
 
 WINDOW = 10
 # Evaluation text held by the driver and by each task at a time.
@@ -29,6 +28,8 @@ _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
 # Column of the spans found so far.
 _FOUND = "__found"
+# Column of the texts while blocks of items are searched one after the other.
+_TEXT = "__searched"
 
 FIELDS = [
     T.StructField("n_words", T.LongType()),
@@ -105,6 +106,20 @@ class PhraseSearch:
             yield int(docs[i]), start, start + int(size[i]), self.groups[group[i]][1][phrase[i]]
 
 
+class PhraseFindings:
+    """What one block of items finds in each text, together with the findings of earlier blocks."""
+
+    def __init__(self, search: PhraseSearch):
+        self.search = search
+
+    def __call__(self, texts: list[bytes | None], spans: pa.Array | None = None, items: pa.Array | None = None) -> list:
+        n_words, found, names = self.search(texts)
+        if spans is not None and items is not None:
+            found = [merged_spans(old + new) for old, new in zip(spans.to_pylist(), found, strict=True)]
+            names = [sorted({*old, *new}) for old, new in zip(items.to_pylist(), names, strict=True)]
+        return [n_words, found, names]
+
+
 class PhraseSpans:
     """Removal spans of one block of items, merged with those that earlier blocks found in the same texts."""
 
@@ -173,26 +188,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     ``spans`` (word ranges [start, end) covered by windows, merged) and
     ``items`` (sorted ids of the items found).  A null or empty text has no
     words; items without words are never found; items without an id mark
-    spans but are not listed.  Several blocks of items are searched one after
-    the other and their spans merged by document id, so ids must then be unique.
+    spans but are not listed.  Each row is judged on its own,
+    so ids may be null or repeated, however many blocks of items there are.
     """
-    blocks = item_blocks(benchmark, item_col, item_text_col, block_bytes)
-    found = [map_texts(docs, PhraseSearch(b, window), FIELDS, [id_col], text_col) for b in blocks]
-    if len(found) == 1:
-        return found[0]
-    every = materialize(found[0], "contamination")
-    for other in found[1:]:
-        every = every.unionByName(materialize(other, "contamination"))
-    merged = every.groupBy(id_col).agg(
-        F.max("n_words").alias("n_words"),
-        F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    joined = F.aggregate("spans", F.expr("cast(array() as array<struct<start:bigint,end:bigint>>)"), lambda done, s: F.when(
-        (F.size(done) > 0) & (F.element_at(done, -1)["end"] >= s["start"]),
-        F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
-            F.element_at(done, -1)["start"].alias("start"), F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end"))))
-    ).otherwise(F.concat(done, F.array(s))))
-    return merged.withColumn("spans", F.when(F.size("spans") > 0, joined).otherwise(F.col("spans")))
+    rows = docs.select(F.col(quoted(id_col)), F.col(quoted(text_col)).alias(_TEXT))
+    earlier: tuple[str, ...] = ()
+    *others, last = item_blocks(benchmark, item_col, item_text_col, block_bytes)
+    for block in others:
+        rows = map_texts(rows, PhraseFindings(PhraseSearch(block, window)), FIELDS, [id_col, _TEXT], _TEXT, also=earlier)
+        earlier = ("spans", "items")
+    return map_texts(rows, PhraseFindings(PhraseSearch(last, window)), FIELDS, [id_col], _TEXT, also=earlier)
 
 
 def remove_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",

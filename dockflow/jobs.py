@@ -356,6 +356,24 @@ def weather_adjusted_rates(spark: SparkSession, folder: str) -> DataFrame:
     return fit.rates
 
 
+def held_out_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the two rate models better predicts station-days it has not seen."""
+    from .operators import model_comparison
+    return model_comparison.held_out_model_comparison(model_frame(spark, folder))
+
+
+def station_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of constant rates of each station, cut where its arrivals or departures moved to another level."""
+    from .operators import shifts
+    return shifts.station_level_shifts(_panel(spark, folder))
+
+
+def station_id_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest id of each station that went by several ids one after the other."""
+    from .operators import id_history
+    return id_history.station_id_history(id_history.ids_in_use(_panel(spark, folder)))
+
+
 # -------------------------------------------------------------- end-to-end jobs
 
 def relocation_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +17,7 @@ from ..session import materialize
 from .texts import map_texts, quoted
 
 LONGEST_GRAM = 5
-# Documents learned from, and words and n-grams kept in the model, most frequent first.
+# Documents learned from, and words and n-grams kept in the model; languages take turns in choosing them.
 TRAINING_DOCUMENTS = 20_000
 MODEL_WORDS = 100_000
 MODEL_GRAMS = 100_000
@@ -36,11 +36,15 @@ def fit_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
 
     Learns from ``max_documents`` documents in a fixed pseudo-random order (all,
     if there are fewer); rows without a text or language teach nothing.  The
-    model holds at most ``max_words`` words and ``max_grams`` n-grams.
+    model holds at most ``max_words`` words and ``max_grams`` n-grams.  Each
+    language has an equal share of the three, and what a small one leaves goes to
+    the others, so a rare language is learned as well as a common one.
     """
     known = docs.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(text_col)).alias("text"),
                         F.col(quoted(lang_col)).alias("lang")).where("text is not null and lang is not null")
-    chosen = known.select("id").orderBy(F.xxhash64("id"), "id").limit(max_documents).distinct()
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
+    chosen = known.select("id", turn.alias("turn")).where(F.col("turn") <= max_documents).orderBy("turn", F.xxhash64("id"), "id").limit(max_documents) \
+        .select("id").distinct()
     words = known.join(F.broadcast(chosen), "id") \
         .select("lang", F.explode(F.split(F.lower("text"), _BREAKS)).alias("word")).where("word <> ''") \
         .groupBy("lang", "word").agg(F.count("*").alias("n"))
@@ -57,12 +61,13 @@ def fit_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
 
 
 def _log_frequencies(counts: DataFrame, unit: str, languages: list[str], most: int) -> dict[str, np.ndarray]:
-    """The ``most`` frequent units with their smoothed log-frequency in each language."""
+    """The most frequent units of every language, ``most`` in all, with their smoothed log-frequency in each language."""
     if not languages:
         return {}
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    top = counts.groupBy(unit).agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"), F.sum("n").alias("n")) \
-        .orderBy(F.desc("n"), unit).limit(most)
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), unit))
+    chosen = counts.select(unit, turn.alias("turn")).where(F.col("turn") <= most).groupBy(unit).agg(F.min("turn").alias("turn")).orderBy("turn", unit).limit(most)
+    top = counts.join(chosen, unit).groupBy(unit).agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
     size = np.array([totals[x] for x in languages], float)
     return {r[unit]: np.log((np.array([r["by_lang"].get(x, 0) for x in languages]) + 0.1) / (size + 0.1 * most)) for r in top.collect()}
 

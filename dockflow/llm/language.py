@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.joins import join_small
 from ..session import materialize
 from .texts import map_texts, quoted
 
@@ -42,8 +43,13 @@ def fit_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     """
     known = docs.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(text_col)).alias("text"),
                         F.col(quoted(lang_col)).alias("lang")).where("text is not null and lang is not null")
+    # Of a common language some twice as many documents as the model can take are drawn
+    # first, so that no task has to rank all of them.
+    sizes = known.groupBy("lang").count().select(F.col("lang").alias("__lang"), (2.0 * max_documents / F.col("count")).alias("share"))
+    drawn = join_small(known.select("id", "lang"), materialize(sizes, "language-sizes"), F.col("lang") == F.col("__lang")) \
+        .where(F.pmod(F.xxhash64(F.lit("draw"), "id"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = known.select("id", turn.alias("turn")).where(F.col("turn") <= max_documents).orderBy("turn", F.xxhash64("id"), "id").limit(max_documents) \
+    chosen = drawn.select("id", turn.alias("turn")).where(F.col("turn") <= max_documents).orderBy("turn", F.xxhash64("id"), "id").limit(max_documents) \
         .select("id").distinct()
     words = known.join(F.broadcast(chosen), "id") \
         .select("lang", F.explode(F.split(F.lower("text"), _BREAKS)).alias("word")).where("word <> ''") \

@@ -410,6 +410,12 @@ def overnight_stock_range(spark: SparkSession, folder: str) -> DataFrame:
     return stock.overnight_stock_range(trip_stages(spark, folder).clean, tbl.read_table(spark, folder, "station_capacity"))
 
 
+def midnight_stock_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """The stock at midnight with which the fewest trip starts and ends fail at each station."""
+    from .operators import stock
+    return stock.midnight_stock_targets(trip_stages(spark, folder).clean, tbl.read_table(spark, folder, "station_capacity"))
+
+
 def observed_relocations(spark: SparkSession, folder: str) -> DataFrame:
     """Moves of bikes between trips that the trips of the legacy layout reveal, since only they name the bike."""
     from .functions.ids import is_missing

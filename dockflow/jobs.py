@@ -454,6 +454,15 @@ def overnight_rebalancing_plan(spark: SparkSession, folder: str) -> DataFrame:
     return rebalancing.rebalancing_plan(spark.read.parquet(path))
 
 
+def trip_flow_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """A few typical flows that the trips between all pairs of stations break down into."""
+    from pyspark.sql import functions as F
+
+    from .operators import flow_patterns
+    pairs = trip_stages(spark, folder).clean.groupBy("start_station", "end_station").agg(F.count("*").alias("trips"))
+    return flow_patterns.trip_flow_patterns(pairs)
+
+
 def net_flow_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """How well each month's daily net flows were forecast from earlier days, by the model and by simple baselines."""
     from .operators import backtest

@@ -11,6 +11,8 @@ from .texts import quoted
 
 MAX_EPOCHS = 3.0
 SEED = 17
+# A source's words are near enough to their target at this share of it.
+CLOSE = 0.005
 # Documents get a random place of 63 bits; the upper 12 name one of 4,096 ranges, by
 # which the end of a source's fractional repetition is found.
 _RANGE_SHIFT = 51
@@ -42,44 +44,72 @@ def water_filling(sources: DataFrame, max_epochs: float = MAX_EPOCHS, total: flo
         level = higher
 
 
+def _fitting_documents(sized: DataFrame, plan: DataFrame) -> DataFrame:
+    """For each source, the stretches of the order whose documents add up to nearly ``rest`` words.
+
+    Documents are taken in order, and one that is too long for what is still
+    missing is passed over.  Each step goes on to the first that would not fit
+    any more: ``after`` and ``before`` are its ends, ``longest`` the words missing
+    at its beginning.  Large sources are done after one step.
+    """
+    same = F.col("__s").eqNullSafe(F.col("source"))
+    sized = sized.where("size > 0").withColumnRenamed("source", "__s")
+    missing = plan.select("source", "target", "rest", F.lit(-1).cast("long").alias("after")).where("rest > 0")
+    steps = None
+    while True:
+        fitting = join_small(sized, missing, same).where("order > after and size <= rest")
+        # At most 4,096 rows of each source, among them the range in which the step ends.
+        parts = materialize(fitting.groupBy("source", "part").agg(F.sum("size").alias("size")), "size-parts")
+        earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+        parts = parts.withColumn("earlier", F.coalesce(F.sum("size").over(earlier), F.lit(0))).select(F.col("source").alias("__p"), "part", "size", "earlier")
+        last = parts.join(missing, F.col("__p").eqNullSafe(F.col("source"))).where("earlier <= rest and earlier + size > rest")
+        last = materialize(last.select("source", "target", "rest", "after", F.col("part").alias("last_part"), "earlier"), "last-parts")
+        so_far = F.col("earlier") + F.sum("size").over(Window.partitionBy("source").orderBy("order"))
+        ends = join_small(sized, last, same & (F.col("part") == F.col("last_part"))).where("order > after and size <= rest").withColumn("so_far", so_far)
+        ends = ends.groupBy("source", "target", "rest", "after", "earlier").agg(
+            F.min(F.when(F.col("so_far") > F.col("rest"), F.col("order"))).alias("before"),
+            F.max(F.when(F.col("so_far") <= F.col("rest"), F.col("so_far"))).alias("taken"))
+        # Where no range holds the end, all that fits is taken.
+        own = missing.alias("m").join(ends.alias("e"), F.col("m.source").eqNullSafe(F.col("e.source")), "left").select(
+            "m.*", "e.before", F.coalesce("e.taken", "e.earlier").alias("taken"))
+        own = materialize(own, "mixture-steps")
+        step = own.select("source", F.struct("after", F.coalesce("before", F.lit((1 << 63) - 1)).alias("before"), F.col("rest").alias("longest")).alias("step"))
+        steps = step if steps is None else steps.union(step)
+        missing = own.where("before is not null").select("source", "target", (F.col("rest") - F.col("taken")).alias("rest"), F.col("before").alias("after")) \
+            .where((F.col("rest") >= 1) & (F.col("rest") > CLOSE * F.col("target")))
+        if missing.isEmpty():
+            return steps.groupBy("source").agg(F.collect_list("step").alias("steps"))
+
+
 def mixture(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
             max_epochs: float = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``, how often the mixture takes each document.
 
     ``weights`` has one row (source, weight) for each source, null included.
     Whole repetitions take all documents of a source; the fraction that is left
-    takes those first in a seeded pseudo-random order, up to half a document
-    from the target.  The same rows and seed give the same mixture.  Texts
-    without words have size 0; columns of these names are replaced.
+    takes documents in a seeded pseudo-random order, passing over those too long
+    for what is missing.  Above one half, the documents to leave out are chosen
+    that way, so there are always short ones to come close with.  The same rows
+    and seed give the same mixture.  Texts without words have size 0; columns
+    of these names are replaced.
     """
     order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(quoted(id_col)), F.col(quoted(text_col))), 1)
     sized = materialize(docs.select(F.col(quoted(source_col)).alias("source"), text_size(F.col(quoted(text_col))).alias("size"),
                                     order.alias("order"))
                         .withColumn("part", F.shiftright("order", _RANGE_SHIFT)), "text-sizes")
-    parts = materialize(sized.groupBy("source", "part").agg(F.sum("size").alias("size")), "size-parts")
-    by_source = parts.groupBy("source").agg(F.sum("size").alias("size")).alias("s") \
+    by_source = sized.groupBy("source").agg(F.sum("size").alias("size")).alias("s") \
         .join(weights.alias("w"), F.col("s.source").eqNullSafe(F.col("w.source"))).select("s.*", F.col("w.weight").cast("double").alias("weight"))
     plan = water_filling(materialize(by_source, "source-sizes"), max_epochs)
     epochs = F.coalesce(F.col("target") / F.nullif(F.col("size"), F.lit(0)), F.lit(0.0))
-    plan = materialize(plan.select("source", F.col("size").alias("source_size"), "target", F.floor(epochs).alias("whole"),
-                                   ((epochs - F.floor(epochs)) * F.col("size")).alias("rest")), "source-targets")
-    # At most 4,096 rows of each source: the range in which the fraction ends.
-    before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    last = join_small(parts.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0))).withColumnRenamed("source", "__s"),
-                      plan, F.col("__s").eqNullSafe(F.col("source"))) \
-        .where("before < rest and before + size >= rest").select("source", "part", "before", "rest")
-    last = materialize(last, "last-parts")
-    running = Window.partitionBy("__s").orderBy("order")
-    cut = join_small(sized.select(F.col("source").alias("__s"), F.col("part").alias("__p"), "order", F.col("size").alias("n")), last,
-                     F.col("__s").eqNullSafe(F.col("source")) & (F.col("__p") == F.col("part"))) \
-        .withColumn("middle", F.col("before") + F.sum("n").over(running) - F.col("n") / 2).where("middle < rest") \
-        .groupBy("source").agg(F.max("order").alias("cut"))
-    # Without a document of that range, the fraction ends right before it.
-    ends = last.alias("l").join(cut.alias("c"), F.col("l.source").eqNullSafe(F.col("c.source")), "left") \
-        .select(F.col("l.source").alias("__e"), F.coalesce("c.cut", F.shiftleft(F.col("l.part"), _RANGE_SHIFT) - 1).alias("cut"))
-    plan = materialize(plan.join(ends, F.col("source").eqNullSafe(F.col("__e")), "left").select(
-        F.col("source").alias("__source"), "source_size", "target", "whole", F.coalesce("cut", F.lit(-1)).alias("__cut")), "mixture-plan")
+    plan = plan.select("source", F.col("size").alias("source_size"), "target", F.floor(epochs).alias("whole"), (epochs - F.floor(epochs)).alias("part"))
+    leave = F.col("part") > 0.5
+    plan = materialize(plan.select("source", "source_size", "target", "whole", leave.alias("__leave"),
+                                   (F.when(leave, 1 - F.col("part")).otherwise(F.col("part")) * F.col("source_size")).alias("rest")), "source-targets")
+    steps = _fitting_documents(sized, plan).withColumnRenamed("source", "__e")
+    plan = materialize(plan.join(steps, F.col("source").eqNullSafe(F.col("__e")), "left").select(
+        F.col("source").alias("__source"), "source_size", "target", "whole", "__leave", F.col("steps").alias("__steps")), "mixture-plan")
     kept = [quoted(c) for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
+    own_size = text_size(F.col(quoted(text_col)))
+    chosen = F.coalesce(F.exists("__steps", lambda s: (order > s["after"]) & (order < s["before"]) & (own_size <= s["longest"])), F.lit(False))
     return join_small(docs.select(*kept), plan, F.col(quoted(source_col)).eqNullSafe(F.col("__source"))) \
-        .select(*kept, text_size(F.col(quoted(text_col))).alias("size"), "source_size", "target",
-                (F.col("whole") + (order <= F.col("__cut")).cast("int")).cast("int").alias("copies"))
+        .select(*kept, own_size.alias("size"), "source_size", "target", (F.col("whole") + (chosen != F.col("__leave")).cast("int")).cast("int").alias("copies"))

@@ -186,3 +186,16 @@ def test_only_decimal_text_is_a_coordinate(spark):
     df = spark.createDataFrame(rows, "source_file string, line_no int, month string, start_station_id string, end_station_id string, start_lat string, start_lng string")
     got = ing.clean_trips(df.withColumns({"start_ts": F.lit("2023-01-01").cast("timestamp_ntz"), "end_ts": F.lit("2023-01-01").cast("timestamp_ntz")}))
     assert [r.lat for r in got.orderBy("line_no").collect()] == [40.7, 40.7, -70.0, 0.5] + [None] * 8
+
+
+@pytest.mark.parametrize("size", ["16m", "128MB", "134217728b", "1048576"])
+def test_small_tables_are_spread_whatever_the_unit_of_the_split_size(spark, tmp_path, size):
+    from dockflow.sources.tables import spread_small_input
+    spark.range(100).coalesce(1).write.parquet(str(tmp_path / "table"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    try:
+        spread = spread_small_input(spark.read.parquet(str(tmp_path / "table")))
+        assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and spread.count() == 100
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

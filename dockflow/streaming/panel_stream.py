@@ -1,29 +1,22 @@
 """Station-day counts of both trip layouts, kept current from two streams of raw rows.
 
 A trip is known by its ride id or, in the older layout, by bike, both times and
-both stations.  Spark keeps one state per trip: where the row stands that it
-counts by, and what it counts for.  A ride's first complete row in file order
-decides, so when an earlier one arrives late, the old counts are taken back.
-Rows of the older layout that agree in all fields count the same, so for them
-the first to arrive is as good as any.
+both stations.  A ride's first complete row in file order decides, so when an
+earlier one arrives late, the old counts are taken back.  Rows of the older
+layout that agree in all fields count the same, so for them the first to arrive
+is as good as any.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.ids import canonical_station_id, is_missing, null_if_missing
 from ..functions.times import lenient_timestamp
 from ..operators.joins import join_small
-from ..session import ship_package
-from .station_counts import CountsTable, complete_rides, keep_counts, use_disk_state
-
-_COUNTED = "source_file string, line_no long, start_station string, start_day date, end_station string, end_day date"
-_CHANGES = "station string, day date, d_dep long, d_arr long"
+from .station_counts import CountsTable, complete_rides, keep_counts
 
 
 def complete_legacy_trips(rows: DataFrame, usable_files: DataFrame) -> DataFrame:
@@ -40,43 +33,18 @@ def complete_legacy_trips(rows: DataFrame, usable_files: DataFrame) -> DataFrame
 def keyed_trips(rides: DataFrame, legacy: DataFrame) -> DataFrame:
     """Complete rows of both layouts with one ``trip`` key.
 
-    The key names its fields and leaves out missing ones, so keys of the two
-    layouts never meet and missing bikes equal each other.
+    A field that a layout's trips are not told apart by is null in the key, and
+    the older layout always has times, so keys of the two layouts never meet.
     """
     counted = ["start_station", "start_day", "end_station", "end_day"]
-    modern = rides.select(F.to_json(F.struct("ride_id")).alias("trip"), "source_file", "line_no", *counted)
-    older = legacy.select(F.to_json(F.struct("bike", "start", "end", "start_station", "end_station")).alias("trip"),
+    fields = {"ride_id": "string", "bike": "string", "start": "timestamp_ntz", "end": "timestamp_ntz", "from": "string", "to": "string"}
+    key = lambda **known: F.struct(*(known.get(f, F.lit(None)).cast(kind).alias(f) for f, kind in fields.items())).alias("trip")
+    modern = rides.select(key(ride_id=F.col("ride_id")), "source_file", "line_no", *counted)
+    older = legacy.select(key(bike=F.col("bike"), start=F.col("start"), end=F.col("end"), **{"from": F.col("start_station"), "to": F.col("end_station")}),
                           F.lit("").alias("source_file"), F.lit(0).cast("long").alias("line_no"), *counted)
     return modern.unionByName(older)
 
 
-def first_row() -> StatefulProcessor:
-    """A processor that gives the count changes of one trip as its first row is found or replaced.
-
-    Its class is made here because Spark also loads it in a process that knows
-    no shipped packages; a class made in a function travels with its code.
-    """
-
-    class FirstRow(StatefulProcessor):
-        def init(self, handle: StatefulProcessorHandle) -> None:
-            self.counted = handle.getValueState("counted", _COUNTED)
-
-        def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-            first = min(((r.source_file, r.line_no, r.start_station, r.start_day, r.end_station, r.end_day) for r in rows), key=lambda r: r[:2])
-            old = self.counted.get()
-            if old is not None and tuple(old)[:2] <= first[:2]:
-                return
-            self.counted.update(first)
-            for (_, _, start_station, start_day, end_station, end_day), sign in ((first, 1), (old, -1)) if old is not None else ((first, 1),):
-                yield Row(station=start_station, day=start_day, d_dep=sign, d_arr=0)
-                yield Row(station=end_station, day=end_day, d_dep=0, d_arr=sign)
-
-        def close(self) -> None:
-            """Nothing is held beside the state."""
-
-    return FirstRow()
-
-
 def start_panel_stream(trip_rows: DataFrame, legacy_rows: DataFrame, usable_files: DataFrame, folder: str,
                        available_now: bool = True) -> tuple[StreamingQuery, CountsTable]:
     """Start counting the raw rows of two streams into one table under ``folder``.
@@ -85,9 +53,5 @@ def start_panel_stream(trip_rows: DataFrame, legacy_rows: DataFrame, usable_file
     dealt into batches.  A restart on the same folder goes on where the last run
     ended.
     """
-    spark = trip_rows.sparkSession
-    use_disk_state(spark)
-    ship_package(spark)
     trips = keyed_trips(complete_rides(trip_rows, usable_files), complete_legacy_trips(legacy_rows, usable_files))
-    changes = trips.groupBy("trip").transformWithState(first_row(), _CHANGES, "append", "none")
-    return keep_counts(changes, folder, available_now)
+    return keep_counts(trips, folder, available_now)

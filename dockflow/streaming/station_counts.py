@@ -1,33 +1,29 @@
 """Station-day departure and arrival counts kept current from a stream of trip rows.
 
-Each ride counts once, through its complete row with the smallest
-(source_file, line_no), whatever order rows arrive in.  The state per ride is
-its current best row, kept by ``applyInPandasWithState`` in the checkpointed
-state store; when a better row arrives the ride's old contribution is
-retracted (-1) and the new one added (+1).  Each micro-batch's deltas are
-summed per (station, day) and added to the counts table; a batch id already
-committed is skipped, so a restart replays nothing twice.
+Each trip counts once, through its complete row with the smallest
+(source_file, line_no), whatever order rows arrive in.  Spark's streaming
+aggregation keeps that row for every trip in the checkpointed state store.
+Each micro-batch adds the trips whose row is new to the counts table.  Where a
+row replaces one of an earlier batch, the old one is looked up in the state as
+that batch left it, and taken back.  A batch id already committed is skipped,
+so a restart replays nothing twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.ids import canonical_station_id, is_missing
 from ..functions.times import lenient_timestamp
 from ..operators.joins import join_small
 from ..plans import storage
-from ..session import ship_package
+from ..session import discard, materialize
 
 COUNT_COLUMNS = ["station", "day", "departures", "arrivals"]
-_STATE_SCHEMA = "src string, line long, s_station string, s_day date, e_station string, e_day date"
-_DELTA_SCHEMA = "station string, day date, d_dep long, d_arr long"
+_COUNTED = ["start_station", "start_day", "end_station", "end_day"]
 
 
 def complete_rides(rows: DataFrame, usable_files: DataFrame) -> DataFrame:
@@ -57,29 +53,23 @@ def station_day_counts_batch(complete: DataFrame) -> DataFrame:
             .agg(F.sum("dep").cast("bigint").alias("departures"), F.sum("arr").cast("bigint").alias("arrivals")))
 
 
-def _best_row(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = state.get if state.exists else None
-    old = best
-    for b in batches:
-        for r in b.itertuples(index=False):
-            cand = (r.source_file, int(r.line_no), r.start_station, r.start_day, r.end_station, r.end_day)
-            if best is None or (cand[0], cand[1]) < (best[0], best[1]):
-                best = cand
-    if best is None or (old is not None and (best[0], best[1]) == (old[0], old[1])):
-        return
-    state.update(best)
-    out = []
-    if old is not None:
-        out += [(old[2], old[3], -1, 0), (old[4], old[5], 0, -1)]
-    out += [(best[2], best[3], 1, 0), (best[4], best[5], 0, 1)]
-    yield pd.DataFrame(out, columns=["station", "day", "d_dep", "d_arr"])
+def first_rows(complete: DataFrame) -> DataFrame:
+    """The ``row`` by which each ``trip`` counts, whenever it is found or replaced.
+
+    ``late`` tells that the trip counted by another row before.  The time of a
+    micro-batch tells its rows from earlier ones; copies of a row keep the first.
+    """
+    now = F.unix_millis(F.current_timestamp())
+    row = F.struct("source_file", "line_no", "arrived", *_COUNTED)
+    return complete.withColumn("arrived", now).groupBy("trip").agg(F.min(row).alias("row"), F.min("arrived").alias("since")) \
+        .withColumn("now", now).where("row.arrived = now").select("trip", "row", (F.col("since") < F.col("now")).alias("late"))
 
 
-def ride_deltas(complete: DataFrame) -> DataFrame:
-    """Count changes (+1 / -1) as each ride's best complete row is found or replaced."""
-    ship_package(complete.sparkSession)
-    return complete.groupBy("ride_id").applyInPandasWithState(
-        _best_row, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def _changes(row: str, sign: int) -> Column:
+    """What adding (1) or taking back (-1) a trip's row changes, one row for each station and day."""
+    change = lambda side, departures, arrivals: F.struct(F.col(f"{row}.{side}_station").alias("station"), F.col(f"{row}.{side}_day").alias("day"),
+                                                         F.lit(departures).cast("long").alias("departures"), F.lit(arrivals).cast("long").alias("arrivals"))
+    return F.inline(F.array(change("start", sign, 0), change("end", 0, sign)))
 
 
 # So many micro-batches of changes are kept apart before they are summed into one table.
@@ -93,9 +83,10 @@ class CountsTable:
     counts are written in full, and readers add the later changes to them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, checkpoint: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.checkpoint = checkpoint
         self.changes = f"{self.folder}/changes"
 
     def latest(self) -> int | None:
@@ -113,16 +104,31 @@ class CountsTable:
                 .agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
                 .where((F.col("departures") != 0) | (F.col("arrivals") != 0)))
 
-    def merge(self, deltas: DataFrame, batch_id: int) -> None:
-        """Add one micro-batch's deltas; a batch id at or below the committed one is skipped."""
+    def merge(self, rows: DataFrame, batch_id: int) -> None:
+        """Count one micro-batch of ``first_rows``; a batch id at or below the committed one is skipped."""
         latest = self.latest()
         if latest is not None and batch_id <= latest:
             return
-        summed = deltas.groupBy("station", "day").agg(F.sum("d_dep").alias("departures"), F.sum("d_arr").alias("arrivals"))
-        storage.write_table(summed, storage.new_version(self.changes, batch_id))
+        # One pass over the batch, as each pass would update the state again; only late trips keep their name.
+        late = F.when(F.col("late"), F.struct("trip")).alias("late")
+        counts = [F.sum(c).alias(c) for c in ("departures", "arrivals")]
+        added = materialize(rows.select(late, _changes("row", 1)).groupBy("late", "station", "day").agg(*counts), "trip-changes")
+        changes = added.drop("late")
+        replaced = added.where("late is not null").select("late.trip").distinct()
+        if not replaced.isEmpty():
+            changes = changes.unionByName(self._state(batch_id - 1).join(replaced, F.col("known").eqNullSafe(F.col("trip"))).select(_changes("row", -1)))
+        storage.write_table(changes.groupBy("station", "day").agg(*counts), storage.new_version(self.changes, batch_id))
+        discard(added)
         if batch_id % CHANGES_KEPT == CHANGES_KEPT - 1:
             storage.write_table(self.read(), storage.new_version(self.folder, batch_id))
 
+    def _state(self, batch_id: int) -> DataFrame:
+        """The row by which each ``known`` trip counted after a micro-batch."""
+        state = self.spark.read.format("statestore").option("batchId", batch_id).load(self.checkpoint)
+        # The state names its values by their functions, which are alike.
+        value = T.StructType().add("row", state.schema["value"].dataType[0].dataType).add("since", "long")
+        return state.select(F.col("key.trip").alias("known"), F.col("value").cast(value)["row"].alias("row"))
+
 
 def trip_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
     """Parquet trip rows as they land in ``folder``; ``file_glob`` restricts which file names are read."""
@@ -134,15 +140,15 @@ def trip_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger:
     return reader.parquet(folder)
 
 
-def keep_counts(deltas: DataFrame, folder: str, available_now: bool = True) -> tuple[StreamingQuery, CountsTable]:
-    """Start adding a stream of count changes to the counts table under ``folder``, which also holds the stream's checkpoint.
+def keep_counts(trips: DataFrame, folder: str, available_now: bool = True) -> tuple[StreamingQuery, CountsTable]:
+    """Start counting a stream of complete rows with a ``trip`` key into the table under ``folder``, which also holds the stream's checkpoint.
 
     With ``available_now`` the query processes what is there and stops;
     otherwise it runs every minute.
     """
-    table = CountsTable(deltas.sparkSession, f"{folder.rstrip('/')}/counts")
-    writer = (deltas.writeStream.outputMode("append").option("checkpointLocation", f"{folder.rstrip('/')}/checkpoint")
-              .foreachBatch(lambda df, bid: table.merge(df, bid)))
+    use_disk_state(trips.sparkSession)
+    table = CountsTable(trips.sparkSession, f"{folder.rstrip('/')}/counts", f"{folder.rstrip('/')}/checkpoint")
+    writer = first_rows(trips).writeStream.outputMode("update").option("checkpointLocation", table.checkpoint).foreachBatch(table.merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(), table
 
@@ -158,6 +164,5 @@ def start_station_day_counts(spark: SparkSession, trip_rows_dir: str, schema, us
                              folder: str, available_now: bool = True, max_files_per_trigger: int | None = None,
                              file_glob: str | None = None) -> tuple[StreamingQuery, CountsTable]:
     """Start the stream over Parquet trip rows landing in ``trip_rows_dir``; see ``trip_stream`` and ``keep_counts``."""
-    use_disk_state(spark)
     rows = trip_stream(spark, trip_rows_dir, schema, max_files_per_trigger, file_glob)
-    return keep_counts(ride_deltas(complete_rides(rows, usable_files)), folder, available_now)
+    return keep_counts(complete_rides(rows, usable_files).withColumnRenamed("ride_id", "trip"), folder, available_now)

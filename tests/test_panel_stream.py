@@ -66,3 +66,5 @@ def test_late_and_repeated_rows_after_a_restart(spark, tmp_path):
         query.awaitTermination()
     got = {(r.station, r.day): (r.departures, r.arrivals) for r in table.read().collect()}
     assert got == plain_counts(modern, legacy)
+    plan = query._jsq.explainInternal(False)
+    assert "StateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan

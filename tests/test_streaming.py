@@ -81,3 +81,12 @@ def test_job_reads_a_table_of_part_files(spark, sf001):
         spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
     got = _collect(jobs.streaming_station_day_counts(spark, folder))
     assert got and got == _collect(jobs.streaming_station_day_counts(spark, sf001))
+
+
+def test_trips_are_told_apart_without_python(spark, usable, tmp_path):
+    """A Python call for each ride would set the pace of the whole stream."""
+    _write_parts(spark, str(tmp_path), PARTS[:1])
+    query, _ = start_station_day_counts(spark, str(tmp_path), SCHEMA, usable, str(tmp_path / "work"), file_glob="rows_*.parquet")
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "StateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan

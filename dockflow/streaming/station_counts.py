@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.ids import canonical_station_id, is_missing
+from ..functions.ids import canonical_station_id, null_if_missing
 from ..functions.times import lenient_timestamp
 from ..operators.joins import join_small
 from ..plans import storage
@@ -28,16 +28,13 @@ _COUNTED = ["start_station", "start_day", "end_station", "end_day"]
 
 def complete_rides(rows: DataFrame, usable_files: DataFrame) -> DataFrame:
     """Complete rows of usable files, each parsed on its own, with canonical ids and days."""
-    start, end = lenient_timestamp(F.col("started_at")), lenient_timestamp(F.col("ended_at"))
     usable = usable_files.select(F.col("file_path").alias("source_file"))
-    return (join_small(rows, usable, "source_file", "left_semi")
-            .where(start.isNotNull() & end.isNotNull()
-                   & ~is_missing(F.col("start_station_id")) & ~is_missing(F.col("end_station_id")))
-            .select("ride_id", "source_file", "line_no",
-                    canonical_station_id(F.col("start_station_id")).alias("start_station"),
-                    F.to_date(start).alias("start_day"),
-                    canonical_station_id(F.col("end_station_id")).alias("end_station"),
-                    F.to_date(end).alias("end_day")))
+    day = lambda c: F.to_date(lenient_timestamp(F.col(c)))
+    station = lambda c: canonical_station_id(null_if_missing(F.col(c)))
+    counted = [station("start_station_id"), day("started_at"), station("end_station_id"), day("ended_at")]
+    # Fields made by a generator are filtered as they are; those of a plain select would be parsed once more for the filter.
+    parsed = F.inline(F.array(F.struct(*(c.alias(name) for c, name in zip(counted, _COUNTED, strict=True)))))
+    return join_small(rows, usable, "source_file", "left_semi").select("ride_id", "source_file", "line_no", parsed).dropna(subset=_COUNTED)
 
 
 def station_day_counts_batch(complete: DataFrame) -> DataFrame:
@@ -153,11 +150,20 @@ def keep_counts(trips: DataFrame, folder: str, available_now: bool = True) -> tu
     return writer.start(), table
 
 
+# Each batch saves what it changed, not whole database files, and no row is looked up once more only to count the rows kept.
+_DISK_STATE = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
 def use_disk_state(spark: SparkSession) -> None:
     """Keep the state of streams on local disk, backed by the checkpoint, unless the session says otherwise."""
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    for name, value in _DISK_STATE.items():
+        key = f"spark.sql.streaming.stateStore.{name}"
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def start_station_day_counts(spark: SparkSession, trip_rows_dir: str, schema, usable_files: DataFrame,

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockflow import jobs
+from dockflow.functions.times import ISO_LAYOUT
 from dockflow.streaming.station_counts import (complete_rides, start_station_day_counts,
                                                station_day_counts_batch)
 
@@ -90,3 +91,10 @@ def test_trips_are_told_apart_without_python(spark, usable, tmp_path):
     query.awaitTermination()
     plan = query._jsq.explainInternal(False)
     assert "StateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan
+
+
+def test_times_are_parsed_once(spark, usable):
+    """Parsing is the dearest step of the stream, so the filter of complete rows does not repeat it."""
+    rides = complete_rides(spark.createDataFrame(PARTS[0], SCHEMA), usable)
+    plan = rides._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(ISO_LAYOUT) == 2  # one for each of the two times

@@ -2,10 +2,8 @@
 
 Two fingerprints within three bits meet in the middle: one flips one of the
 differing bits, the other flips the rest, and both arrive at the same variant.
-All fingerprints at a variant that some fingerprint reaches by at most one
-flip are linked through that one, so a variant needs no pairs: each
-fingerprint that arrives is linked to a single other one, however many there
-are.
+All fingerprints that arrive at a variant are linked through a single one of
+them, so a variant needs no pairs, however many there are.
 """
 
 from __future__ import annotations
@@ -85,43 +83,62 @@ def _own_bits(half: int | None = None) -> Column:
     return F.col("fp").bitwiseAND(F.get(F.lit(masks), F.col("part")))
 
 
-def _possible(fingerprints: DataFrame) -> DataFrame:
-    """Fingerprints that may have a neighbour, with the bits outside a ``part`` that they share with it (``key``).
+def _flipped(bits: range, n: int) -> list[int]:
+    """Masks of every choice of ``n`` bits."""
+    return [_signed(sum(1 << b for b in chosen)) for chosen in combinations(bits, n)]
+
+
+def _near_keys(fingerprints: DataFrame) -> DataFrame:
+    """Fingerprints with the bits outside a ``part`` that they share with another one (``key``), but for one flip on either side.
 
-    They agree with another fingerprint there but for one flip on either side,
-    and in one ``half`` of the part; or they agree there in full (``half`` 2).
     Most fingerprints end here, and each makes the same small number of keys.
-    Keys at which all have flipped the same bit say no more than the plain ones;
-    of the others, ``first`` marks those with the lowest flip.
+    Keys at which all have flipped the same bit say no more than the plain ones.
+    ``mixed`` tells that fingerprints with an odd and an even number of ones agree there in full.
     """
-    flips = [F.min("flip").alias("least"), F.max("flip").alias("most")]
+    odd = F.bit_count("fp") % 2
+    plain = F.when(F.col("flip") == 0, odd)
     spread = fingerprints.select("fp", F.inline(F.concat(*(_part_keys(part) for part in range(PARTS)))))
-    shared = materialize(spread.groupBy("part", "key").agg(*flips, F.count_if(F.col("flip") == 0).alias("plain"))
-                         .where("least < most or plain > 1").drop("least", "most"), "shared-keys")
-    near = materialize(join_small(spread, shared, ["part", "key"]), "near-keys")
-    halved = near.select("fp", "part", "key", "flip", F.posexplode(F.array(_own_bits(0), _own_bits(1))).alias("half", "bits"))
-    places = ["part", "key", "half", "bits"]
-    agreeing = materialize(halved.groupBy(*places).agg(*flips).where("least < most").drop("most"), "shared-halves")
-    found = join_small(halved, agreeing, places).select("fp", "part", "key", "half", (F.col("flip") == F.col("least")).alias("first"))
-    alike = near.where("flip = 0 and plain > 1").select("fp", "part", "key", F.lit(2).alias("half"), F.lit(False).alias("first"))
-    return materialize(found.union(alike), "possible-neighbours")
+    shared = spread.groupBy("part", "key").agg((F.min("flip") < F.max("flip")).alias("met"), F.coalesce(F.min(plain) < F.max(plain), F.lit(False)).alias("mixed"))
+    return materialize(join_small(spread, materialize(shared.where("met or mixed").drop("met"), "shared-keys"), ["part", "key"]), "near-keys")
 
 
-def _variants(centres: bool) -> Column:
-    """Fingerprints near this one that agree with others outside the part, one row each.
+def _links_across(near: DataFrame) -> DataFrame:
+    """Links between fingerprints that differ by one flip at most on either side outside a part, and by one inside.
 
-    Centres are at most one flip away and the others reach them by two.  Where
-    one half of the part agrees, a single flip may lie in the other half.  Where
-    all bits outside agree, three flips lie inside, two of them in the same half.
+    With its flip outside, a fingerprint is at a ``point``.  All that are at one
+    point are linked through the smallest, and points one bit apart through
+    one fingerprint of each.  That bit lies in one half of the part, so only
+    points that agree in the other half look for it, and of two such points the
+    one where the bit is set.
+    """
+    halved = near.select("fp", "part", "key", "flip", _own_bits().bitwiseOR(F.col("key")).alias("point"),
+                         F.posexplode(F.array(_own_bits(0), _own_bits(1))).alias("half", "bits"))
+    places = ["part", "key", "half", "bits"]
+    agreeing = halved.groupBy(*places).agg((F.min("flip") < F.max("flip")).alias("met"), (F.min("point") < F.max("point")).alias("apart"))
+    met = materialize(join_small(halved, materialize(agreeing.where("met").drop("met"), "shared-halves"), places)
+                      .select("fp", "point", "part", "half", "apart"), "meetings")
+    # The planner takes these tables for as small as the fingerprints, and would broadcast them.
+    centres = materialize(met.groupBy("point").agg(F.min("fp").alias("centre")), "points").hint("merge")
+    other_half = F.get(F.lit([_flipped(_halves(part)[1 - half], 1) for part in range(PARTS) for half in range(2)]), F.col("part") * 2 + F.col("half"))
+    set_bits = F.filter(other_half, lambda bit: F.col("point").bitwiseAND(bit) != 0)
+    apart = _spread(met.where("apart").groupBy("point", "part", "half").agg(F.min("fp").alias("fp")))
+    beside = apart.select("fp", F.explode(F.transform(set_bits, F.col("point").bitwiseXOR)).alias("point"))
+    return met.select("fp", "point").unionByName(beside).join(centres, "point").select("fp", "centre")
+
+
+def _links_inside(near: DataFrame) -> DataFrame:
+    """Links between fingerprints that differ by three flips inside a part and agree outside.
+
+    One of the two has an odd number of ones and the other an even one.  The even
+    one flips one bit, and the odd one the two others, which lie in the same half.
     """
-    flipped = lambda bits, n: [_signed(sum(1 << b for b in chosen)) for chosen in combinations(bits, n)]
-    masks = []
-    for part in range(PARTS):
-        first, second = _halves(part)
-        masks += [[0], [0], flipped(range(*_edges(part)), 1)] if centres else \
-            [[0, *flipped(second, 1)], [0, *flipped(first, 1)], flipped(first, 2) + flipped(second, 2)]
-    made = F.get(F.lit(masks), F.col("part") * 3 + F.col("half"))
-    return F.explode(F.transform(made, _own_bits().bitwiseOR(F.col("key")).bitwiseXOR)).alias("variant")
+    alike = _spread(near.where("flip = 0 and mixed").select("fp", "part"))
+    one = [_flipped(range(*_edges(part)), 1) for part in range(PARTS)]
+    two = [[mask for half in _halves(part) for mask in _flipped(half, 2)] for part in range(PARTS)]
+    variants = lambda masks: F.explode(F.transform(F.get(F.lit(masks), F.col("part")), F.col("fp").bitwiseXOR)).alias("variant")
+    even = F.bit_count("fp") % 2 == 0
+    centres = materialize(alike.where(even).select("fp", variants(one)).groupBy("variant").agg(F.min("fp").alias("centre")), "variants")
+    return alike.where(~even).select("fp", variants(two)).join(centres.hint("merge"), "variant").select("fp", "centre")
 
 
 def _spread(fingerprints: DataFrame) -> DataFrame:
@@ -134,14 +151,11 @@ def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
 
     Of three differing bits, either one part holds a single one, and the two
     others are one flip outside it on each side, or one part holds all, and the
-    bits outside agree.  So variants are made only where the bits outside a part
-    are shared, by flips inside it, and no neighbour is missed.
+    bits outside agree.  Two or fewer are one flip outside some part on each side.
+    So no neighbour is missed.
     """
-    possible = _spread(_possible(_spread(fingerprints.select("fp"))))
-    near = materialize(possible.select("fp", _variants(centres=True)).groupBy("variant").agg(F.min("fp").alias("centre")), "variants")
-    # The planner takes the many variants for as small as the fingerprints, and would broadcast them.
-    return possible.where("not first").select("fp", _variants(centres=False)).join(near.hint("merge"), "variant").where("fp <> centre") \
-        .select(F.col("fp").alias("a"), F.col("centre").alias("b")).distinct()
+    near = _near_keys(_spread(fingerprints.select("fp")))
+    return _links_across(near).union(_links_inside(near)).where("fp <> centre").select(F.col("fp").alias("a"), F.col("centre").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:

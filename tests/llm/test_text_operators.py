@@ -153,6 +153,26 @@ def test_near_duplicates_equal_comparison_of_all_pairs(spark):
     assert groups((e.a, e.b) for e in edges) == groups((int(values[i]), int(values[j])) for i, j in np.argwhere(near))
 
 
+def test_dense_groups_of_fingerprints_are_linked_in_full(spark):
+    """Around one fingerprint, every link counts that the others have only through it or through each other."""
+    rng = np.random.default_rng(5)
+    for flips in ([1, 2], [3], [2, 3, 4]):
+        centre = int(rng.integers(0, 2**62))
+        near = {centre} | {centre ^ sum(1 << int(b) for b in rng.choice(62, rng.choice(flips), replace=False)) for _ in range(150)}
+        edges = {(e.a, e.b) for e in simhash.fingerprint_links(spark.createDataFrame([(v,) for v in near], "fp long")).collect()}
+        assert all((a ^ b).bit_count() <= 3 for a, b in edges)
+        for pairs in (edges, [(a, b) for a in near for b in near if (a ^ b).bit_count() <= 3]):
+            group = {v: v for v in near}
+            while True:
+                before = dict(group)
+                for a, b in pairs:
+                    group[a] = group[b] = min(group[a], group[b])
+                if group == before:
+                    break
+            found = group if pairs is edges else found
+        assert found == group
+
+
 def test_near_duplicates_of_odd_rows(spark):
     texts = [*ODD, "One two  three four", "one TWO three\nfour", "one two"]
     got = {r.doc_id: r for r in simhash.near_duplicates(table(spark, texts)).collect()}

@@ -8,6 +8,9 @@ The words are looked up with an Aho-Corasick automaton.  Its keys are the
 distinct words of a stretch of text with a blank on both sides, so only whole
 words match, and each match gives the word's CRC and length.  The CRC of a pair
 follows from those of its two words alone.
+
+Texts are read once.  What is kept of each is the bucket of every feature, in
+two bytes; the counts and, once those are known, the weights are made from it.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ import math
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -24,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.ranking import ranked
-from ..session import materialize
+from ..session import discard, materialize
 from .texts import fold_words, map_texts, quoted
 
 BUCKETS = 10_000
@@ -35,7 +40,8 @@ DRAWN = 25
 # Text that shares one automaton, in bytes.
 STRETCH_BYTES = 4 << 20
 
-FIELDS = [T.StructField("n_words", T.LongType()), T.StructField("n_features", T.LongType()), T.StructField("weight", T.LongType())]
+_BUCKETS = "__buckets"
+FIELDS = [T.StructField("n_words", T.LongType()), T.StructField(_BUCKETS, T.BinaryType())]
 
 _ALL = 0xFFFFFFFF
 _PART = re.compile(rb"(?s).{1,%d}[0-9A-Za-z\x80-\xff]*" % STRETCH_BYTES)
@@ -108,53 +114,64 @@ def _stretches(texts: list[bytes | None]) -> Iterator[list[tuple[int, list[bytes
 def features(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Text number and bucket of every word and every pair of neighbouring words, and how many of them are words; in stretches."""
     for parts in _stretches(texts):
-        words = [w.decode("latin-1") for _, own, _ in parts for w in own]
+        sizes = np.array([len(own) for _, own, _ in parts])
         dictionary = ahocorasick.Automaton()
-        for word in set(words):
-            dictionary.add_word(f" {word} ", len(word) << 32 | zlib.crc32(word.encode("latin-1")))
+        for word in set(chain.from_iterable(own for _, own, _ in parts)):
+            dictionary.add_word((b" %b " % word).decode("latin-1"), len(word) << 32 | zlib.crc32(word))
         dictionary.make_automaton()
-        found = np.fromiter((payload for _, payload in dictionary.iter(f" {' '.join(words)} ")), np.int64, len(words))
+        text = b" ".join([b"", *(b" ".join(own) for _, own, _ in parts), b""]).decode("latin-1")
+        found = np.fromiter(map(itemgetter(1), dictionary.iter(text)), np.int64, sizes.sum())
         crc, length = (found & _ALL).astype(np.uint32), found >> 32
-        sizes = np.array([len(own) for _, own, _ in parts])
         owner = np.repeat([number for number, _, _ in parts], sizes)
         first = np.cumsum(sizes) - sizes
-        single = np.ones(len(words), bool)
+        single = np.ones(len(found), bool)
         single[first[[bool(repeated) for _, _, repeated in parts]]] = False
-        second = np.ones(len(words), bool)
+        second = np.ones(len(found), bool)
         second[first] = False
         second = np.flatnonzero(second)
         pairs = joined_crc(with_blank(crc[second - 1]), crc[second], length[second])
         yield np.concatenate([owner[single], owner[second]]), np.concatenate([crc[single], pairs]) % BUCKETS, np.count_nonzero(single)
 
 
-def count_buckets(texts: list[bytes | None]) -> list:
+def bucket_lists(texts: list[bytes | None]) -> list:
+    """Number of words of each text, and the buckets of its features as 16-bit numbers."""
+    n_words, lists = np.zeros(len(texts), np.int64), [b""] * len(texts)
+    for owner, buckets, words in features(texts):
+        packed = buckets.astype("<u2")
+        for of, own in ((owner[:words], packed[:words]), (owner[words:], packed[words:])):
+            starts = np.flatnonzero(np.diff(of, prepend=-1))
+            for number, a, b in zip(of[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(of)]):
+                lists[number] += own[a:b].tobytes()
+        n_words += np.bincount(owner[:words], minlength=len(texts))
+    return [n_words, lists]
+
+
+def count_buckets(lists: list[bytes]) -> list:
     """How many features of a batch of texts each bucket has."""
-    total = np.zeros(BUCKETS, np.int64)
-    for _, buckets, _ in features(texts):
-        total += np.bincount(buckets, minlength=BUCKETS)
+    total = np.bincount(np.frombuffer(b"".join(lists), "<u2"), minlength=BUCKETS)
     used = np.flatnonzero(total)
     return [np.zeros(len(used), np.int64), used, total[used]]
 
 
 class Weights:
-    """Mean gain of each text's features, rounded down."""
+    """Number of each text's features and their mean gain, rounded down."""
+
+    FIELDS = [T.StructField("n_features", T.LongType()), T.StructField("weight", T.LongType())]
 
     def __init__(self, gains: np.ndarray):
         self.gains = gains
 
-    def __call__(self, texts: list[bytes | None]) -> list:
-        n_words, n_features, total = np.zeros((3, len(texts)), np.int64)
-        for owner, buckets, words in features(texts):
-            n_words += np.bincount(owner[:words], minlength=len(texts))
-            n_features += np.bincount(owner, minlength=len(texts))
-            total += np.rint(np.bincount(owner, self.gains[buckets], len(texts))).astype(np.int64)
-        return [n_words, n_features, total // np.maximum(1, n_features)]
+    def __call__(self, lists: list[bytes]) -> list:
+        n_features = np.array([len(own) // 2 for own in lists], np.int64)
+        ends = np.cumsum(n_features)
+        sums = np.concatenate([[0], np.cumsum(self.gains[np.frombuffer(b"".join(lists), "<u2")])])
+        return [n_features, (sums[ends] - sums[ends - n_features]) // np.maximum(1, n_features)]
 
 
-def bucket_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Features of all texts by bucket; one number for each bucket reaches the driver."""
+def bucket_counts(listed: DataFrame) -> np.ndarray:
+    """Features of all texts by bucket, from their lists; one number for each bucket reaches the driver."""
     fields = [T.StructField("bucket", T.LongType()), T.StructField("n", T.LongType())]
-    counted = map_texts(docs, count_buckets, fields, [], text_col, many=True).groupBy("bucket").agg(F.sum("n").alias("n")).collect()
+    counted = map_texts(listed, count_buckets, fields, [], _BUCKETS, many=True).groupBy("bucket").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(BUCKETS, np.int64)
     for r in counted:
         counts[r["bucket"]] = r["n"]
@@ -179,12 +196,14 @@ def resampled(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_c
     rerun draws the same.  Null and empty texts have weight 0 and are never
     drawn.  Ties go to the smaller id, null ids first; repeated rows are drawn one by one.
     """
-    gains = bucket_gains(bucket_counts(docs, text_col), bucket_counts(target, target_text_col))
+    listed = materialize(map_texts(docs, bucket_lists, FIELDS, [id_col], text_col), "document-buckets")
+    gains = bucket_gains(bucket_counts(listed), bucket_counts(map_texts(target, bucket_lists, FIELDS, [], target_text_col)))
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(quoted(id_col)).cast("string"), F.lit(""))).cast("binary"), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 4294967296.0
-    weighed = map_texts(docs, Weights(gains), FIELDS, [id_col], text_col) \
+    weighed = map_texts(listed, Weights(gains), Weights.FIELDS, [id_col, "n_words"], _BUCKETS) \
         .withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform))))
     weighed = materialize(weighed, "document-weights")
+    discard(listed)
     eligible = F.col("n_words") >= least_words
     most = weighed.where(eligible).count() * drawn // 100
     order = [~eligible, -F.col("score"), F.col(quoted(id_col)), F.monotonically_increasing_id()]

@@ -119,3 +119,16 @@ def test_draw_equals_plain_python(spark):
     taken = [i for _, i in sorted(scored)[: len(scored) * 25 // 100]]
     assert {i: r.rank for i, r in got.items() if r.rank is not None} == {i: n + 1 for n, i in enumerate(taken)}
     assert resampling.resampled(docs.limit(0), docs.limit(0).select("text")).count() == 0
+
+
+def test_texts_are_read_once_for_a_draw(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def text(i):
+        reads.add(1)
+        return f"word {i} " * 20
+
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.udf(text, "string").asNondeterministic()("id").alias("text"))
+    drawn = resampling.resampled(docs, spark.createDataFrame([("word 7",)], "text string"))
+    assert drawn.where("rank is not null").count() == 12
+    assert reads.value == 50

@@ -85,8 +85,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without later copies of line runs that repeat across the corpus."""
-    return lines.without_repeated_lines(read_table(spark, folder, "documents"))
+    """Documents without later copies of line runs that repeat across the corpus, and the passages these copies form."""
+    return lines.without_repeated_lines(read_table(spark, folder, "documents"), passages=True)
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,12 +4,16 @@ Lines are replaced by numbers, and prefix doubling names every run of 1, 2,
 4, ... lines: the name of a run is made of the names of its halves, so equal
 names mean equal lines.  The suffixes of all documents that share their first
 lines, up to the wanted number of words, form one longest-common-prefix
-interval; overlapping intervals add up to the longest repeated runs.
+interval.  From there doubling goes on across the corpus, with no more than the
+runs that still have a copy; overlapping runs that were copied from one passage
+add up to that passage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import functools
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -50,7 +54,7 @@ def _shortest_runs(levels: list[str], min_words: int) -> Column:
 
     def closed(i: Column, short: Column) -> Column:
         last = F.get(levels[0], i + short["lines"])
-        return F.struct(F.get("places", i).alias("first"), F.get("places", i + short["lines"]).alias("last"),
+        return F.struct(i.alias("at"), F.get("places", i).alias("first"), F.get("places", i + short["lines"]).alias("last"),
                         (short["words"] + last["words"]).alias("words"), F.xxhash64(short["name"], last["name"]).alias("name"))
 
     every = F.when(F.size(levels[0]) > 0, F.sequence(F.lit(0), F.size(levels[0]) - 1))
@@ -59,7 +63,10 @@ def _shortest_runs(levels: list[str], min_words: int) -> Column:
 
 
 def line_runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """Key, id and the shortest runs of ``min_words`` words (``first`` and ``last`` line, ``words``, ``name``) of keyed documents."""
+    """Key, id and the shortest runs of ``min_words`` words of keyed documents.
+
+    ``at`` numbers the lines with words; ``first`` and ``last`` number all lines.
+    """
     lines = F.filter(F.transform(F.split("text", "\n"), lambda line, i: F.struct(
         i.alias("place"), F.xxhash64(line).alias("name"), F.regexp_count(line, F.lit(_WORD)).alias("words"))), lambda x: x["words"] > 0)
     df = docs.select(*ROW_KEY, "id", lines.alias("lines"))
@@ -72,7 +79,47 @@ def line_runs(docs: DataFrame, min_words: int) -> DataFrame:
     return df.select(*ROW_KEY, "id", F.inline(_shortest_runs(levels, min_words)))
 
 
-def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+def _place() -> Column:
+    return F.struct("id", *ROW_KEY, "at", "first")
+
+
+def _with_copies(runs: DataFrame, name: list[str]) -> DataFrame:
+    """The runs that occur at several places, with the first of these as ``original``."""
+    intervals = runs.groupBy(*name).agg(F.min(_place()).alias("original"), F.max(_place()).alias("latest")).where("original <> latest")
+    return runs.join(materialize(intervals.drop("latest"), "line-intervals"), name)
+
+
+def copied_passages(shared: DataFrame) -> DataFrame:
+    """Key and ``passages`` of the documents with later copies, from the shortest runs that have copies.
+
+    From each line, the longest run of 1, 2, 4, ... shortest runs with an
+    earlier copy counts, unless a run from a line before holds it.  Neighbours
+    whose first copies lie just as far apart make one passage.
+    """
+    document = Window.partitionBy(*ROW_KEY)
+    length, later = 1, []
+    while not shared.isEmpty():
+        later.append(shared.where(~_place().eqNullSafe(F.col("original"))).select(*ROW_KEY, "at", "first", "last", "original", (F.col("at") + length).alias("end")))
+        ahead = document.orderBy("at").rangeBetween(length, length)
+        longer = shared.select(*ROW_KEY, "id", "at", "first", F.first("last").over(ahead).alias("last"), "name", F.first("name").over(ahead).alias("next"))
+        longer = longer.where("next is not null").withColumn("name", F.xxhash64("name", "next")).drop("next")
+        length *= 2
+        shared = materialize(_with_copies(longer, ["name"]), "longer-line-runs")
+    if not later:
+        later = [shared.select(*ROW_KEY, "at", "first", "last", "original", F.col("at").alias("end"))]
+    in_order = document.orderBy("at", F.desc("end"))
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    outer = functools.reduce(DataFrame.unionByName, later).withColumn("reached", reached).where("reached is null or end > reached")
+    source = F.struct(*(F.col("original")[k] for k in ROW_KEY), F.col("original.at") - F.col("at"))
+    goes_on = F.coalesce(F.col("at") <= F.col("reached"), F.lit(False)) & F.lag(source).over(in_order).eqNullSafe(source)
+    passages = outer.withColumn("new", F.when(goes_on, 0).otherwise(1)).withColumn("passage", F.sum("new").over(in_order)) \
+        .groupBy(*ROW_KEY, "passage").agg(F.min("first").alias("first_line"), F.max("last").alias("last_line"), F.min("original").alias("original"))
+    passage = F.struct("first_line", "last_line", F.col("original.id").alias("source"), F.col("original.first").alias("source_line"))
+    return passages.groupBy(*ROW_KEY).agg(F.array_sort(F.collect_list(passage)).alias("passages"))
+
+
+def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS,
+                           passages: bool = False) -> DataFrame:
     """``docs`` with later copies of repeated line runs deleted, and their number in ``n_deleted_lines``.
 
     A run is one or more whole lines with at least ``min_words`` words; its
@@ -82,19 +129,28 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     the run around them.  Null texts stay null and texts without a repeated run
     stay as they are; a text may end up empty.  Rows that agree in id and text
     count as one document; null ids come first.
+
+    With ``passages`` a column of that name lists the copied passages of each
+    document: their first and last line, numbered from 0, and the id and line
+    where the first copy starts.
     """
     source = keyed(docs, id_col, text_col)
     plain = source.select(*ROW_KEY, F.col(quoted(id_col)).alias("id"), F.col(quoted(text_col)).alias("text"))
     runs = materialize(line_runs(plain, min_words), "line-runs")
-    place = F.struct("id", *ROW_KEY, "first")
-    intervals = runs.groupBy("name", "words").agg(F.min(place).alias("original"), F.max(place).alias("latest")).where("original <> latest")
-    intervals = materialize(intervals.drop("latest"), "line-intervals")
-    later = runs.join(intervals, ["name", "words"]).where(~place.eqNullSafe(F.col("original")))
+    shared = _with_copies(runs, ["name", "words"])
+    if passages:
+        shared = materialize(shared, "shared-line-runs")
+    later = shared.where(~_place().eqNullSafe(F.col("original")))
     deleted = later.groupBy(*ROW_KEY).agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("__deleted"))
+    found = []
+    if passages:
+        deleted = deleted.join(copied_passages(shared).withColumnRenamed("passages", "__passages"), ROW_KEY)
+        none = F.array().cast(deleted.schema["__passages"].dataType)
+        found = [F.coalesce("__passages", none).alias("passages")]
     lines = F.split(F.col(quoted(text_col)), "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__deleted"))
     text = F.when(F.col("__deleted").isNull(), F.col(quoted(text_col))).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    others = [F.col(quoted(c)) for c in docs.columns if c not in (text_col, "n_deleted_lines")]
+    others = [F.col(quoted(c)) for c in docs.columns if c not in (text_col, "n_deleted_lines", *(["passages"] if passages else []))]
     # The list grows with the corpus, so the join is the same at every size.
     return source.join(materialize(deleted, "deleted-lines").hint("merge"), ROW_KEY, "left") \
-        .select(*others, text.alias(text_col), F.coalesce(F.size("__deleted"), F.lit(0)).alias("n_deleted_lines"))
+        .select(*others, text.alias(text_col), F.coalesce(F.size("__deleted"), F.lit(0)).alias("n_deleted_lines"), *found)

@@ -114,6 +114,41 @@ def test_line_runs_equal_a_scan_in_order(spark, min_words):
     assert got == line_dedup(list(enumerate(texts)), min_words)
 
 
+def copied_passages(texts):
+    """Longest runs of 1, 2, 4, ... lines with an earlier copy; runs with one source are joined."""
+    real = [[(k, p) for k, p in enumerate(t.split("\n")) if p.strip()] for t in texts]
+    first, out = {}, {}
+    for d, own in enumerate(real):
+        for a in range(len(own)):
+            for n in (1, 2, 4, 8, 16, 32):
+                if a + n <= len(own):
+                    first.setdefault(tuple(p for _, p in own[a : a + n]), (d, a))
+    for d, own in enumerate(real):
+        found, reached = [], 0
+        for a in range(len(own)):
+            sources = [(n, first[tuple(p for _, p in own[a : a + n])]) for n in (1, 2, 4, 8, 16, 32) if a + n <= len(own)]
+            n, (sd, sa) = max([x for x in sources if x[1] != (d, a)], default=(0, (0, 0)))
+            if n and a + n > reached:
+                if found and a <= reached and found[-1][2:] == [sd, sa - a]:
+                    found[-1][1] = a + n
+                else:
+                    found.append([a, a + n, sd, sa - a])
+                reached = a + n
+        out[d] = [(own[a][0], own[b - 1][0], sd, real[sd][a + shift][0]) for a, b, sd, shift in found]
+    return out
+
+
+def test_copied_passages_are_found_whole(spark):
+    rng = random.Random(6)
+    pool = [words(rng, rng.randint(0, 4), 9) for _ in range(30)]
+    texts = ["\n".join(f"{i} {k} own" for k in range(13)) for i in range(3)]
+    texts += ["\n".join(rng.choice(pool) for _ in range(rng.randint(1, 25))) for _ in range(25)]
+    texts += ["new\n\n" + texts[1], texts[2] + "\n" + texts[5], "again\n" * 9, ""]
+    got = {r.doc_id: [tuple(p) for p in r.passages] for r in lines.without_repeated_lines(table(spark, texts), passages=True).collect()}
+    assert got[28] == [(2, 14, 1, 0)]
+    assert got == copied_passages(texts)
+
+
 def test_short_shared_lines_go_unless_told_otherwise(spark):
     got = lines.without_repeated_lines(table(spark, ["Share this\none", "two\nShare this", "Share this\n\nthree\nthree"])).orderBy("doc_id").collect()
     assert [(r.text, r.n_deleted_lines) for r in got] == [("Share this\none", 0), ("two", 1), ("\nthree", 2)]
